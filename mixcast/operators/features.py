@@ -227,12 +227,15 @@ def _logistic_params(cfg: dict) -> tuple[Column, Column, Column]:
 
 def saturation_logistic(panel: DataFrame, config: dict[str, dict]) -> DataFrame:
     w = _by_geo()
+    medians = panel.select(
+        *panel.columns, *(_median_positive(F.col(f"{ch}_spend"), w).alias(f"{ch}_m") for ch in CHANNELS)
+    )
     cols = {}
     for ch in CHANNELS:
         top, k, x0 = _logistic_params(config[ch])
-        u = F.col(f"{ch}_spend") / _median_positive(F.col(f"{ch}_spend"), w)
+        u = F.col(f"{ch}_spend") / F.col(f"{ch}_m")
         cols[ch] = {"logistic": logistic(u, top, k, x0)}
-    return to_long(panel, [GEO, WEEK], cols)
+    return to_long(medians, [GEO, WEEK], cols)
 
 
 def saturated_wide(panel: DataFrame, config: dict[str, dict]) -> DataFrame:

@@ -32,7 +32,11 @@ def latest_models(model_params: DataFrame) -> DataFrame:
     a window over the geo, whose partitioning the following aggregate reuses.
     """
     w = Window.partitionBy(GEO)
-    latest = model_params.where(F.col("model_version") == F.max("model_version").over(w))
+    latest = (
+        model_params.withColumn("newest", F.max("model_version").over(w))
+        .where(F.col("model_version") == F.col("newest"))
+        .drop("newest")
+    )
     wide = latest.groupBy(GEO, "model_version").agg(
         F.max("trained_at").alias("trained_at"),
         F.max("method").alias("method"),

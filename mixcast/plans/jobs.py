@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.operators import calendar, features, fit, scoring, splits
+from mixcast.operators import calendar, describe, features, fit, metrics, quality, roi, scoring, splits
 from mixcast.schema import CHANNELS
 from mixcast.sources import panel as panel_src
 from mixcast.sources.dims import channel_config
@@ -173,3 +173,185 @@ def coef_to_currency(spark: SparkSession, d: str) -> DataFrame:
     return scoring.coef_to_currency(read_table(spark, d, "model_params"))
 
 
+
+
+# --------------------------------------------------------------------- ROI
+
+
+def _scored(spark: SparkSession, d: str) -> DataFrame:
+    models = scoring.stored_models(read_table(spark, d, "model_params"))
+    return scoring.scored_panel(_panel(spark, d), models)
+
+
+def _roi_totals(spark: SparkSession, d: str) -> DataFrame:
+    return roi.channel_totals(_scored(spark, d), ["geo_id"])
+
+
+def _channel_roi(spark: SparkSession, d: str) -> DataFrame:
+    return roi.channel_roi(_roi_totals(spark, d), ["geo_id"])
+
+
+def channel_roi(spark: SparkSession, d: str) -> DataFrame:
+    """Return on spend of each channel of each geo under its stored model."""
+    return _channel_roi(spark, d)
+
+
+def channel_summary(spark: SparkSession, d: str) -> DataFrame:
+    totals = _roi_totals(spark, d)
+    return roi.channel_summary(roi.channel_roi(totals, ["geo_id"]), totals)
+
+
+def contribution_mix(spark: SparkSession, d: str) -> DataFrame:
+    return roi.contribution_mix(contributions(spark, d))
+
+
+def marginal_roi(spark: SparkSession, d: str) -> DataFrame:
+    return roi.marginal_roi(_scored(spark, d))
+
+
+def marginal_roi_lookup(spark: SparkSession, d: str) -> DataFrame:
+    models = scoring.stored_models(read_table(spark, d, "model_params"))
+    return roi.marginal_roi_lookup(_panel(spark, d), models)
+
+
+def roi_by_market(spark: SparkSession, d: str) -> DataFrame:
+    return roi.roi_by_market(_roi_totals(spark, d))
+
+
+def roi_by_channel(spark: SparkSession, d: str) -> DataFrame:
+    return roi.roi_by_channel(_channel_roi(spark, d))
+
+
+def roi_matrix(spark: SparkSession, d: str) -> DataFrame:
+    return roi.roi_matrix(roi_by_market(spark, d))
+
+
+def roi_tiers(spark: SparkSession, d: str) -> DataFrame:
+    return roi.roi_tiers(_channel_roi(spark, d))
+
+
+# ----------------------------------------------------------------- accuracy
+
+
+def _metrics(spark: SparkSession, d: str) -> DataFrame:
+    return metrics.rounded(metrics.accuracy(predict_stored(spark, d), ["geo_id"]), ["geo_id"])
+
+
+def metrics_by_geo(spark: SparkSession, d: str) -> DataFrame:
+    """Accuracy of every geo's stored model on its weeks."""
+    return _metrics(spark, d)
+
+
+def metric_targets(spark: SparkSession, d: str) -> DataFrame:
+    return metrics.metric_targets(_metrics(spark, d))
+
+
+def residual_profile(spark: SparkSession, d: str) -> DataFrame:
+    return metrics.residual_profile(predict_stored(spark, d))
+
+
+def geo_consistency(spark: SparkSession, d: str) -> DataFrame:
+    panel = _panel(spark, d)
+    geo_market = panel.groupBy("geo_id").agg(F.max("market").alias("market"))
+    return metrics.geo_consistency(_metrics(spark, d), geo_market, _channel_roi(spark, d))
+
+
+# ------------------------------------------------------------------ quality
+
+
+def dq_required_columns(spark: SparkSession, d: str) -> DataFrame:
+    return quality.required_columns(spark, _landed(spark, d).schema)
+
+
+def dq_date_parsable(spark: SparkSession, d: str) -> DataFrame:
+    return quality.date_parsable(_landed(spark, d))
+
+
+def dq_counts_by_market(spark: SparkSession, d: str) -> DataFrame:
+    return quality.counts_by_market(_panel(spark, d))
+
+
+def dq_null_counts(spark: SparkSession, d: str) -> DataFrame:
+    return quality.null_counts(_landed(spark, d))
+
+
+def dq_value_rules(spark: SparkSession, d: str) -> DataFrame:
+    return quality.value_rules(_panel(spark, d))
+
+
+def dq_unique_key(spark: SparkSession, d: str) -> DataFrame:
+    return quality.unique_key(_landed(spark, d))
+
+
+def dq_expected_markets(spark: SparkSession, d: str) -> DataFrame:
+    return quality.expected_markets(_landed(spark, d), read_table(spark, d, "markets"))
+
+
+def dq_revenue_covers_spend(spark: SparkSession, d: str) -> DataFrame:
+    return quality.revenue_covers_spend(_panel(spark, d))
+
+
+def dq_revenue_varies(spark: SparkSession, d: str) -> DataFrame:
+    return quality.revenue_varies(_panel(spark, d))
+
+
+def dq_spend_correlation(spark: SparkSession, d: str) -> DataFrame:
+    out = quality.spend_correlation(_panel(spark, d), ["market"])
+    return out.withColumn("passed", F.coalesce(F.col("correlation") > 0, F.lit(False)))
+
+
+def dq_dominant_channel(spark: SparkSession, d: str) -> DataFrame:
+    return quality.dominant_channel(_panel(spark, d))
+
+
+def dq_consecutive_weeks(spark: SparkSession, d: str) -> DataFrame:
+    return quality.consecutive_weeks(_panel(spark, d))
+
+
+def dq_market_dispersion(spark: SparkSession, d: str) -> DataFrame:
+    return quality.market_dispersion(_panel(spark, d))
+
+
+def dq_report(spark: SparkSession, d: str) -> DataFrame:
+    """All quality checks as one report; ``quality.gate`` stops on an error row."""
+    landed = _landed(spark, d)
+    return quality.quality_report(spark, landed, panel_src.current_panel(landed), read_table(spark, d, "markets"))
+
+
+# --------------------------------------------------------------- describe
+
+
+def market_list(spark: SparkSession, d: str) -> DataFrame:
+    return describe.market_list(_panel(spark, d))
+
+
+def dataset_info(spark: SparkSession, d: str) -> DataFrame:
+    return describe.dataset_info(_panel(spark, d))
+
+
+def describe_panel(spark: SparkSession, d: str) -> DataFrame:
+    return describe.describe_panel(_panel(spark, d))
+
+
+def describe_panel_approx(spark: SparkSession, d: str) -> DataFrame:
+    return describe.describe_panel_approx(_panel(spark, d))
+
+
+def market_kpis(spark: SparkSession, d: str) -> DataFrame:
+    return describe.market_kpis(_panel(spark, d))
+
+
+def spend_mix(spark: SparkSession, d: str) -> DataFrame:
+    return describe.spend_mix(_panel(spark, d))
+
+
+def spend_revenue_correlation(spark: SparkSession, d: str) -> DataFrame:
+    return quality.spend_correlation(_panel(spark, d), ["geo_id"])
+
+
+def market_ranking(spark: SparkSession, d: str) -> DataFrame:
+    return describe.market_ranking(market_kpis(spark, d), read_table(spark, d, "markets"))
+
+
+def spend_intensity(spark: SparkSession, d: str) -> DataFrame:
+    return describe.spend_intensity(_panel(spark, d))
