@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.operators import calendar, describe, features, fit, metrics, quality, roi, scoring, splits
+from mixcast.operators import budget, calendar, describe, features, fit, metrics, posterior, quality, roi, scoring, splits
 from mixcast.schema import CHANNELS
 from mixcast.sources import panel as panel_src
 from mixcast.sources.dims import channel_config
@@ -355,3 +355,97 @@ def market_ranking(spark: SparkSession, d: str) -> DataFrame:
 
 def spend_intensity(spark: SparkSession, d: str) -> DataFrame:
     return describe.spend_intensity(_panel(spark, d))
+
+
+# ------------------------------------------------------------------ budgets
+
+
+def budget_request_intake(spark: SparkSession, d: str) -> DataFrame:
+    checked = budget.intake(read_table(spark, d, "budget_requests"), read_table(spark, d, "markets"))
+    return checked.select("request_id", "market", "geo_id", "total_budget", "status")
+
+
+def _accepted(spark: SparkSession, d: str) -> DataFrame:
+    checked = budget.intake(read_table(spark, d, "budget_requests"), read_table(spark, d, "markets"))
+    return checked.where(F.col("status") == "accepted")
+
+
+def _request_roi(spark: SparkSession, d: str, accepted: DataFrame) -> DataFrame:
+    totals = _roi_totals(spark, d)
+    return budget.request_roi(accepted, roi.channel_roi(totals, ["geo_id"]), roi.roi_by_market(totals))
+
+
+def budget_proportional(spark: SparkSession, d: str) -> DataFrame:
+    accepted = _accepted(spark, d)
+    return budget.proportional(_request_roi(spark, d, accepted))
+
+
+def _floors(spark: SparkSession, d: str) -> dict[str, float]:
+    return {ch: cfg["floor_share"] for ch, cfg in _config(spark, d).items()}
+
+
+def budget_with_floors(spark: SparkSession, d: str) -> DataFrame:
+    accepted = _accepted(spark, d)
+    alloc = budget.with_floors(accepted, _request_roi(spark, d, accepted), _floors(spark, d))
+    return alloc.drop("total_budget")
+
+
+def budget_uplift(spark: SparkSession, d: str) -> DataFrame:
+    accepted = _accepted(spark, d)
+    alloc = budget.with_floors(accepted, _request_roi(spark, d, accepted), _floors(spark, d))
+    return budget.uplift(alloc, accepted, _panel(spark, d))
+
+
+# ---------------------------------------------------------------- posterior
+
+
+def _draws(spark: SparkSession, d: str) -> DataFrame:
+    return read_table(spark, d, "posterior_draws")
+
+
+def rhat(spark: SparkSession, d: str) -> DataFrame:
+    return posterior.rhat(_draws(spark, d))
+
+
+def ess_bulk(spark: SparkSession, d: str) -> DataFrame:
+    return posterior.ess_bulk(_draws(spark, d))
+
+
+def posterior_summary(spark: SparkSession, d: str) -> DataFrame:
+    draws = _draws(spark, d)
+    return posterior.posterior_summary(draws, posterior.rhat(draws), posterior.ess_bulk(draws))
+
+
+def divergences(spark: SparkSession, d: str) -> DataFrame:
+    return posterior.divergences(read_table(spark, d, "draw_stats"))
+
+
+def convergence_report(spark: SparkSession, d: str) -> DataFrame:
+    draws = _draws(spark, d)
+    return posterior.convergence_report(
+        draws.select("geo_id").distinct(),
+        posterior.rhat(draws),
+        posterior.ess_bulk(draws),
+        posterior.divergences(read_table(spark, d, "draw_stats")),
+    )
+
+
+def posterior_histogram(spark: SparkSession, d: str) -> DataFrame:
+    return posterior.posterior_histogram(_draws(spark, d))
+
+
+def posterior_import(spark: SparkSession, d: str) -> DataFrame:
+    return posterior.import_report(_draws(spark, d), read_table(spark, d, "draw_stats"))
+
+
+def ppc_coverage(spark: SparkSession, d: str) -> DataFrame:
+    return posterior.ppc_coverage(read_table(spark, d, "ppc_samples"), _panel(spark, d))
+
+
+def ppc_pvalues(spark: SparkSession, d: str) -> DataFrame:
+    return posterior.ppc_pvalues(read_table(spark, d, "ppc_samples"), _panel(spark, d))
+
+
+def roi_interval(spark: SparkSession, d: str) -> DataFrame:
+    models = scoring.stored_models(read_table(spark, d, "model_params"))
+    return posterior.roi_interval(_draws(spark, d), _panel(spark, d), models)
