@@ -23,23 +23,19 @@ from mixcast.functions.numeric import clean_spend
 from mixcast.functions.saturation import hill_unit
 from mixcast.operators import carryover
 from mixcast.schema import CHANNELS, COEFFICIENTS, CONTROLS
+from mixcast.session import ship_package
 
 REGRESSORS: tuple[str, ...] = (*(f"h_{c}" for c in CHANNELS), *CONTROLS)
-DESIGN: tuple[str, ...] = ("one", *REGRESSORS)
 SCALES: tuple[str, ...] = ("scale_revenue", *(f"scale_{c}" for c in CHANNELS))
 # Coefficients floored at 0 after the fit: base and media effects.
 NON_NEGATIVE: tuple[str, ...] = ("intercept", *(f"beta_{c}" for c in CHANNELS))
 
 
 def _pairs() -> list[tuple[int, int]]:
-    p = len(DESIGN)
+    p = len(REGRESSORS)
     return [(i, j) for i in range(p) for j in range(i, p)]
 
 
-def _term(name: str) -> Column:
-    return F.lit(1.0) if name == "one" else F.col(name)
-
-
 def carried(panel: DataFrame, decays: dict[str, Column | float], keys=("geo_id",)) -> DataFrame:
     """Add cleaned spend ``x_<ch>`` and carryover ``<ch>_a`` over each whole series."""
     base = panel.select(*panel.columns, *(clean_spend(F.col(f"{ch}_spend")).alias(f"x_{ch}") for ch in CHANNELS))
@@ -70,21 +66,53 @@ def fit_features(carried_rows: DataFrame, keys: list[str], shape: Column | float
 
 
 def sufficient_stats(features: DataFrame, keys: list[str]) -> DataFrame:
-    """``n``, ``X'X`` (upper triangle) and ``X'y`` over usable train rows, per key."""
+    """Per key over usable train rows: ``n``, means, and centred ``X'X`` and ``X'y``.
+
+    Centring on the key's means (a window over rows already clustered by key)
+    takes the intercept out of the normal equations, so the near-collinearity
+    of the intercept with slow controls such as trend does not square into the
+    condition number of the solve.
+    """
     usable = F.col("y").isNotNull()
     for r in REGRESSORS:
         usable = usable & F.col(r).isNotNull()
     rows = features.where((F.col("split") == "train") & usable)
+    w = Window.partitionBy(*keys)
+    names = [*REGRESSORS, "y"]
+    centred = rows.select(
+        *keys,
+        *(F.col(s) for s in SCALES if s in features.columns),
+        *(F.avg(c).over(w).alias(f"mean_{c}") for c in names),
+        *(F.col(c).alias(f"raw_{c}") for c in names),
+    ).select(
+        "*", *((F.col(f"raw_{c}") - F.col(f"mean_{c}")).alias(f"c_{c}") for c in names)
+    )
     aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(_term(DESIGN[i]) * _term(DESIGN[j])).alias(f"g_{i}_{j}") for i, j in _pairs()]
-    aggs += [F.sum(_term(DESIGN[i]) * F.col("y")).alias(f"b_{i}") for i in range(len(DESIGN))]
+    aggs += [F.first(f"mean_{c}").alias(f"m_{i}") for i, c in enumerate(names)]
+    aggs += [F.sum(F.col(f"c_{REGRESSORS[i]}") * F.col(f"c_{REGRESSORS[j]}")).alias(f"g_{i}_{j}") for i, j in _pairs()]
+    aggs += [F.sum(F.col(f"c_{r}") * F.col("c_y")).alias(f"b_{i}") for i, r in enumerate(REGRESSORS)]
     aggs += [F.max(s).alias(s) for s in SCALES if s in features.columns]
-    return rows.groupBy(*keys).agg(*aggs)
+    return centred.groupBy(*keys).agg(*aggs)
+
+
+def gram_solve(g: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Minimum-norm solutions of stacked normal equations ``g beta = b``.
+
+    Columns are first scaled to a unit diagonal, which removes the spread of
+    regressor magnitudes from the condition number; an all-zero column keeps
+    scale 1 and gets coefficient 0, as a minimum-norm solve gives it.
+    """
+    d = np.sqrt(np.einsum("gii->gi", g))
+    d = np.where(d > 0, 1.0 / np.where(d > 0, d, 1.0), 1.0)
+    gs = g * d[:, :, None] * d[:, None, :]
+    inv = np.linalg.pinv(gs, rcond=1e-12, hermitian=True)
+    return d * np.einsum("gij,gj->gi", inv, b * d)
 
 
 def solve_batch(stats: pd.DataFrame, keys: list[str], clamp: bool, min_rows: int) -> pd.DataFrame:
-    """Solve ``X'X beta = X'y`` for every row of ``stats`` (one per series)."""
-    p = len(DESIGN)
+    """Coefficients of every row of ``stats`` (one per series): slopes from the
+    centred system, intercept from the means."""
+    p = len(REGRESSORS)
     stats = stats[stats["n"] >= min_rows]
     if stats.empty:
         return pd.DataFrame({**{k: stats[k] for k in keys}, "param": [], "value": []})
@@ -94,7 +122,10 @@ def solve_batch(stats: pd.DataFrame, keys: list[str], clamp: bool, min_rows: int
         g[:, i, j] = v
         g[:, j, i] = v
     b = np.stack([stats[f"b_{i}"].to_numpy(dtype=float) for i in range(p)], axis=1)
-    beta = np.einsum("gij,gj->gi", np.linalg.pinv(g, rcond=1e-13, hermitian=True), b)
+    means = np.stack([stats[f"m_{i}"].to_numpy(dtype=float) for i in range(p + 1)], axis=1)
+    slopes = gram_solve(g, b)
+    intercept = means[:, p] - np.einsum("gi,gi->g", means[:, :p], slopes)
+    beta = np.concatenate([intercept[:, None], slopes], axis=1)
     if clamp:
         for name in NON_NEGATIVE:
             i = COEFFICIENTS.index(name)
@@ -114,7 +145,7 @@ def solve_batch(stats: pd.DataFrame, keys: list[str], clamp: bool, min_rows: int
 
 def solve(stats: DataFrame, keys: list[str], clamp: bool = True, min_rows: int | None = None) -> DataFrame:
     """Long coefficients ``(keys..., param, value)`` for every key with enough rows."""
-    need = len(DESIGN) if min_rows is None else min_rows
+    need = len(REGRESSORS) + 1 if min_rows is None else min_rows
     key_fields = [stats.schema[k] for k in keys]
     schema = T.StructType(
         [*key_fields, T.StructField("param", T.StringType()), T.StructField("value", T.DoubleType())]
@@ -124,6 +155,7 @@ def solve(stats: DataFrame, keys: list[str], clamp: bool = True, min_rows: int |
         for batch in batches:
             yield solve_batch(batch, keys, clamp, need)
 
+    ship_package(stats.sparkSession)
     return stats.mapInPandas(run, schema)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.operators import budget, calendar, describe, features, fit, metrics, posterior, quality, roi, scoring, splits
+from mixcast.operators import budget, calendar, describe, features, fit, metrics, posterior, quality, roi, scoring, splits, training
 from mixcast.schema import CHANNELS
 from mixcast.sources import panel as panel_src
 from mixcast.sources.dims import channel_config
@@ -449,3 +449,29 @@ def ppc_pvalues(spark: SparkSession, d: str) -> DataFrame:
 def roi_interval(spark: SparkSession, d: str) -> DataFrame:
     models = scoring.stored_models(read_table(spark, d, "model_params"))
     return posterior.roi_interval(_draws(spark, d), _panel(spark, d), models)
+
+
+# ---------------------------------------------------------------- training
+
+
+def _decays(spark: SparkSession, d: str) -> dict[str, float]:
+    return {ch: cfg["decay"] for ch, cfg in _config(spark, d).items()}
+
+
+def train_all_geos(spark: SparkSession, d: str) -> DataFrame:
+    """Fit and test one model per geo; failing geos are reported, not fatal."""
+    return training.train_report(_panel(spark, d), _decays(spark, d))
+
+
+def walk_forward_backtest(spark: SparkSession, d: str) -> DataFrame:
+    return training.backtest(_panel(spark, d), _decays(spark, d))
+
+
+def grid_search(spark: SparkSession, d: str) -> DataFrame:
+    return training.grid_search(_panel(spark, d), read_table(spark, d, "search_grid"))
+
+
+def tune_all_geos(spark: SparkSession, d: str) -> DataFrame:
+    panel = _panel(spark, d)
+    fast = read_table(spark, d, "search_grid").where("fast")
+    return training.tune(panel, training.grid_search(panel, fast))
