@@ -1,0 +1,47 @@
+"""Reference SQL (DuckDB dialect) stating what a query returns.
+
+Each ``<query>.sql`` file lies beside the code of its query (``sources/sql``,
+``operators/sql``) and reads the project's tables by name. Files that read the
+current panel refer to it as ``panel``; the definition from
+``panel_current.sql`` is put in front as a common table expression.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+_HERE = os.path.dirname(os.path.abspath(__file__))
+_FOLDERS = (os.path.join(_HERE, "sources", "sql"), os.path.join(_HERE, "operators", "sql"))
+
+
+def _body(text: str) -> str:
+    lines = [ln for ln in text.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip()
+
+
+def _files() -> dict[str, str]:
+    out = {}
+    for folder in _FOLDERS:
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".sql"):
+                with open(os.path.join(folder, name), encoding="utf-8") as fh:
+                    out[name[:-4]] = _body(fh.read())
+    return out
+
+
+def compose(body: str, panel_sql: str) -> str:
+    """Put the current-panel definition in front of a query that reads ``panel``."""
+    if not re.search(r"\bpanel\b", body):
+        return body
+    head = f"WITH panel AS (\n{panel_sql}\n)"
+    if re.match(r"(?i)^with\b", body):
+        return head + ",\n" + body[4:].lstrip()
+    return head + "\n" + body
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name to runnable DuckDB SQL over tables registered under their names."""
+    files = _files()
+    panel_sql = files["panel_current"]
+    return {name: compose(body, panel_sql) for name, body in files.items()}
