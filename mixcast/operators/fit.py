@@ -91,6 +91,7 @@ def sufficient_stats(features: DataFrame, keys: list[str]) -> DataFrame:
     aggs += [F.first(f"mean_{c}").alias(f"m_{i}") for i, c in enumerate(names)]
     aggs += [F.sum(F.col(f"c_{REGRESSORS[i]}") * F.col(f"c_{REGRESSORS[j]}")).alias(f"g_{i}_{j}") for i, j in _pairs()]
     aggs += [F.sum(F.col(f"c_{r}") * F.col("c_y")).alias(f"b_{i}") for i, r in enumerate(REGRESSORS)]
+    aggs.append(F.sum(F.col("c_y") * F.col("c_y")).alias("s_yy"))
     aggs += [F.max(s).alias(s) for s in SCALES if s in features.columns]
     return centred.groupBy(*keys).agg(*aggs)
 

@@ -247,3 +247,40 @@ def tune(panel: DataFrame, results: DataFrame, min_r2: float = 0.70) -> DataFram
 def write_tuning(results: DataFrame, path: str) -> None:
     """Store the tuning winners per geo; a rerun replaces the table."""
     results.write.mode("overwrite").parquet(path)
+
+
+# ----------------------------------------------------------- dashboard bundle
+
+
+def fitted_bundle(panel: DataFrame, decays: dict[str, float], test_ratio: float = 0.2) -> dict[str, DataFrame]:
+    """Fit every geo once and derive the dashboard tables from that one fit.
+
+    The coefficient table is materialised first (one row per geo and
+    parameter), so the tables below share a single fit instead of refitting.
+    """
+    from mixcast.operators.roi import channel_roi, channel_totals
+    from mixcast.operators.scoring import contributions_long
+    from mixcast.session import cut_lineage
+
+    split = splits.temporal_split(panel, test_ratio)
+    feats = fit.fit_features(fit.carried(split, decays), [GEO])
+    coefs = cut_lineage(fit.fit_ols(feats, [GEO]))
+    scored = _predicted(feats, coefs, [GEO]).where(F.col("intercept").isNotNull())
+    acc = metrics.accuracy(scored, [GEO, "split"])
+    train = scored.where(F.col("split") == "train")
+    return {
+        "coefficients": coefs,
+        "metrics": metrics.rounded(acc, [GEO, "split"]),
+        "roi": channel_roi(channel_totals(train, [GEO]), [GEO]),
+        "contributions": contributions_long(scored, [GEO, "week"]),
+        "test_predictions": scored.where(F.col("split") == "test").select(GEO, "week", "revenue", "y_pred"),
+        "split_rows": split.select(GEO, "week", "split"),
+    }
+
+
+def write_bundle(bundle: dict[str, DataFrame], path: str) -> None:
+    """Store every table of a bundle under ``path/<name>``; a rerun replaces them."""
+    import os
+
+    for name, df in bundle.items():
+        df.write.mode("overwrite").parquet(os.path.join(path, name))

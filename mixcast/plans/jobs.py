@@ -475,3 +475,61 @@ def tune_all_geos(spark: SparkSession, d: str) -> DataFrame:
     panel = _panel(spark, d)
     fast = read_table(spark, d, "search_grid").where("fast")
     return training.tune(panel, training.grid_search(panel, fast))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def panel_upsert_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Merge the landed rows as a stream into a fresh panel store; return the merged panel."""
+    import uuid
+
+    from mixcast.session import scratch_path
+    from mixcast.streaming import upsert
+
+    work = scratch_path(spark, f"panel-upsert-{uuid.uuid4().hex}")
+    return upsert.run_to_end(spark, d, work, file_glob="geo_weeks.parquet")
+
+
+def fit_bayes(spark: SparkSession, d: str) -> DataFrame:
+    """Posterior draws per geo from its training weeks (4 chains x 250 draws after 250 tuning)."""
+    from mixcast.operators import bayes
+
+    feats = training_features(_panel(spark, d), _config(spark, d))
+    return bayes.fit_bayes(fit.sufficient_stats(feats, ["geo_id"]))
+
+
+def posterior_predictive(spark: SparkSession, d: str) -> DataFrame:
+    """Replicated weekly revenue per geo, draw and week from the imported draws."""
+    from mixcast.operators import predictive
+
+    models = scoring.stored_models(read_table(spark, d, "model_params"))
+    return predictive.replicates(_draws(spark, d), _panel(spark, d), models)
+
+
+def loo(spark: SparkSession, d: str) -> DataFrame:
+    """PSIS leave-one-out accuracy per geo from the imported draws."""
+    from mixcast.operators import predictive
+
+    models = scoring.stored_models(read_table(spark, d, "model_params"))
+    return predictive.loo(_draws(spark, d), _panel(spark, d), models)
+
+
+def validation_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per geo: stored-model accuracy, posterior convergence, predictive coverage, summary."""
+    draws = _draws(spark, d)
+    conv = posterior.convergence_report(
+        draws.select("geo_id").distinct(),
+        posterior.rhat(draws),
+        posterior.ess_bulk(draws),
+        posterior.divergences(read_table(spark, d, "draw_stats")),
+    )
+    acc = _metrics(spark, d)
+    cover = posterior.ppc_coverage(read_table(spark, d, "ppc_samples"), _panel(spark, d))
+    geos = acc.select("geo_id").unionByName(draws.select("geo_id")).distinct()
+    return posterior.validation_report(geos, acc, conv, cover)
+
+
+def precompute_results(spark: SparkSession, d: str) -> DataFrame:
+    """Fit every geo once; return train and test metrics (``training.write_bundle`` stores all tables)."""
+    return training.fitted_bundle(_panel(spark, d), _decays(spark, d))["metrics"]
