@@ -69,6 +69,27 @@ def train_report(panel: DataFrame, decays: dict[str, float], test_ratio: float =
     )
 
 
+def run_summary(report: DataFrame) -> DataFrame:
+    """Summarise a training report per market and over all markets (market null).
+
+    Counts ok and error geos, averages r2 and MAPE over the ok geos, counts
+    those meeting every accuracy target, and names the ok geo with the highest
+    r2 (ties to the lowest geo_id). One rollup aggregate gives both levels;
+    the targets are those of ``metrics.on_target``.
+    """
+    ok = F.col("status") == "ok"
+    on_target = ok & metrics.on_target(F.col("r2"), F.col("mape"), F.col("nrmse"))
+    rank = F.when(ok & F.col("r2").isNotNull(), F.struct(F.col("r2"), -F.col(GEO)))
+    return report.rollup("market").agg(
+        F.count_if(ok).alias("n_ok"),
+        F.count_if(~ok).alias("n_error"),
+        F.avg(F.when(ok, F.col("r2"))).alias("mean_r2"),
+        F.avg(F.when(ok, F.col("mape"))).alias("mean_mape"),
+        F.count_if(F.coalesce(on_target, F.lit(False))).alias("n_on_target"),
+        F.max_by(F.col(GEO), rank).alias("best_geo"),
+    )
+
+
 def write_run_report(report: DataFrame, path: str, run_id: str) -> None:
     """Append a training report stamped with ``run_id``, one folder per run."""
     report.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
@@ -284,3 +305,41 @@ def write_bundle(bundle: dict[str, DataFrame], path: str) -> None:
 
     for name, df in bundle.items():
         df.write.mode("overwrite").parquet(os.path.join(path, name))
+
+
+def stored_bundle_summary(spark, path: str) -> DataFrame:
+    """One row per geo from a stored bundle: train and test accuracy, best channel and row counts."""
+    import os
+
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(os.path.join(path, name))
+
+    acc = read("metrics")
+    wide = acc.groupBy(GEO).agg(
+        *(
+            F.max(F.when(F.col("split") == s, F.col(m))).alias(f"{s}_{m}")
+            for s in ("train", "test")
+            for m in ("r2", "mape", "nrmse")
+        )
+    )
+    roi = read("roi").where(F.col("roi").isNotNull())
+    best = roi.groupBy(GEO).agg(
+        F.max_by(F.struct("channel", "roi"), F.struct(F.col("roi"), -channel_rank(F.col("channel")))).alias("b")
+    )
+    preds = read("test_predictions").groupBy(GEO).agg(F.count(F.lit(1)).alias("n_test_predictions"))
+    contrib = read("contributions").groupBy(GEO).agg(F.count(F.lit(1)).alias("n_contribution_rows"))
+    splits_ = read("split_rows").groupBy(GEO).agg(
+        F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test")
+    )
+    out = splits_.join(wide, GEO, "left").join(best, GEO, "left").join(preds, GEO, "left").join(contrib, GEO, "left")
+    return out.select(
+        GEO,
+        "n_train",
+        "n_test",
+        *(f"{s}_{m}" for s in ("train", "test") for m in ("r2", "mape", "nrmse")),
+        F.col("b.channel").alias("best_channel"),
+        F.col("b.roi").alias("best_roi"),
+        F.coalesce(F.col("n_test_predictions"), F.lit(0)).alias("n_test_predictions"),
+        F.coalesce(F.col("n_contribution_rows"), F.lit(0)).alias("n_contribution_rows"),
+        F.lit(path).alias("stored_at"),
+    )

@@ -463,6 +463,11 @@ def train_all_geos(spark: SparkSession, d: str) -> DataFrame:
     return training.train_report(_panel(spark, d), _decays(spark, d))
 
 
+def run_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per market and overall: ok and failed geos, mean accuracy, geos on target, best geo."""
+    return training.run_summary(train_all_geos(spark, d))
+
+
 def walk_forward_backtest(spark: SparkSession, d: str) -> DataFrame:
     return training.backtest(_panel(spark, d), _decays(spark, d))
 
@@ -530,6 +535,19 @@ def validation_report(spark: SparkSession, d: str) -> DataFrame:
     return posterior.validation_report(geos, acc, conv, cover)
 
 
-def precompute_results(spark: SparkSession, d: str) -> DataFrame:
-    """Fit every geo once; return train and test metrics (``training.write_bundle`` stores all tables)."""
-    return training.fitted_bundle(_panel(spark, d), _decays(spark, d))["metrics"]
+def precompute_results(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Fit every geo once, store the dashboard tables, and return one row per geo read back from them.
+
+    The tables (coefficients, metrics, roi, contributions, test_predictions,
+    split_rows) go to ``out_dir``, by default a fresh folder under the
+    session's checkpoint folder. The returned rows come from the stored
+    tables, so they show what a dashboard would load.
+    """
+    import uuid
+
+    from mixcast.session import scratch_path
+
+    target = out_dir or scratch_path(spark, f"precompute-{uuid.uuid4().hex}")
+    bundle = training.fitted_bundle(_panel(spark, d), _decays(spark, d))
+    training.write_bundle(bundle, target)
+    return training.stored_bundle_summary(spark, target)
