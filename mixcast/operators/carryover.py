@@ -39,6 +39,10 @@ def _decay_col(decay: Column | float) -> Column:
     return decay if isinstance(decay, Column) else F.lit(float(decay))
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def geometric(
     df: DataFrame,
     keys: list[str],
@@ -48,35 +52,42 @@ def geometric(
 ) -> DataFrame:
     """Add one geometric carryover column per term, per series ``keys`` ordered by ``order``.
 
-    Lags count rows, not time, so gaps in the order column are skipped.
+    Lags count rows, not time, so gaps in the order column are skipped. Each
+    pass is written as one SQL projection, so building the plan costs a few
+    calls however many channels are carried.
     """
-    w = Window.partitionBy(*keys).orderBy(order)
     outs = [t.out for t in terms]
     keep = [c for c in df.columns if c not in outs]
-    cur = df.select(*keep, *(t.value.cast("double").alias(t.out) for t in terms))
+    decays: list[str] = []
+    extra = []
+    for i, t in enumerate(terms):
+        if isinstance(t.decay, Column):
+            name = f"__carry_decay_{i}"
+            extra.append(t.decay.cast("double").alias(name))
+            decays.append(_quote(name))
+        else:
+            decays.append(repr(float(t.decay)) + "D")
+    helpers = [f"__carry_decay_{i}" for i, t in enumerate(terms) if isinstance(t.decay, Column)]
+    cur = df.select(*keep, *(t.value.cast("double").alias(t.out) for t in terms), *extra)
+    lag_spec = f"OVER (PARTITION BY {', '.join(_quote(k) for k in keys)} ORDER BY {_quote(order)})"
+    carried_cols = [*keep, *helpers]
     passes = max(1, math.ceil(math.log2(max(horizon, 2))))
     k = 1
     for _ in range(passes):
-        cur = cur.select(
-            *keep,
+        cur = cur.selectExpr(
+            *(_quote(c) for c in carried_cols),
             *(
-                (F.col(t.out) + F.pow(_decay_col(t.decay), F.lit(float(k))) * F.lag(t.out, k, 0.0).over(w)).alias(
-                    t.out
-                )
-                for t in terms
+                f"{_quote(t.out)} + power({d}, {float(k)}D) * lag({_quote(t.out)}, {k}, 0D) {lag_spec} AS {_quote(t.out)}"
+                for t, d in zip(terms, decays)
             ),
         )
         k *= 2
-    too_long = F.row_number().over(w) > horizon
-    return cur.select(
-        *keep,
+    too_long = f"row_number() {lag_spec} > {int(horizon)}"
+    message = f"carryover series longer than {horizon} rows; raise the horizon"
+    return cur.selectExpr(
+        *(_quote(c) for c in keep),
         *(
-            F.when(
-                too_long,
-                F.raise_error(F.lit(f"carryover series longer than {horizon} rows; raise the horizon")),
-            )
-            .otherwise(F.col(t.out))
-            .alias(t.out)
+            f"CASE WHEN {too_long} THEN raise_error('{message}') ELSE {_quote(t.out)} END AS {_quote(t.out)}"
             for t in terms
         ),
     )

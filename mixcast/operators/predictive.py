@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from mixcast.operators.scoring import hill_features
 from mixcast.schema import CHANNELS, COEFFICIENTS, CONTROLS
 from mixcast.session import ship_package
+from mixcast.sources.dims import join_per_series
 
 GEO = "geo_id"
 DRAW_KEY = [GEO, "chain", "draw"]
@@ -33,7 +34,7 @@ def draws_wide(draws: DataFrame) -> DataFrame:
 def weekly_features(panel: DataFrame, models: DataFrame, geos: DataFrame) -> DataFrame:
     """Per geo and week: scaled target and the stored model's Hill features."""
     with_geo = models.join(geos, GEO, "left_semi")
-    feats = hill_features(panel.join(with_geo, GEO), [GEO])
+    feats = hill_features(join_per_series(panel, with_geo, GEO), [GEO])
     return feats.select(
         GEO,
         "week",

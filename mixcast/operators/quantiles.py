@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcast.session import cut_lineage
-from mixcast.sources.dims import small_side
 
 _LOCAL_BITS = 33
 
@@ -40,7 +39,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, fl
     )
     positioned = indexed.join(F.broadcast(offsets), "pid").select(*keys, "v", (F.col("offset") + local).alias("pos"))
     starts = positioned.groupBy(*keys).agg(F.min("pos").alias("start"), F.count(F.lit(1)).alias("n"))
-    ranked = positioned.join(small_side(starts), keys).select(*keys, "v", "n", (F.col("pos") - F.col("start")).alias("rank"))
+    ranked = positioned.join(starts, keys).select(*keys, "v", "n", (F.col("pos") - F.col("start")).alias("rank"))
     wanted = F.lit(False)
     picks = []
     for name, q in qs.items():

@@ -17,6 +17,7 @@ from mixcast.functions.numeric import clean_spend, div_or_null
 from mixcast.functions.saturation import hill_unit
 from mixcast.operators import carryover
 from mixcast.schema import CHANNELS, COEFFICIENTS, CONTROLS, MODEL_PARAMS
+from mixcast.sources.dims import join_per_series
 
 GEO = "geo_id"
 COMPONENTS: tuple[str, ...] = ("base", *CHANNELS, *CONTROLS)
@@ -113,7 +114,7 @@ def component_values() -> dict[str, Column]:
 
 def scored_panel(panel: DataFrame, models: DataFrame) -> DataFrame:
     """Panel rows of geos with a model, with features and the model's columns."""
-    joined = panel.join(models, GEO, "inner")
+    joined = join_per_series(panel, models, GEO, "inner")
     return hill_features(joined, [GEO])
 
 

@@ -17,6 +17,7 @@ from mixcast.operators.roi import channel_rank
 from mixcast.operators.scoring import linear_predictor
 from mixcast.schema import CHANNELS, COEFFICIENTS, CONTROLS
 from mixcast.session import ship_package
+from mixcast.sources.dims import join_per_series
 
 GEO = "geo_id"
 
@@ -24,7 +25,7 @@ GEO = "geo_id"
 def _predicted(feats: DataFrame, coefs_long: DataFrame, keys: list[str]) -> DataFrame:
     """Features joined to their fitted coefficients, with ``y_pred`` in currency."""
     wide = fit.wide_coefficients(coefs_long, keys, COEFFICIENTS)
-    joined = feats.join(wide, keys, "left")
+    joined = join_per_series(feats, wide, keys, "left")
     return joined.withColumn("y_pred", linear_predictor() * F.col("scale_revenue"))
 
 

@@ -20,6 +20,19 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def join_per_series(rows: DataFrame, per_series: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join weekly ``rows`` to a table with one row per series (models, scales).
+
+    Both sides are hash-partitioned on the series key and the per-series side
+    is the hash-join build side. The per-series table grows with the number of
+    series, so it is never broadcast; and the weekly side, which adaptive
+    execution might find small on a small run and broadcast, keeps its key
+    partitioning, which the per-series windows that follow (carryover,
+    medians) reuse without another shuffle.
+    """
+    return rows.join(per_series.hint("shuffle_hash"), keys, how)
+
+
 def channel_params(channels: DataFrame) -> DataFrame:
     """Channel parameters with type names trimmed and lower-cased."""
     return channels.select(
