@@ -116,7 +116,13 @@ def solve_batch(stats: pd.DataFrame, keys: list[str], clamp: bool, min_rows: int
     p = len(REGRESSORS)
     stats = stats[stats["n"] >= min_rows]
     if stats.empty:
-        return pd.DataFrame({**{k: stats[k] for k in keys}, "param": [], "value": []})
+        return pd.DataFrame(
+            {
+                **{k: pd.Series([], dtype=stats[k].dtype) for k in keys},
+                "param": pd.Series([], dtype="str"),
+                "value": pd.Series([], dtype="float64"),
+            }
+        )
     g = np.zeros((len(stats), p, p))
     for i, j in _pairs():
         v = stats[f"g_{i}_{j}"].to_numpy(dtype=float)
