@@ -16,7 +16,7 @@ from mixcast.operators import carryover, fit, metrics, splits
 from mixcast.operators.roi import channel_rank
 from mixcast.operators.scoring import linear_predictor
 from mixcast.schema import CHANNELS, COEFFICIENTS, CONTROLS
-from mixcast.session import ship_package
+from mixcast.session import cut_lineage, ship_package
 from mixcast.sources.dims import join_per_series
 
 GEO = "geo_id"
@@ -33,7 +33,8 @@ def train_report(panel: DataFrame, decays: dict[str, float], test_ratio: float =
     """Per geo: fit on the training weeks, score the held-out weeks, pick the best channel."""
     split = splits.temporal_split(panel, test_ratio)
     feats = fit.fit_features(fit.carried(split, decays), [GEO])
-    coefs = fit.fit_ols(feats, [GEO])
+    # Several branches read the fit; checkpointed, it runs once and survives a lost executor.
+    coefs = cut_lineage(fit.fit_ols(feats, [GEO]))
     scored = _predicted(feats, coefs, [GEO])
     test = scored.where(F.col("split") == "test")
     acc = metrics.accuracy(test, [GEO]).select(GEO, "n", "r2", "mape", "rmse", "nrmse")
@@ -102,7 +103,7 @@ def backtest(panel: DataFrame, decays: dict[str, float], n_splits: int = 5, min_
     folds = splits.walk_forward_folds(carried, n_splits, min_train)
     keys = [GEO, "fold"]
     feats = fit.fit_features(folds, keys)
-    coefs = fit.fit_ols(feats, keys)
+    coefs = cut_lineage(fit.fit_ols(feats, keys))
     scored = _predicted(feats, coefs, keys)
     sizes = folds.groupBy(*keys).agg(
         F.count_if(F.col("split") == "train").cast("int").alias("n_train"),
@@ -282,8 +283,6 @@ def fitted_bundle(panel: DataFrame, decays: dict[str, float], test_ratio: float
     """
     from mixcast.operators.roi import channel_roi, channel_totals
     from mixcast.operators.scoring import contributions_long
-    from mixcast.session import cut_lineage
-
     split = splits.temporal_split(panel, test_ratio)
     feats = fit.fit_features(fit.carried(split, decays), [GEO])
     coefs = cut_lineage(fit.fit_ols(feats, [GEO]))
