@@ -226,3 +226,18 @@ def roi_tiers(roi: DataFrame) -> DataFrame:
     r = F.coalesce(F.col("roi"), F.lit(0.0))
     tier = F.when(r >= 2, F.lit("strong")).when(r >= 1, F.lit("break_even")).otherwise(F.lit("weak"))
     return roi.select(GEO, "channel", r.alias("roi"), tier.alias("tier"))
+
+
+def roi_all_geos(totals: DataFrame) -> DataFrame:
+    """Every geo's channel ROI table stacked with its market, each channel ranked
+    within its geo (1 = highest ROI; missing ROI last; ties in channel order)."""
+    w = Window.partitionBy(GEO).orderBy(F.col("roi").desc_nulls_last(), channel_rank(F.col("channel")))
+    return totals.select(
+        "market",
+        GEO,
+        "channel",
+        F.round("total_spend", 2).alias("total_spend"),
+        F.round("total_contribution", 2).alias("total_contribution"),
+        F.round("roi", 4).alias("roi"),
+        F.row_number().over(w).cast("int").alias("rank"),
+    )

@@ -343,3 +343,57 @@ def stored_bundle_summary(spark, path: str) -> DataFrame:
         F.coalesce(F.col("n_contribution_rows"), F.lit(0)).alias("n_contribution_rows"),
         F.lit(path).alias("stored_at"),
     )
+
+
+def backtest_summary(folds: DataFrame) -> DataFrame:
+    """Per geo over its walk-forward folds: ok and failed folds, and the mean and
+    sample standard deviation of r2, MAPE and NRMSE over the ok folds."""
+    ok = F.col("status") == "ok"
+    aggs = [F.count_if(ok).alias("n_ok"), F.count_if(~ok).alias("n_error")]
+    for m in ("r2", "mape", "nrmse"):
+        aggs += [F.avg(F.when(ok, F.col(m))).alias(f"mean_{m}"), F.stddev_samp(F.when(ok, F.col(m))).alias(f"sd_{m}")]
+    return folds.groupBy(GEO).agg(*aggs)
+
+
+def next_versions(fitted: DataFrame, model_params: DataFrame) -> DataFrame:
+    """One row per fitted geo with the model version it is stored as: one above its newest."""
+    newest = model_params.groupBy(GEO).agg(F.max("model_version").alias("newest"))
+    geos = fitted.select(GEO).distinct()
+    return geos.join(newest, GEO, "left").select(
+        GEO, (F.coalesce(F.col("newest"), F.lit(0)) + 1).cast("int").alias("model_version")
+    )
+
+
+def store_roundtrip(
+    panel: DataFrame, model_params: DataFrame, decays: dict[str, float], store: str, test_ratio: float = 0.2
+) -> DataFrame:
+    """Fit every geo, append the fit to a model store as each geo's next version,
+    reload the latest versions and score them.
+
+    The store at ``store`` starts as a copy of ``model_params``. Returns per geo
+    the stored version and the largest difference between the predictions of
+    the reloaded model and those of the fit itself, which is 0 when storing
+    keeps everything scoring needs (coefficients, scales and decays).
+    """
+    from mixcast.operators import scoring
+
+    split = splits.temporal_split(panel, test_ratio)
+    feats = fit.fit_features(fit.carried(split, decays), [GEO])
+    coefs = cut_lineage(fit.fit_ols(feats, [GEO]))
+    decay_rows = coefs.select(GEO).distinct().select(
+        GEO,
+        F.inline(F.array(*(F.struct(F.lit(f"decay_{ch}").alias("param"), F.lit(float(d)).alias("value")) for ch, d in decays.items()))),
+    )
+    params = coefs.unionByName(decay_rows)
+    versions = next_versions(coefs, model_params)
+    rows = scoring.model_versions(join_per_series(params, versions, GEO), "ols", F.col("model_version"))
+    model_params.dropDuplicates().write.mode("overwrite").parquet(store)
+    scoring.write_models(rows, store)
+    reloaded = scoring.predict_stored(panel, panel.sparkSession.read.parquet(store))
+    direct = _predicted(feats, coefs, [GEO]).select(GEO, "week", F.col("y_pred").alias("y_fit"))
+    both = reloaded.join(direct, [GEO, "week"])
+    diff = both.groupBy(GEO).agg(
+        F.count(F.lit(1)).alias("n_weeks"),
+        F.max(F.abs(F.col("y_pred") - F.col("y_fit"))).alias("max_abs_diff"),
+    )
+    return versions.join(diff, GEO, "left")

@@ -153,6 +153,12 @@ def fit_ols(spark: SparkSession, d: str) -> DataFrame:
     return fit.fit_ols(feats, ["geo_id"])
 
 
+def fit_ols_unclamped(spark: SparkSession, d: str) -> DataFrame:
+    """Least-squares coefficients per geo as fitted, negative base and media effects kept."""
+    feats = training_features(_panel(spark, d), _config(spark, d))
+    return fit.fit_ols(feats, ["geo_id"], clamp=False)
+
+
 def model_store_latest(spark: SparkSession, d: str) -> DataFrame:
     return scoring.latest_models(read_table(spark, d, "model_params"))
 
@@ -214,6 +220,11 @@ def marginal_roi_lookup(spark: SparkSession, d: str) -> DataFrame:
     return roi.marginal_roi_lookup(_panel(spark, d), models)
 
 
+def roi_all_geos(spark: SparkSession, d: str) -> DataFrame:
+    """Every geo's channel ROI with its market and the channel's rank within the geo."""
+    return roi.roi_all_geos(_roi_totals(spark, d))
+
+
 def roi_by_market(spark: SparkSession, d: str) -> DataFrame:
     return roi.roi_by_market(_roi_totals(spark, d))
 
@@ -472,6 +483,21 @@ def walk_forward_backtest(spark: SparkSession, d: str) -> DataFrame:
     return training.backtest(_panel(spark, d), _decays(spark, d))
 
 
+def backtest_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per geo: mean and spread of the walk-forward fold metrics."""
+    return training.backtest_summary(walk_forward_backtest(spark, d))
+
+
+def model_store_roundtrip(spark: SparkSession, d: str, store: str | None = None) -> DataFrame:
+    """Fit, store as each geo's next model version, reload and score; report the difference."""
+    import uuid
+
+    from mixcast.session import scratch_path
+
+    target = store or scratch_path(spark, f"model-store-{uuid.uuid4().hex}")
+    return training.store_roundtrip(_panel(spark, d), read_table(spark, d, "model_params"), _decays(spark, d), target)
+
+
 def grid_search(spark: SparkSession, d: str) -> DataFrame:
     return training.grid_search(_panel(spark, d), read_table(spark, d, "search_grid"))
 
