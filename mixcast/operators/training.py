@@ -397,3 +397,24 @@ def store_roundtrip(
         F.max(F.abs(F.col("y_pred") - F.col("y_fit"))).alias("max_abs_diff"),
     )
     return versions.join(diff, GEO, "left")
+
+
+def holdout_per_split(panel: DataFrame, decays: dict[str, float], test_ratio: float = 0.2) -> DataFrame:
+    """Held-out predictions under two scoring conventions, side by side.
+
+    ``y_pred`` scores the test weeks with the training fit, the training scales
+    and carryover continued from the training weeks (the default everywhere in
+    this library). ``y_pred_per_split`` scores them with the same coefficients
+    but with carryover restarted at the first test week and every scale,
+    revenue's included, recomputed from the test rows, so test revenue leaks
+    into its own prediction. The gap between them measures that leak.
+    """
+    split = splits.temporal_split(panel, test_ratio)
+    feats = fit.fit_features(fit.carried(split, decays), [GEO])
+    coefs = cut_lineage(fit.fit_ols(feats, [GEO]))
+    default = _predicted(feats, coefs, [GEO]).where(F.col("split") == "test").select(GEO, "week", "revenue", "y_pred")
+    test = split.where(F.col("split") == "test")
+    restarted = fit.carried(test, decays).withColumn("split", F.lit("train"))
+    rescaled = fit.fit_features(restarted, [GEO])
+    per_split = _predicted(rescaled, coefs, [GEO]).select(GEO, "week", F.col("y_pred").alias("y_pred_per_split"))
+    return default.join(per_split, [GEO, "week"])

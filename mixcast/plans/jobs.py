@@ -483,6 +483,11 @@ def walk_forward_backtest(spark: SparkSession, d: str) -> DataFrame:
     return training.backtest(_panel(spark, d), _decays(spark, d))
 
 
+def predict_holdout_per_split(spark: SparkSession, d: str) -> DataFrame:
+    """Test-week predictions with training scales beside those with scales recomputed on the test rows."""
+    return training.holdout_per_split(_panel(spark, d), _decays(spark, d))
+
+
 def backtest_summary(spark: SparkSession, d: str) -> DataFrame:
     """Per geo: mean and spread of the walk-forward fold metrics."""
     return training.backtest_summary(walk_forward_backtest(spark, d))

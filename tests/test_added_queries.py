@@ -44,3 +44,40 @@ def test_store_roundtrip_predicts_the_same(spark, small_tables):
     newest = stored.groupBy("geo_id").agg(F.max("model_version").alias("v")).toPandas().set_index("geo_id").v
     for row in out.itertuples():
         assert newest[row.geo_id] == row.model_version
+
+
+def test_holdout_per_split_against_numpy(spark, small_tables):
+    import numpy as np
+
+    from mixcast.sources.dims import channel_config
+    from mixcast.sources.tables import read_table
+
+    out = jobs.predict_holdout_per_split(spark, small_tables).toPandas()
+    report = jobs.train_all_geos(spark, small_tables).toPandas().set_index("geo_id")
+    coefs = jobs.fit_ols(spark, small_tables).toPandas()
+    decays = {ch: c["decay"] for ch, c in channel_config(read_table(spark, small_tables, "channels")).items()}
+    panel = jobs.panel_current(spark, small_tables).toPandas()
+    for geo, g in out.groupby("geo_id"):
+        used = g.dropna(subset=["revenue", "y_pred"])
+        e = used.y_pred - used.revenue
+        r2 = 1 - (e * e).sum() / ((used.revenue - used.revenue.mean()) ** 2).sum()
+        assert math.isclose(r2, report.loc[geo, "r2"], rel_tol=1e-9)
+        beta = coefs[coefs.geo_id == geo].set_index("param").value
+        rows = panel[panel.geo_id == geo].sort_values("week")
+        test = rows[rows.week.isin(g.week)]
+        med = test.revenue.dropna().median()
+        scale_rev = 1.0 if not med else med
+        mu = np.full(len(test), beta["intercept"])
+        for ch in CHANNELS:
+            x = test[f"{ch}_spend"].fillna(0).clip(lower=0).to_numpy()
+            a = np.zeros(len(x))
+            for t in range(len(x)):
+                a[t] = x[t] + (decays[ch] * a[t - 1] if t else 0.0)
+            pos = a[a > 0]
+            z = a / (np.median(pos) if len(pos) else 1.0)
+            mu += beta[f"beta_{ch}"] * z * z / (1 + z * z)
+        for c in ("seasonality", "trend", "events"):
+            mu += beta[f"gamma_{c}"] * test[c].to_numpy()
+        want = dict(zip(test.week, mu * scale_rev))
+        for row in g.itertuples():
+            assert math.isclose(row.y_pred_per_split, want[row.week], rel_tol=1e-9)
