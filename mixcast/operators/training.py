@@ -278,13 +278,14 @@ def write_tuning(results: DataFrame, path: str) -> None:
 def fitted_bundle(panel: DataFrame, decays: dict[str, float], test_ratio: float = 0.2) -> dict[str, DataFrame]:
     """Fit every geo once and derive the dashboard tables from that one fit.
 
-    The coefficient table is materialised first (one row per geo and
-    parameter), so the tables below share a single fit instead of refitting.
+    The weekly features and the coefficients are checkpointed first, so the six
+    tables below read them instead of rebuilding the panel and refitting.
     """
     from mixcast.operators.roi import channel_roi, channel_totals
     from mixcast.operators.scoring import contributions_long
+
     split = splits.temporal_split(panel, test_ratio)
-    feats = fit.fit_features(fit.carried(split, decays), [GEO])
+    feats = cut_lineage(fit.fit_features(fit.carried(split, decays), [GEO]))
     coefs = cut_lineage(fit.fit_ols(feats, [GEO]))
     scored = _predicted(feats, coefs, [GEO]).where(F.col("intercept").isNotNull())
     acc = metrics.accuracy(scored, [GEO, "split"])
@@ -295,7 +296,7 @@ def fitted_bundle(panel: DataFrame, decays: dict[str, float], test_ratio: float
         "roi": channel_roi(channel_totals(train, [GEO]), [GEO]),
         "contributions": contributions_long(scored, [GEO, "week"]),
         "test_predictions": scored.where(F.col("split") == "test").select(GEO, "week", "revenue", "y_pred"),
-        "split_rows": split.select(GEO, "week", "split"),
+        "split_rows": feats.select(GEO, "week", "split"),
     }
 
 

@@ -25,13 +25,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably into the shared checkpoint folder.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used after expensive, re-used stages so a lost executor recomputes from the
-    checkpoint, not from the landed files.
+    Used after expensive, re-used stages (fits, features read by several
+    outputs) so a lost executor recomputes from the stored table, not from the
+    landed files. Writing a table computes ``df`` once; an RDD checkpoint would
+    compute it twice (once to count, once to save) unless also cached.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    import uuid
+
+    path = scratch_path(df.sparkSession, f"stage-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
