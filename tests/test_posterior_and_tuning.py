@@ -131,3 +131,29 @@ def test_tuning_picks_the_best_fast_candidate(spark, small_tables):
         best = g.sort_values(["r2", "config_id"], ascending=[False, True]).iloc[0]
         assert tuned.loc[geo, "config_id"] == best.config_id
         assert bool(tuned.loc[geo, "meets_min_r2"]) == (best.r2 >= 0.70)
+
+
+def test_psis_loo_matches_exact_leave_one_out():
+    """Normal data with known unit variance and a flat prior on the mean: the
+    posterior is N(ybar, 1/n) and each exact leave-one-out predictive density is
+    N(y_i; mean of the others, 1 + 1/(n - 1))."""
+    import pandas as pd
+
+    from mixcast.operators.predictive import _pointwise, psis_log_weights
+
+    rng = np.random.default_rng(5)
+    n, draws = 40, 4000
+    y = rng.normal(0.3, 1.0, n)
+    mu = rng.normal(y.mean(), 1 / math.sqrt(n), draws)
+    total_psis, total_exact = 0.0, 0.0
+    for i in range(n):
+        ll = -0.5 * math.log(2 * math.pi) - 0.5 * (y[i] - mu) ** 2
+        point = _pointwise(pd.DataFrame({"geo_id": 1, "week": i, "ll": ll}))
+        total_psis += point.elpd.iloc[0]
+        others = np.delete(y, i)
+        var = 1 + 1 / (n - 1)
+        total_exact += -0.5 * math.log(2 * math.pi * var) - (y[i] - others.mean()) ** 2 / (2 * var)
+        assert point.k.iloc[0] < 0.7
+    assert abs(total_psis - total_exact) < 0.1
+    lw, k = psis_log_weights(rng.normal(0, 1, 1000))
+    assert math.isclose(np.exp(lw).sum(), 1.0, rel_tol=1e-9) and k < 0.7
