@@ -196,3 +196,19 @@ def test_ess_separates_independent_from_correlated(spark):
     got = posterior.ess_bulk(draws).toPandas().set_index("geo_id")
     assert got.loc[1, "ess"] > 250
     assert got.loc[3, "ess"] < 100 and got.loc[3, "flagged"]
+
+
+def test_ess_matches_ar1_theory(spark):
+    rng = np.random.default_rng(21)
+    rows = []
+    for geo, phi in ((1, 0.0), (2, 0.5), (3, 0.9)):
+        x = np.zeros((4, 1000))
+        x[:, 0] = rng.normal(size=4)
+        for t in range(1, 1000):
+            x[:, t] = phi * x[:, t - 1] + math.sqrt(1 - phi * phi) * rng.normal(size=4)
+        rows += [(geo, c, d, "beta_tv", float(x[c, d])) for c in range(4) for d in range(1000)]
+    draws = spark.createDataFrame(rows, "geo_id long, chain int, draw int, param string, value double")
+    got = posterior.ess_bulk(draws).toPandas().set_index("geo_id").ess
+    for geo, phi in ((1, 0.0), (2, 0.5), (3, 0.9)):
+        theory = 4000 * (1 - phi) / (1 + phi)
+        assert 0.75 * theory < got[geo] < 1.3 * theory, (geo, got[geo], theory)
