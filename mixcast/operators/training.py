@@ -92,6 +92,13 @@ def run_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def run_stamp() -> str:
+    """A run id from the current UTC time, ``%Y-%m-%d_%H-%M``."""
+    import datetime as dt
+
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d_%H-%M")
+
+
 def write_run_report(report: DataFrame, path: str, run_id: str) -> None:
     """Append a training report stamped with ``run_id``, one folder per run."""
     report.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
@@ -247,11 +254,19 @@ def grid_search(panel: DataFrame, grid: DataFrame, test_ratio: float = 0.2, min_
     return scaled.groupBy(GEO).applyInPandas(grid_solver(cand, pairs, need), schema)
 
 
-def tune(panel: DataFrame, results: DataFrame, min_r2: float = 0.70) -> DataFrame:
-    """Each geo's best successful candidate (highest r2, ties to the lowest config_id)."""
-    ok = results.where((F.col("status") == "ok") & F.col("r2").isNotNull())
+def tune(panel: DataFrame, results: DataFrame, min_r2: float = 0.70, metric: str = "r2") -> DataFrame:
+    """Each geo's best successful candidate, ties to the lowest config_id.
+
+    ``metric`` ranks the candidates: ``r2`` (highest wins), ``mape`` or
+    ``nrmse`` (lowest wins). ``meets_min_r2`` flags a winner below ``min_r2``
+    instead of dropping it.
+    """
+    if metric not in ("r2", "mape", "nrmse"):
+        raise ValueError(f"unknown tuning metric {metric!r}")
+    ok = results.where((F.col("status") == "ok") & F.col(metric).isNotNull())
+    score = F.col(metric) if metric == "r2" else -F.col(metric)
     best = ok.groupBy(GEO).agg(
-        F.max_by(F.struct("config_id", "r2", "mape", "nrmse"), F.struct(F.col("r2"), -F.col("config_id"))).alias("b")
+        F.max_by(F.struct("config_id", "r2", "mape", "nrmse"), F.struct(score, -F.col("config_id"))).alias("b")
     )
     geos = panel.select(GEO).distinct()
     out = geos.join(best, GEO, "left")

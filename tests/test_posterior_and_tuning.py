@@ -157,3 +157,15 @@ def test_psis_loo_matches_exact_leave_one_out():
     assert abs(total_psis - total_exact) < 0.1
     lw, k = psis_log_weights(rng.normal(0, 1, 1000))
     assert math.isclose(np.exp(lw).sum(), 1.0, rel_tol=1e-9) and k < 0.7
+
+
+def test_tuning_by_lowest_mape(spark, small_tables):
+    from mixcast.operators import training
+
+    panel = jobs.panel_current(spark, small_tables)
+    results = jobs.grid_search(spark, small_tables)
+    tuned = training.tune(panel, results, metric="mape").toPandas().set_index("geo_id")
+    res = results.toPandas()
+    for geo, g in res[res.status == "ok"].groupby("geo_id"):
+        best = g.sort_values(["mape", "config_id"]).iloc[0]
+        assert tuned.loc[geo, "config_id"] == best.config_id
