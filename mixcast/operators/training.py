@@ -29,12 +29,17 @@ def _predicted(feats: DataFrame, coefs_long: DataFrame, keys: list[str]) -> Data
     return joined.withColumn("y_pred", linear_predictor() * F.col("scale_revenue"))
 
 
-def train_report(panel: DataFrame, decays: dict[str, float], test_ratio: float = 0.2) -> DataFrame:
-    """Per geo: fit on the training weeks, score the held-out weeks, pick the best channel."""
+def train_report(panel: DataFrame, decays: dict[str, float], test_ratio: float = 0.2, fitter=None) -> DataFrame:
+    """Per geo: fit on the training weeks, score the held-out weeks, pick the best channel.
+
+    ``fitter(features, keys)`` returns long coefficients and scales; least
+    squares (``fit.fit_ols``) by default, or ``bayes.posterior_mean_fit``.
+    """
+    fitter = fitter or fit.fit_ols
     split = splits.temporal_split(panel, test_ratio)
     feats = fit.fit_features(fit.carried(split, decays), [GEO])
     # Several branches read the fit; checkpointed, it runs once and survives a lost executor.
-    coefs = cut_lineage(fit.fit_ols(feats, [GEO]))
+    coefs = cut_lineage(fitter(feats, [GEO]))
     scored = _predicted(feats, coefs, [GEO])
     test = scored.where(F.col("split") == "test")
     acc = metrics.accuracy(test, [GEO]).select(GEO, "n", "r2", "mape", "rmse", "nrmse")

@@ -474,6 +474,13 @@ def train_all_geos(spark: SparkSession, d: str) -> DataFrame:
     return training.train_report(_panel(spark, d), _decays(spark, d))
 
 
+def train_all_geos_bayes(spark: SparkSession, d: str) -> DataFrame:
+    """As train_all_geos with the Bayesian fit's posterior means (2 chains x (300 + 300))."""
+    from mixcast.operators import bayes
+
+    return training.train_report(_panel(spark, d), _decays(spark, d), fitter=bayes.posterior_mean_fit)
+
+
 def run_summary(spark: SparkSession, d: str) -> DataFrame:
     """Per market and overall: ok and failed geos, mean accuracy, geos on target, best geo."""
     return training.run_summary(train_all_geos(spark, d))

@@ -78,3 +78,24 @@ def test_gamma_and_uniform_streams():
     assert 0 < u.min() and u.max() < 1 and abs(u.mean() - 0.5) < 0.01
     g = stream.gamma(np.full(100_000, 20.0))
     assert abs(g.mean() - 20) < 0.1 and abs(g.var() - 20) < 0.8
+
+
+def test_posterior_mean_fit_recovers_coefficients(spark):
+    from mixcast.operators.fit import REGRESSORS
+
+    rng = np.random.default_rng(9)
+    rows = []
+    for geo in (1, 2):
+        for w in range(300):
+            h = rng.uniform(0, 1, 5)
+            ctrl = [rng.normal(1, 0.1), 1 + w / 3000, float(rng.integers(0, 2))]
+            y = TRUE[0] + h @ TRUE[1:6] + np.dot(ctrl, TRUE[6:]) + rng.normal(0, NOISE)
+            rows.append((geo, w + 1, "train", float(y), *map(float, h), *ctrl))
+    schema = "geo_id long, week int, split string, y double, " + ", ".join(f"{r} double" for r in REGRESSORS)
+    feats = spark.createDataFrame(rows, schema)
+    got = bayes.posterior_mean_fit(feats, ["geo_id"], chains=2, tune=100, draws=200).toPandas()
+    for geo in (1, 2):
+        coefs = got[got.geo_id == geo].set_index("param").value
+        for name, true in zip(COEFFICIENTS, TRUE):
+            if name.startswith("beta_") or name in ("gamma_seasonality", "gamma_events"):
+                assert abs(coefs[name] - true) < 0.05, (geo, name, coefs[name], true)
