@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what a query returns.
+"""DuckDB SQL statements stating what a query returns, used to test the Spark jobs.
 
 Each ``<query>.sql`` file lies beside the code of its query (``sources/sql``,
 ``operators/sql``) and reads the project's tables by name. Files that read the
@@ -72,7 +72,7 @@ def _resolve(name: str, files: dict[str, str], seen: list[str]) -> list[tuple[st
     return order
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name to runnable DuckDB SQL over tables registered under their names."""
     files = _files()
     panel_sql = _body(files["panel_current"])

@@ -123,7 +123,7 @@ def test_ols_skips_series_with_too_few_rows(spark):
 
 
 def _ndtri(p):
-    # Acklam-free reference: invert the normal CDF with bisection on erf
+    # a slow, exact inverse: bisection on the normal CDF written with erfc
     lo, hi = -40.0, 40.0
     for _ in range(200):
         mid = (lo + hi) / 2
