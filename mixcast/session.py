@@ -8,16 +8,23 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    Only when the session names none (a local test session) is a fresh local
-    folder created and registered.
+    Only a local session (tests, a laptop) that names none gets a fresh local
+    folder; on a cluster an unset folder is an error, since executors cannot
+    read one machine's temporary directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not _is_local(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can read and write")
     local = tempfile.mkdtemp(prefix="mixcast-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
@@ -48,17 +55,18 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers.
+    """Make this package importable in a local session's Python workers.
 
-    Grouped pandas steps pickle references to functions of this package; when
-    executors do not have it installed, a zip of it is added to the session
-    once (``addPyFile``).
+    Grouped pandas steps pickle references to functions of this package. In a
+    local session the workers may not see the driver's import path, so a zip
+    of the package is added once (``addPyFile``). On a cluster the package is
+    installed on the executors or passed with ``--py-files``.
     """
     import importlib.util
     import zipfile
 
     app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not _is_local(spark):
         return
     spec = importlib.util.find_spec("mixcast")
     if spec is None or not spec.submodule_search_locations:
