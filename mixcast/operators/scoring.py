@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mixcast.functions.numeric import clean_spend, div_or_null
 from mixcast.functions.saturation import hill_unit
 from mixcast.operators import carryover
-from mixcast.schema import CHANNELS, COEFFICIENTS, CONTROLS, MODEL_PARAMS
+from mixcast.schema import CHANNELS, CONTROLS, MODEL_PARAMS
 from mixcast.sources.dims import join_per_series
 
 GEO = "geo_id"

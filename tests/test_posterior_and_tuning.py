@@ -10,7 +10,6 @@ import pandas as pd
 
 from mixcast.plans import jobs
 from mixcast.schema import CHANNELS, CONTROLS
-from mixcast.sources.dims import channel_config
 from mixcast.sources.tables import read_table
 
 
