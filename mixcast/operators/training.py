@@ -256,7 +256,14 @@ def grid_search(panel: DataFrame, grid: DataFrame, test_ratio: float = 0.2, min_
     need = 1 + len(CHANNELS) + len(CONTROLS) if min_rows is None else min_rows
     schema = "geo_id long, config_id int, status string, r2 double, mape double, nrmse double"
     ship_package(panel.sparkSession)
-    return scaled.groupBy(GEO).applyInPandas(grid_solver(cand, pairs, need), schema)
+    scored = scaled.groupBy(GEO).applyInPandas(grid_solver(cand, pairs, need), schema)
+    # A geo without a usable test week has no accuracy: null, not NaN, which would sort above every number.
+    return scored.select(
+        GEO,
+        "config_id",
+        "status",
+        *(F.when(~F.isnan(m), F.col(m)).alias(m) for m in ("r2", "mape", "nrmse")),
+    )
 
 
 def tune(panel: DataFrame, results: DataFrame, min_r2: float = 0.70, metric: str = "r2") -> DataFrame:

@@ -168,3 +168,29 @@ def test_tuning_by_lowest_mape(spark, small_tables):
     for geo, g in res[res.status == "ok"].groupby("geo_id"):
         best = g.sort_values(["mape", "config_id"]).iloc[0]
         assert tuned.loc[geo, "config_id"] == best.config_id
+
+
+def test_geo_without_usable_test_weeks_has_null_accuracy(spark):
+    import datetime as dt
+
+    from mixcast.operators import training
+    from mixcast.schema import LANDED_PANEL
+    from mixcast.sources.panel import current_panel
+
+    rng = np.random.default_rng(2)
+    rows = []
+    for w in range(1, 61):
+        revenue = None if w > 48 else float(10000 + 100 * w + rng.normal(0, 50))
+        rows.append(
+            (7, "ABCD", w, "2021-01-04", revenue, *map(float, rng.uniform(100, 1000, 5)), 100.0,
+             float(w % 2), 1.0 + w / 1000, 1.0 + 0.1 * math.sin(w), 0.0, dt.datetime(2021, 1, 1), "f")
+        )
+    panel = current_panel(spark.createDataFrame(rows, LANDED_PANEL))
+    grid = spark.createDataFrame(
+        [(c, ch, d, 2.0, True) for c, d in ((1, 0.3), (2, 0.6)) for ch in CHANNELS],
+        "config_id int, channel string, decay double, hill_s double, fast boolean",
+    )
+    results = training.grid_search(panel, grid).toPandas()
+    assert (results.status == "ok").all() and results.r2.isna().all()
+    tuned = training.tune(panel, training.grid_search(panel, grid)).toPandas()
+    assert tuned.status.tolist() == ["no_valid_config"]
