@@ -81,3 +81,23 @@ def test_holdout_per_split_against_numpy(spark, small_tables):
         want = dict(zip(test.week, mu * scale_rev))
         for row in g.itertuples():
             assert math.isclose(row.y_pred_per_split, want[row.week], rel_tol=1e-9)
+
+
+def test_validation_report_agrees_with_its_parts(spark, small_tables):
+    report = jobs.validation_report(spark, small_tables).toPandas().set_index("geo_id")
+    acc = jobs.metrics_by_geo(spark, small_tables).toPandas().set_index("geo_id")
+    conv = jobs.convergence_report(spark, small_tables).toPandas().set_index("geo_id")
+    cover = jobs.ppc_coverage(spark, small_tables).toPandas().set_index("geo_id")
+    assert report.index.is_unique
+    assert set(acc.index) <= set(report.index) and set(conv.index) <= set(report.index)
+    for geo, row in report.iterrows():
+        if geo in acc.index:
+            assert math.isclose(row.r2, acc.loc[geo, "r2"]) and math.isclose(row.mape, acc.loc[geo, "mape"])
+        if geo in conv.index:
+            c = conv.loc[geo]
+            assert bool(row.convergence_ok) == (c.n_rhat_issues == 0 and c.n_ess_issues == 0)
+        else:
+            assert row.convergence_ok is None or row.convergence_ok != row.convergence_ok
+        if geo in cover.index:
+            assert math.isclose(row.coverage_94, cover.loc[geo, "coverage_94"])
+        assert row.summary.startswith(f"geo {geo}:")
