@@ -57,8 +57,8 @@ WITH d AS (
   SELECT geo_id, param, max(n) AS n, max(m) AS m, coalesce(min(k) FILTER (WHERE pk <= 0), 1000000000) AS f FROM pairs GROUP BY geo_id, param
 ), loopk AS (
   SELECT geo_id, param, n, m,
-    (SELECT count(*) FROM range(1, 100000) r(k) WHERE r.k <= kk.f AND 2 * r.k - 1 < kk.n - 3) AS big_k
-  FROM firsts kk
+    (SELECT count(*) FROM range(1, 100000) r(k) WHERE r.k <= fi.f AND 2 * r.k - 1 < fi.n - 3) AS big_k
+  FROM firsts fi
 ), mono AS (
   SELECT p.geo_id, p.param, p.k, p.pk, p.even, l.big_k, l.n, l.m,
     min(p.pk) OVER (PARTITION BY p.geo_id, p.param ORDER BY p.k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
