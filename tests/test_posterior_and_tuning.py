@@ -194,3 +194,15 @@ def test_geo_without_usable_test_weeks_has_null_accuracy(spark):
     assert (results.status == "ok").all() and results.r2.isna().all()
     tuned = training.tune(panel, training.grid_search(panel, grid)).toPandas()
     assert tuned.status.tolist() == ["no_valid_config"]
+
+
+def test_loo_job_counts_weeks_and_sums_pointwise_terms(spark, small_tables):
+    out = jobs.loo(spark, small_tables).toPandas().set_index("geo_id")
+    draws_geos = set(read_table(spark, small_tables, "posterior_draws").toPandas().geo_id)
+    models = set(jobs.model_store_latest(spark, small_tables).toPandas().query("complete").geo_id)
+    panel = jobs.panel_current(spark, small_tables).toPandas()
+    assert set(out.index) == draws_geos & models
+    for geo, row in out.iterrows():
+        assert row.n_weeks == panel[(panel.geo_id == geo) & panel.revenue.notna()].shape[0]
+        assert row.se >= 0 and 0 <= row.n_bad_k <= row.n_weeks
+        assert row.p_loo >= -1e-6
