@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.llm import mixing, packing, secret_scan, simhash, toxicity
+from mixcast.llm import exact_topk, license_scan, mixing, order_minhash, packing, secret_scan, simhash, toxicity, url_filter
 from mixcast.session import cut_lineage
 from mixcast.sources.tables import read_table
 
@@ -62,3 +62,40 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     sized = cut_lineage(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")))
     return mixing.mix(sized, [3, 1, 2], share=1.5, most=2.0).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in every document: fixed phrases with their places, and the labels of all rules."""
+    found = license_scan.scan(read_table(spark, tables_dir, "documents"))
+    base = F.transform("phrases", lambda p: p["label"])
+    other = F.transform("found", lambda d: d["label"])
+    certainty = F.array_max(F.concat(F.transform("found", lambda d: d["certainty"]), F.transform("phrases", lambda p: F.lit(0.6))))
+
+    def listed(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.get("phrases", F.lit(0))["word"].cast("long").alias("first_word"),
+        F.get("phrases", F.size("phrases") - 1)["word"].cast("long").alias("last_word"),
+        listed(base).alias("base_labels"), listed(F.concat(base, other)).alias("labels"),
+        F.coalesce(certainty, F.lit(0.0)).alias("score"),
+    )
+
+
+def order_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edit-sensitive fingerprints of every document and of its edited text, compared with each other and the next."""
+    return order_minhash.compare_with_next(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others, in whole numbers."""
+    table = read_table(spark, tables_dir, "embeddings")
+    vectors = table.select("vec_id", exact_topk.scaled(F.col("embedding"), 1024).alias("vector"))
+    return exact_topk.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep by their addresses."""
+    rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+    return url_filter.judge(read_table(spark, tables_dir, "pages"), rules)
