@@ -13,6 +13,8 @@ are, so packing it takes the same time for any corpus.
 
 from __future__ import annotations
 
+import base64
+import functools
 import heapq
 import os
 import re
@@ -32,11 +34,22 @@ NUMBERED = 500_000
 # White space before something else always begins a new token of its own, so
 # texts may be encoded piece by piece between these places.
 _BREAK = re.compile(r" (?=\S)")
-_CACHED = 500_000
+# Pieces of common letters and signs, which both encoders are known to split alike.
+_PLAIN = re.compile(r" [\x21-\x7E\u00A1-\u024F]+")
+_CACHED = 1_000_000
+
+# How byte-level vocabularies split texts before merging bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Encoder:
-    """Encodes texts with a tokenizer file, remembering the ids of frequent words."""
+    """Encodes texts with a byte-level tokenizer, remembering the ids of frequent words.
+
+    ``path`` names the tokenizer file. If a file with the same name and the
+    ending ``.tiktoken`` lies beside it, it holds the same vocabulary as ranks,
+    and new words are encoded with that, many at a time, which gives the same
+    ids in a tenth of the time.
+    """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
@@ -45,6 +58,30 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.ranked = None
+        ranks = os.path.splitext(path)[0] + ".tiktoken"
+        if os.path.exists(ranks):
+            import tiktoken
+
+            with open(ranks, "rb") as file:
+                words = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, file)}
+            self.ranked = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=words, special_tokens={})
+            self.bytes_of = np.zeros(max(words.values()) + 1, dtype=np.int64)
+            self.bytes_of[list(words.values())] = list(map(len, words))
+
+    def _learn(self, new: list[str]) -> None:
+        plain = [w for w in new if _PLAIN.fullmatch(w)] if self.ranked else []
+        for i in range(0, len(plain), 20_000):
+            part = plain[i : i + 20_000]
+            ids = np.array(self.ranked.encode_ordinary("".join(part)), dtype="<u4")
+            ends = np.searchsorted(np.cumsum(self.bytes_of[ids]), np.cumsum([len(w.encode()) for w in part])) + 1
+            raw, at = ids.tobytes(), 0
+            for word, end in zip(part, (4 * ends).tolist()):
+                self.known[word] = raw[at:end]
+                at = end
+        rest = [w for w in new if w not in self.known]
+        for word, coded in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[word] = np.array(coded.ids, dtype="<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -52,15 +89,16 @@ class Encoder:
         for text in texts:
             first, *rest = _BREAK.split(text)
             split.append([first, *map(" ".__add__, rest)])
-        known = self.known
-        if len(known) > _CACHED:
-            known.clear()
-        new = list(set().union(*split).difference(known)) if split else []
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = np.array(coded.ids, dtype="<u4").tobytes()
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        if len(self.known) > _CACHED:
+            self.known.clear()
+        self._learn(list(set().union(*split).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+@functools.lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The process's encoder, kept between tasks."""
+    return Encoder(path)
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int, end: int = 0) -> DataFrame:
@@ -72,13 +110,13 @@ def pieces(docs: DataFrame, tokenizer: str, length: int, end: int = 0) -> DataFr
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(tokenizer)
+        encode = encoder(tokenizer).encode
         last = np.array([end], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.iloc[at : at + 200]
                 rows = []
-                for doc, ids in zip(part["doc_id"], encoder.encode([t or "" for t in part["text"]])):
+                for doc, ids in zip(part["doc_id"], encode([t or "" for t in part["text"]])):
                     ids += last
                     total = len(ids) // 4
                     for start in range(0, total, length):
