@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.llm import exact_topk, license_scan, mixing, order_minhash, packing, secret_scan, simhash, toxicity, url_filter
+from mixcast.llm import exact_topk, katz, license_scan, mixing, order_minhash, packing, secret_scan, simhash, toxicity, url_filter
 from mixcast.session import cut_lineage
 from mixcast.sources.tables import read_table
 
@@ -99,3 +99,11 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to keep by their addresses."""
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
     return url_filter.judge(read_table(spark, tables_dir, "pages"), rules)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model that never saw a seventh of the ids, by checksum."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = katz.score(docs, ~held_out, order=2)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
