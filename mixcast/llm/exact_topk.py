@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcast.llm.sampling import bounded_sample
-from mixcast.session import cut_lineage, ship_package
+from mixcast.llm.text import prepare, tidy
+from mixcast.session import cut_lineage
 
 PIVOTS = 32
 BLOCK = 20_000
@@ -86,7 +87,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     ``vec_id``, ``score``; equal scores are ranked by id.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare(spark)
     rows = vectors.where("vec_id is not null and vector is not null")
     asked = queries.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
@@ -116,7 +117,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 if len(b.ids):
                     yield pd.DataFrame({"query_id": query_id, "vec_id": b.ids, "score": b.scores})
 
-        return rows.select("vec_id", "vector").mapInPandas(scan, "query_id long, vec_id long, score long")
+        return rows.select("vec_id", "vector").mapInPandas(tidy(scan), "query_id long, vec_id long, score long")
 
     found = pass_over(0)
     for block in range(1, blocks):

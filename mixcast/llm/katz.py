@@ -7,39 +7,58 @@ probability after the next shorter one, with a weight that makes the sum exactly
 one.
 
 Counts and weights live in tables spread over hash ranges of the n-gram. Texts
-stay where they are: every input partition asks each range for its distinct
+stay where they are: every block of texts asks each range for its distinct
 n-grams at once, as packed arrays, and gets the answers in the same order. So
 what moves grows with the corpus but is a few bytes per distinct n-gram, and a
-frequent word is one entry per partition, not one row per occurrence.
+frequent word is one entry per block, not one row per occurrence.
 
-Within a range an n-gram is known by 40 bits of its hash. There are as many
-ranges as input partitions, so a range's size, and with it the chance of two
+Within a range an n-gram is known by 40 bits of its hash. There are four times as
+many ranges as input partitions, so a range's size, and with it the chance of two
 n-grams being taken for one (about one in a million), stays the same however
 large the corpus is.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.rdd import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixcast.llm.text import chunks, mix, pair, separators, word_hashes
-from mixcast.session import cut_lineage, ship_package
+from mixcast.llm.text import chunks, mix, pair, prepare, separators, tidy, word_hashes
+from mixcast.session import cut_lineage
 
 #: Counts above this are not discounted.
 RELIABLE = 5
 
 _END, _START = mix(np.array([101, 102], dtype=np.uint64))
-_ANSWERS = "asker int, level int, place int, answer binary"
+_ASKED = "asker int, block int, level int, place int, keys binary, values binary"
+_ANSWERS = "asker int, block int, level int, place int, answer binary"
+
+#: Characters of text that are turned into n-grams at a time.
+BLOCK_CHARS = 3_000_000
+
+
+def _blocks(rows: Iterable) -> Iterator[list]:
+    """Runs of rows with about ``BLOCK_CHARS`` characters of text (the second field)."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[1] or "") + 1
+        if size >= BLOCK_CHARS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 class Block:
-    """The texts of one input partition as n-grams of every order up to ``order``."""
+    """Some texts of an input partition as n-grams of every order up to ``order``."""
 
     def __init__(self, texts: Iterable[str | None], learned: np.ndarray, order: int) -> None:
         words, counts = [], []
@@ -73,12 +92,12 @@ def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
 
 
-def _ask(asker: int, level: int, keys: np.ndarray, values: np.ndarray, ranges: int) -> Iterator[tuple]:
+def _ask(asker: int, number: int, level: int, keys: np.ndarray, values: np.ndarray, ranges: int) -> Iterator[tuple]:
     short = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5])
     cuts = _cuts(keys, ranges)
     for place, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if b > a:
-            yield asker, level, place, bytearray(short[a:b].tobytes()), bytearray(values[a:b].tobytes())
+            yield asker, number, level, place, bytearray(short[a:b].tobytes()), bytearray(values[a:b].tobytes())
 
 
 def _grouped(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
@@ -91,13 +110,14 @@ def _grouped(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, int, np.ndarr
 
 
 def _answers(group: pd.DataFrame, ends: np.ndarray, answer: np.ndarray) -> pd.DataFrame:
-    parts = [answer[a:b].tobytes() for a, b in zip(ends, ends[1:])]
-    return group[["asker", "level", "place"]].assign(answer=parts)
+    pack = zstandard.ZstdCompressor(level=1).compress
+    parts = [pack(answer[a:b].tobytes()) for a, b in zip(ends, ends[1:])]
+    return group[["asker", "block", "level", "place"]].assign(answer=parts)
 
 
 def _total_counts(group: pd.DataFrame) -> pd.DataFrame:
     """Twice the count of each n-gram in all training texts, plus one for the first asker; and counts of counts."""
-    group = group.sort_values("asker")
+    group = group.sort_values(["asker", "block"])
     at, ends, n, first = _grouped(group)
     total = np.bincount(at, weights=np.frombuffer(b"".join(group["values"]), "<i4"), minlength=n).astype(np.int64)
     answer = 2 * total[at]
@@ -112,7 +132,7 @@ def _total_counts(group: pd.DataFrame) -> pd.DataFrame:
 
 def _history_weights(group: pd.DataFrame) -> pd.DataFrame:
     """Logarithms of each history's total and backoff weight, from the sums over its distinct n-grams."""
-    group = group.sort_values("asker")
+    group = group.sort_values(["asker", "block"])
     at, ends, n, _ = _grouped(group)
     sums = np.frombuffer(b"".join(group["values"]), "<f4").reshape(-1, 3)
     count, discounted, lower = (np.bincount(at, weights=sums[:, i], minlength=n) for i in range(3))
@@ -155,7 +175,8 @@ class Model:
 
 
 def _sorted_answers(answers: list, level: int, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(a for lv, _, a in sorted(answers) if lv == level), dtype=kind)
+    unpack = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(unpack(a) for lv, _, a in sorted(answers) if lv == level), dtype=kind)
 
 
 def _probabilities(block: Block, model: Model, answers: list, order: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
@@ -173,12 +194,29 @@ def _probabilities(block: Block, model: Model, answers: list, order: int) -> tup
     return out, counts
 
 
+def _packed(rows: Iterable) -> Iterator[list[bytes]]:
+    """The blocks of a partition, compressed, as one element."""
+    pack = zstandard.ZstdCompressor(level=1).compress
+    yield [pack(pickle.dumps([tuple(r) for r in block])) for block in _blocks(rows)]
+
+
 def _with_answers(texts: RDD, answers: DataFrame) -> RDD:
-    """Each input partition beside the answers to what it asked."""
+    """Each input partition beside the answers to what it asked; both compressed, so that they fit side by side."""
     n = texts.getNumPartitions()
-    keyed = answers.select("asker", "level", "place", "answer").rdd.map(lambda r: (r[0], (r[1], r[2], bytes(r[3]))))
+    keyed = answers.select("asker", "block", "level", "place", "answer").rdd.map(lambda r: (r[0], (*r[1:4], bytes(r[4]))))
     own = keyed.partitionBy(n, lambda asker: asker).mapPartitions(lambda rows: [[a for _, a in rows]])
-    return texts.mapPartitions(lambda rows: [list(rows)]).zip(own)
+    return texts.mapPartitions(tidy(_packed)).zip(own)
+
+
+def _answered_blocks(pairs: Iterable) -> Iterator[tuple[int, list, list]]:
+    """Number, rows and answers of every block."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for blocks, answers in pairs:
+        own: dict[int, list] = {}
+        for number, *answer in answers:
+            own.setdefault(number, []).append(answer)
+        for number, block in enumerate(blocks):
+            yield number, pickle.loads(unpack(block)), own.pop(number)
 
 
 def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
@@ -192,21 +230,21 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     training texts every token has the probability of an unknown word.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn, F.lit(False))).rdd
-    ranges = max(texts.getNumPartitions(), 1)
+    ranges = 4 * texts.getNumPartitions() or 1
 
     def block_of(rows: list) -> Block:
         return Block([r[1] for r in rows], np.array([r[2] for r in rows], dtype=float), order)
 
     def count(asker: int, rows: Iterator) -> Iterator[tuple]:
-        block = block_of(list(rows))
-        for level, (keys, counts) in enumerate(zip(block.keys, block.counts)):
-            yield from _ask(asker, level, keys, counts.astype("<i4"), ranges)
+        for number, held in enumerate(_blocks(rows)):
+            block = block_of(held)
+            for level, (keys, counts) in enumerate(zip(block.keys, block.counts)):
+                yield from _ask(asker, number, level, keys, counts.astype("<i4"), ranges)
 
-    asked = "asker int, level int, place int, keys binary, values binary"
     counted = cut_lineage(
-        spark.createDataFrame(texts.mapPartitionsWithIndex(count), asked, verifySchema=False)
+        spark.createDataFrame(texts.mapPartitionsWithIndex(tidy(count)), _ASKED, verifySchema=False)
         .groupBy("level", "place")
         .applyInPandas(_total_counts, f"{_ANSWERS}, tokens long, types long, seen array<long>")
     )
@@ -216,15 +254,13 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
         F.array(*(F.sum(F.col("seen")[i]) for i in range(RELIABLE + 1))).alias("seen"),
     )
     model = Model(totals.collect())
-    answers = counted.select("asker", "level", "place", "answer")
+    answers = counted.select("asker", "block", "level", "place", "answer")
 
     for level in range(1, order):
 
         def weigh(asker: int, pairs: Iterator, level: int = level) -> Iterator[tuple]:
-            for rows, got in pairs:
+            for number, rows, got in _answered_blocks(pairs):
                 block = block_of(rows)
-                if not len(block.sizes):
-                    continue
                 lower, counts = _probabilities(block, model, got, level)
                 histories, at = block.history[level - 1]
                 own = np.flatnonzero((counts[level] & 1 == 1) & (counts[level] > 1))
@@ -234,20 +270,18 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
                 seen = counts[level][own] >> 1
                 values = (seen, model.reduced(level, seen), 10.0 ** lower[-1][token])
                 sums = [np.bincount(at[token], weights=v, minlength=len(histories)) for v in values]
-                yield from _ask(asker, -level, histories, np.stack(sums, axis=1).astype("<f4"), ranges)
+                yield from _ask(asker, number, -level, histories, np.stack(sums, axis=1).astype("<f4"), ranges)
 
-        sent = _with_answers(texts, answers).mapPartitionsWithIndex(weigh)
+        sent = _with_answers(texts, answers).mapPartitionsWithIndex(tidy(weigh))
         weights = (
-            spark.createDataFrame(sent, asked, verifySchema=False)
+            spark.createDataFrame(sent, _ASKED, verifySchema=False)
             .groupBy("place")
             .applyInPandas(_history_weights, _ANSWERS)
         )
         answers = answers.unionByName(cut_lineage(weights))
 
     def finish(pairs: Iterator) -> Iterator[tuple]:
-        for rows, got in pairs:
-            if not rows:
-                continue
+        for _, rows, got in _answered_blocks(pairs):
             block = block_of(rows)
             found, counts = _probabilities(block, model, got, order)
             single = (counts[0] >> 1)[block.at[0]]
@@ -257,4 +291,4 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
                 yield row[0], size, known, model.tokens, plain, full
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return spark.createDataFrame(_with_answers(texts, answers).mapPartitions(finish), schema, verifySchema=False)
+    return spark.createDataFrame(_with_answers(texts, answers).mapPartitions(tidy(finish)), schema, verifySchema=False)

@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixcast.llm.text import mix, pair
-from mixcast.session import ship_package
+from mixcast.llm.text import mix, pair, prepare, tidy
 
 K = 8
 PICKED = 2
@@ -85,7 +84,7 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     Repeated ids follow each other by text; a null id comes first.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     starts = _starts(docs.select(key.alias("key")), 3 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -128,4 +127,4 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     placed = dealt.select(
         "doc_id", "text", (F.col("to") < 0).alias("guest"), F.when(F.col("to") < 0, -1 - F.col("to")).otherwise(F.col("to")).alias("range")
     )
-    return placed.repartition("range").sortWithinPartitions("range", "guest", "doc_id", "text").mapInPandas(compare, schema)
+    return placed.repartition("range").sortWithinPartitions("range", "guest", "doc_id", "text").mapInPandas(tidy(compare), schema)

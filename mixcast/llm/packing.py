@@ -14,7 +14,6 @@ are, so packing it takes the same time for any corpus.
 from __future__ import annotations
 
 import base64
-import functools
 import heapq
 import os
 import re
@@ -26,7 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixcast.session import cut_lineage, ship_package
+from mixcast.llm.text import prepare, tidy
+from mixcast.session import cut_lineage
 
 #: Pieces of equal length that are numbered in one go.
 NUMBERED = 500_000
@@ -36,7 +36,7 @@ NUMBERED = 500_000
 _BREAK = re.compile(r" (?=\S)")
 # Pieces of common letters and signs, which both encoders are known to split alike.
 _PLAIN = re.compile(r" [\x21-\x7E\u00A1-\u024F]+")
-_CACHED = 1_000_000
+_CACHED = 250_000
 
 # How byte-level vocabularies split texts before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,12 +95,6 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
-@functools.lru_cache(maxsize=1)
-def encoder(path: str) -> Encoder:
-    """The process's encoder, kept between tasks."""
-    return Encoder(path)
-
-
 def pieces(docs: DataFrame, tokenizer: str, length: int, end: int = 0) -> DataFrame:
     """Cut each document's ids, with ``end`` appended, into pieces of at most ``length``.
 
@@ -110,7 +104,7 @@ def pieces(docs: DataFrame, tokenizer: str, length: int, end: int = 0) -> DataFr
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer).encode
+        encode = Encoder(tokenizer).encode
         last = np.array([end], dtype="<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 200):
@@ -125,9 +119,9 @@ def pieces(docs: DataFrame, tokenizer: str, length: int, end: int = 0) -> DataFr
                 out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
                 yield out.astype({"doc_id": "Int64"})
 
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(tidy(cut), schema)
 
 
 def pack_histogram(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -185,7 +179,7 @@ def pack(cut: DataFrame, capacity: int) -> DataFrame:
         at = np.searchsorted(t[:, 0] * (1 << 44) + t[:, 1], length.to_numpy() * (1 << 44) + number.to_numpy(), "right") - 1
         return pd.DataFrame({"sequence_id": t[at, 2] + number.to_numpy() - t[at, 1], "offset": t[at, 3]})
 
-    ship_package(cut.sparkSession)
+    prepare(cut.sparkSession)
     placed = numbered.withColumn("_at", place("length", F.col("_number") + F.col("_before")))
     own = [c for c in cut.columns if c not in ("sequence_id", "offset")]
     return placed.select(*own, "_at.sequence_id", "_at.offset")

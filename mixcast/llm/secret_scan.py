@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixcast.llm.sampling import bounded_sample
-from mixcast.session import ship_package
+from mixcast.llm.text import prepare, tidy
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A
@@ -75,9 +75,9 @@ def training_strings(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
                 ]
                 yield pd.DataFrame({"string": plain + coded, "random": [0] * len(plain) + [1] * len(coded)})
 
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     chosen = bounded_sample(docs.where("doc_id is not null"), "doc_id", sample)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInPandas(label, "string string, random int")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").mapInPandas(tidy(label), "string string, random int")
 
 
 def fit(samples: DataFrame) -> np.ndarray:
@@ -99,8 +99,8 @@ def fit(samples: DataFrame) -> np.ndarray:
         label, both = np.nonzero(total)
         yield pd.DataFrame({"random": label, "both": both, "n": total[label, both]})
 
-    ship_package(samples.sparkSession)
-    rows = samples.mapInPandas(count, "random int, both int, n long").groupBy("random", "both").agg(F.sum("n").alias("n"))
+    prepare(samples.sparkSession)
+    rows = samples.mapInPandas(tidy(count), "random int, both int, n long").groupBy("random", "both").agg(F.sum("n").alias("n"))
     counts = np.full((2, n * n), 0.5)
     for r in rows.collect():
         counts[r["random"], r["both"]] += r["n"]
@@ -149,7 +149,7 @@ def find(texts: list[str], ratios: np.ndarray, threshold: float = THRESHOLD) ->
 
 def scan(text: Column, docs: DataFrame, ratios: np.ndarray) -> Column:
     """Spans of ``text`` as an array of (kind, start, end); code points, the end exclusive."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(ratios)
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int>>")
@@ -162,7 +162,7 @@ def scan(text: Column, docs: DataFrame, ratios: np.ndarray) -> Column:
 
 def redact(text: Column, docs: DataFrame, ratios: np.ndarray, mark: str = "[secret]") -> Column:
     """``text`` with every span replaced by ``mark``, overlapping spans as one; null stays null."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(ratios)
 
     @F.pandas_udf("string")

@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixcast.llm.components import connected
-from mixcast.llm.text import chunks
-from mixcast.session import cut_lineage, ship_package
+from mixcast.llm.text import chunks, prepare, tidy
+from mixcast.session import cut_lineage
 
 BITS = 64
 SEED = 42
@@ -73,7 +73,7 @@ def fingerprint(text: Column, docs: DataFrame, words: int = 3) -> Column:
     A text with fewer words is one shingle; null, empty and blank texts have
     the fingerprint 0.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     @F.pandas_udf("long")
     def of_texts(column: pd.Series) -> pd.Series:
@@ -159,14 +159,14 @@ def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
         if len(held) > 1 and not large:
             yield done()
 
-    ship_package(prints.sparkSession)
+    prepare(prints.sparkSession)
     masks = F.array(*(F.lit(_signed(m)) for m in covering_masks(radius)))
     rows = prints.select("print", F.explode(masks).alias("mask"))
     found = None
     while True:
         key = F.col("print").bitwiseAND(F.col("mask"))
         dealt = rows.repartition("mask", key).sortWithinPartitions("mask", key)
-        compared = cut_lineage(dealt.mapInPandas(compare, "a long, b long, mask long"))
+        compared = cut_lineage(dealt.mapInPandas(tidy(compare), "a long, b long, mask long"))
         links = compared.where("mask is null").select("a", "b")
         found = links if found is None else found.unionByName(links)
         large = compared.where("mask is not null")

@@ -6,9 +6,14 @@ are then found with a few NumPy passes over it, without a Python step per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+from mixcast.session import ship_package
 
 #: ASCII white space: space and the control characters 9 to 13.
 WHITESPACE = bytes([9, 10, 11, 12, 13, 32])
@@ -17,7 +22,7 @@ WHITESPACE = bytes([9, 10, 11, 12, 13, 32])
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 # Bytes hashed in one pass; bounds the memory of the prefix sums.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -99,3 +104,29 @@ def word_hashes(texts: list[bytes], separator: np.ndarray) -> tuple[np.ndarray,
     ends = np.cumsum([len(t) + 1 for t in texts])
     counts = np.diff(np.searchsorted(start, ends), prepend=0)
     return hashes, counts
+
+
+def prepare(spark: SparkSession) -> None:
+    """Get a session ready for Python steps over texts, which are long: few of them per Arrow batch."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, as Python workers stay alive between tasks."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def tidy(step: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Run a step over a partition and release its memory at the end."""
+
+    @functools.wraps(step)
+    def run(*args):
+        try:
+            yield from step(*args)
+        finally:
+            release_memory()
+
+    return run

@@ -21,8 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixcast.llm.sampling import bounded_sample
-from mixcast.llm.text import chunks, mix, pair, separators, word_hashes
-from mixcast.session import ship_package
+from mixcast.llm.text import chunks, mix, pair, prepare, separators, tidy, word_hashes
 
 
 @dataclass(frozen=True)
@@ -58,8 +57,8 @@ def distinct_per_text(feature: np.ndarray, owner: np.ndarray, bits: int) -> tupl
     return both & ((1 << bits) - 1), both >> bits
 
 
-def ftrl(examples: list[tuple[np.ndarray, int]], s: Settings) -> np.ndarray:
-    """Weights after ``epochs`` passes; the last entry is the intercept, which L1 leaves alone."""
+def ftrl(examples: list[np.ndarray], labels: list[int], s: Settings) -> np.ndarray:
+    """Weights of all features after ``epochs`` passes; the last entry is the intercept, which L1 leaves alone."""
     size = (1 << s.bits) + 1
     z, n = np.zeros(size), np.zeros(size)
     l1 = np.full(size, s.l1)
@@ -70,7 +69,8 @@ def ftrl(examples: list[tuple[np.ndarray, int]], s: Settings) -> np.ndarray:
         return -np.sign(z[i]) * excess / ((s.beta + np.sqrt(n[i])) / s.alpha + s.l2)
 
     for _ in range(s.epochs):
-        for index, label in examples:
+        for feature, label in zip(examples, labels):
+            index = np.append(feature, size - 1)
             w = weight(index)
             g = 1.0 / (1.0 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             rate = (np.sqrt(n[index] + g * g) - np.sqrt(n[index])) / s.alpha
@@ -100,22 +100,21 @@ def fit(texts: DataFrame, settings: Settings = Settings()) -> DataFrame:
                 at += len(part)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        intercept = np.array([1 << bits])
-        examples = [
-            (np.concatenate([np.frombuffer(f, "<i4").astype(np.int64), intercept]), int(y))
-            for batch in batches
-            for y, f in zip(batch["label"], batch["features"])
-        ]
-        if examples:
-            w = ftrl(examples, settings)
+        labels, sizes, parts = [], [], []
+        for batch in batches:
+            labels += batch["label"].tolist()
+            sizes += [len(f) // 4 for f in batch["features"]]
+            parts.append(np.frombuffer(b"".join(batch["features"]), "<i4"))
+        if labels:
+            w = ftrl(np.split(np.concatenate(parts), np.cumsum(sizes)[:-1]), labels, settings)
             kept = np.flatnonzero(w)
             yield pd.DataFrame({"feature": kept, "weight": w[kept]})
 
-    ship_package(texts.sparkSession)
+    prepare(texts.sparkSession)
     rows = texts.where("label is not null").select("text", F.col("label").cast("int").alias("label"))
-    extracted = rows.mapInPandas(extract, "label int, features binary")
+    extracted = rows.mapInPandas(tidy(extract), "label int, features binary")
     ordered = extracted.repartition(1).sortWithinPartitions(F.xxhash64("features"), "features", "label")
-    return ordered.mapInPandas(learn, "feature long, weight double")
+    return ordered.mapInPandas(tidy(learn), "feature long, weight double")
 
 
 def score(text: Column, weights: DataFrame, bits: int = Settings.bits) -> Column:
@@ -125,7 +124,7 @@ def score(text: Column, weights: DataFrame, bits: int = Settings.bits) -> Column
     safe to send to every task.
     """
     spark = weights.sparkSession
-    ship_package(spark)
+    prepare(spark)
     table = weights.toPandas()
     model = spark.sparkContext.broadcast((table["feature"].to_numpy(np.int64), table["weight"].to_numpy(float)))
 

@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixcast.session import cut_lineage, ship_package
+from mixcast.llm.text import prepare, tidy
+from mixcast.session import cut_lineage
 
 #: Longest word that a name is split into.
 LONGEST = 20
@@ -88,8 +89,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
             kept = [(w.decode(), n) for w, n in found.items() if len(w) <= LONGEST]
             yield pd.DataFrame(kept, columns=["word", "n"])
 
-    ship_package(texts.sparkSession)
-    return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    prepare(texts.sparkSession)
+    return texts.mapInPandas(tidy(count), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def best_split(name: str, words: dict[tuple[int, int], float], total: float) -> list[str]:
@@ -154,7 +155,7 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     names = F.regexp_extract_all(F.concat_ws("/", "host", F.lower("path")), F.lit("[a-z]+"), F.lit(0))
     odds = naive_bayes(names_of(BLOCKED_NAMES), names_of(ALLOWED_NAMES))
-    ship_package(pages.sparkSession)
+    prepare(pages.sparkSession)
     counts = cut_lineage(word_counts(pages.select(F.col("html").cast("string").alias("text"))))
     addresses = urls.select("host", "path").distinct().withColumn("names", F.array_distinct(names))
     exploded = addresses.select("host", "path", F.explode("names").alias("name"))
