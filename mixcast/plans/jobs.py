@@ -8,6 +8,8 @@ follows the latest restatements.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from mixcast.operators import budget, calendar, describe, features, fit, metrics
 from mixcast.schema import CHANNELS
 from mixcast.sources import panel as panel_src
 from mixcast.sources.dims import channel_config
-from mixcast.sources.tables import read_table
+from mixcast.sources.tables import read_table, table_path
 
 
 def _landed(spark: SparkSession, d: str) -> DataFrame:
@@ -271,7 +273,8 @@ def geo_consistency(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dq_required_columns(spark: SparkSession, d: str) -> DataFrame:
-    return quality.required_columns(spark, _landed(spark, d).schema)
+    """Checks the columns that the stored table has, not those that readers expect."""
+    return quality.required_columns(spark, spark.read.parquet(table_path(d, "geo_weeks")).schema)
 
 
 def dq_date_parsable(spark: SparkSession, d: str) -> DataFrame:
@@ -531,7 +534,8 @@ def panel_upsert_stream(spark: SparkSession, d: str) -> DataFrame:
     from mixcast.streaming import upsert
 
     work = scratch_path(spark, f"panel-upsert-{uuid.uuid4().hex}")
-    return upsert.run_to_end(spark, d, work, file_glob="geo_weeks.parquet")
+    # A pattern that fits only the table itself: the stream then reads a single file and a folder of parts alike.
+    return upsert.run_to_end(spark, os.path.join(d, "geo_weeks.parque[t]"), work)
 
 
 def fit_bayes(spark: SparkSession, d: str) -> DataFrame:

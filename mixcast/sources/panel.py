@@ -134,7 +134,7 @@ def restatements(landed: DataFrame) -> DataFrame:
     """
     version = F.struct("loaded_at", nan_to_null(F.col("revenue")).alias("revenue"))
     agg = landed.groupBy("geo_id", "week").agg(
-        F.count_distinct("loaded_at").alias("versions"),
+        F.count_distinct("loaded_at").cast("int").alias("versions"),
         F.min_by(version, F.col("loaded_at")).alias("first"),
         F.max_by(version, F.col("loaded_at")).alias("last"),
     )
