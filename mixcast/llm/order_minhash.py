@@ -114,8 +114,9 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
                          likeness(print_before, print_edited), likeness(print_before, now))
                     )
                 held = None if guest else (number, doc, text, now)
-            out = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
-            yield out.astype({"doc_id": "Int64"})
+            if rows:
+                out = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
+                yield out.astype({"doc_id": "Int64"})
 
     schema = (
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "

@@ -73,7 +73,8 @@ def training_strings(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
                     (d.hex(), base64.b64encode(d).decode(), base64.b32encode(d).decode(), base64.urlsafe_b64encode(d).decode())[i % 4][:40]
                     for i, d in enumerate(digests)
                 ]
-                yield pd.DataFrame({"string": plain + coded, "random": [0] * len(plain) + [1] * len(coded)})
+                if plain:
+                    yield pd.DataFrame({"string": plain + coded, "random": [0] * len(plain) + [1] * len(coded)})
 
     prepare(docs.sparkSession)
     chosen = bounded_sample(docs.where("doc_id is not null"), "doc_id", sample)

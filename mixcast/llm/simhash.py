@@ -106,7 +106,7 @@ def spanning_links(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
         reached, rest = [rest[0]], rest[1:]
         while reached and len(rest):
             at = reached.pop()
-            near = np.bitwise_count(rest ^ at) <= radius
+            near = np.bitwise_count((rest ^ at).view(np.uint64)) <= radius
             if near.any():
                 found = rest[near]
                 links += [(int(at), int(x)) for x in found]

@@ -87,7 +87,8 @@ def word_counts(texts: DataFrame) -> DataFrame:
             for text in batch["text"].dropna():
                 found.update(letters.findall(tag.sub(b" ", text.encode("utf-8", "replace").lower())))
             kept = [(w.decode(), n) for w, n in found.items() if len(w) <= LONGEST]
-            yield pd.DataFrame(kept, columns=["word", "n"])
+            if kept:
+                yield pd.DataFrame(kept, columns=["word", "n"])
 
     prepare(texts.sparkSession)
     return texts.mapInPandas(tidy(count), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
