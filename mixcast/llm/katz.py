@@ -7,10 +7,11 @@ probability after the next shorter one, with a weight that makes the sum exactly
 one.
 
 Counts and weights live in tables spread over hash ranges of the n-gram. Texts
-stay where they are: every block of texts asks each range for its distinct
+are stored in compressed blocks. Every block asks each range for its distinct
 n-grams at once, as packed arrays, and gets the answers in the same order. So
 what moves grows with the corpus but is a few bytes per distinct n-gram, and a
-frequent word is one entry per block, not one row per occurrence.
+frequent word is one entry per block, not one row per occurrence. A task holds
+one block with its answers, or one range's questions.
 
 Within a range an n-gram is known by 40 bits of its hash. There are four times as
 many ranges as input partitions, so a range's size, and with it the chance of two
@@ -21,24 +22,26 @@ large the corpus is.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
-from pyspark.rdd import RDD
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixcast.llm.text import chunks, mix, pair, prepare, separators, tidy, word_hashes
+from mixcast.llm.text import chunks, mix, pair, prepare, release_memory, separators, tidy, word_hashes
 from mixcast.session import cut_lineage
 
 #: Counts above this are not discounted.
 RELIABLE = 5
 
 _END, _START = mix(np.array([101, 102], dtype=np.uint64))
-_ASKED = "asker int, block int, level int, place int, keys binary, values binary"
-_ANSWERS = "asker int, block int, level int, place int, answer binary"
+_ASKED = "block long, level int, place int, keys binary, values binary"
+_ANSWERS = "block long, level int, place int, answer binary"
+# Place of a block's own texts among its answers.
+_TEXTS = -1
 
 #: Characters of text that are turned into n-grams at a time.
 BLOCK_CHARS = 3_000_000
@@ -58,7 +61,7 @@ def _blocks(rows: Iterable) -> Iterator[list]:
 
 
 class Block:
-    """Some texts of an input partition as n-grams of every order up to ``order``."""
+    """Some texts as n-grams of every order up to ``order``."""
 
     def __init__(self, texts: Iterable[str | None], learned: np.ndarray, order: int) -> None:
         words, counts = [], []
@@ -92,16 +95,18 @@ def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
 
 
-def _ask(asker: int, number: int, level: int, keys: np.ndarray, values: np.ndarray, ranges: int) -> Iterator[tuple]:
+def _ask(block: int, level: int, keys: np.ndarray, values: np.ndarray, ranges: int) -> pd.DataFrame:
+    """One row for every hash range that some of the sorted ``keys`` belong to."""
     short = np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5])
     cuts = _cuts(keys, ranges)
-    for place, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if b > a:
-            yield asker, number, level, place, bytearray(short[a:b].tobytes()), bytearray(values[a:b].tobytes())
+    places = np.flatnonzero(np.diff(cuts))
+    spans = [slice(cuts[p], cuts[p + 1]) for p in places]
+    asked = {"keys": [short[s].tobytes() for s in spans], "values": [values[s].tobytes() for s in spans]}
+    return pd.DataFrame({"block": block, "level": level, "place": places, **asked})
 
 
 def _grouped(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
-    """Entry of each asked key, where each asker's keys begin, number of entries, first asker's places."""
+    """Entry of each asked key, where each block's keys begin, number of entries, first asking block's places."""
     short = np.frombuffer(b"".join(group["keys"]), dtype=np.uint8).reshape(-1, 5)
     keys = np.zeros((len(short), 8), dtype=np.uint8)
     keys[:, :5] = short
@@ -112,12 +117,12 @@ def _grouped(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, int, np.ndarr
 def _answers(group: pd.DataFrame, ends: np.ndarray, answer: np.ndarray) -> pd.DataFrame:
     pack = zstandard.ZstdCompressor(level=1).compress
     parts = [pack(answer[a:b].tobytes()) for a, b in zip(ends, ends[1:])]
-    return group[["asker", "block", "level", "place"]].assign(answer=parts)
+    return group[["block", "level", "place"]].assign(answer=parts)
 
 
 def _total_counts(group: pd.DataFrame) -> pd.DataFrame:
-    """Twice the count of each n-gram in all training texts, plus one for the first asker; and counts of counts."""
-    group = group.sort_values(["asker", "block"])
+    """Twice the count of each n-gram in all training texts, plus one for the first block that asks; and counts of counts."""
+    group = group.sort_values("block")
     at, ends, n, first = _grouped(group)
     total = np.bincount(at, weights=np.frombuffer(b"".join(group["values"]), "<i4"), minlength=n).astype(np.int64)
     answer = 2 * total[at]
@@ -132,7 +137,7 @@ def _total_counts(group: pd.DataFrame) -> pd.DataFrame:
 
 def _history_weights(group: pd.DataFrame) -> pd.DataFrame:
     """Logarithms of each history's total and backoff weight, from the sums over its distinct n-grams."""
-    group = group.sort_values(["asker", "block"])
+    group = group.sort_values("block")
     at, ends, n, _ = _grouped(group)
     sums = np.frombuffer(b"".join(group["values"]), "<f4").reshape(-1, 3)
     count, discounted, lower = (np.bincount(at, weights=sums[:, i], minlength=n) for i in range(3))
@@ -194,29 +199,23 @@ def _probabilities(block: Block, model: Model, answers: list, order: int) -> tup
     return out, counts
 
 
-def _packed(rows: Iterable) -> Iterator[list[bytes]]:
-    """The blocks of a partition, compressed, as one element."""
+def _stored_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition as compressed blocks."""
     pack = zstandard.ZstdCompressor(level=1).compress
-    yield [pack(pickle.dumps([tuple(r) for r in block])) for block in _blocks(rows)]
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for block in _blocks(rows):
+        yield pa.RecordBatch.from_pydict({"texts": [pack(pickle.dumps(block))]})
 
 
-def _with_answers(texts: RDD, answers: DataFrame) -> RDD:
-    """Each input partition beside the answers to what it asked; both compressed, so that they fit side by side."""
-    n = texts.getNumPartitions()
-    keyed = answers.select("asker", "block", "level", "place", "answer").rdd.map(lambda r: (r[0], (*r[1:4], bytes(r[4]))))
-    own = keyed.partitionBy(n, lambda asker: asker).mapPartitions(lambda rows: [[a for _, a in rows]])
-    return texts.mapPartitions(tidy(_packed)).zip(own)
+def _rows_of(stored: bytes) -> list[tuple]:
+    return pickle.loads(zstandard.ZstdDecompressor().decompress(stored))
 
 
-def _answered_blocks(pairs: Iterable) -> Iterator[tuple[int, list, list]]:
-    """Number, rows and answers of every block."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    for blocks, answers in pairs:
-        own: dict[int, list] = {}
-        for number, *answer in answers:
-            own.setdefault(number, []).append(answer)
-        for number, block in enumerate(blocks):
-            yield number, pickle.loads(unpack(block)), own.pop(number)
+def _opened(group: pd.DataFrame) -> tuple[list[tuple], list[tuple]]:
+    """A block's rows, and the answers to what it asked."""
+    own = group["place"] == _TEXTS
+    answers = group.loc[~own, ["level", "place", "answer"]].itertuples(index=False, name=None)
+    return _rows_of(group.loc[own, "answer"].iloc[0]), list(answers)
 
 
 def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
@@ -229,22 +228,25 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
     (log10 probability under the model). Null texts count as empty; without
     training texts every token has the probability of an unknown word.
     """
-    spark = docs.sparkSession
-    prepare(spark)
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn, F.lit(False))).rdd
-    ranges = 4 * texts.getNumPartitions() or 1
+    prepare(docs.sparkSession)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    ranges = 4 * rows.rdd.getNumPartitions() or 1
+    stored = cut_lineage(
+        rows.mapInArrow(tidy(_stored_blocks), "texts binary").select(F.monotonically_increasing_id().alias("block"), "texts")
+    )
 
     def block_of(rows: list) -> Block:
         return Block([r[1] for r in rows], np.array([r[2] for r in rows], dtype=float), order)
 
-    def count(asker: int, rows: Iterator) -> Iterator[tuple]:
-        for number, held in enumerate(_blocks(rows)):
-            block = block_of(held)
-            for level, (keys, counts) in enumerate(zip(block.keys, block.counts)):
-                yield from _ask(asker, number, level, keys, counts.astype("<i4"), ranges)
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, texts in zip(batch["block"], batch["texts"]):
+                block = block_of(_rows_of(texts))
+                for level, (keys, counts) in enumerate(zip(block.keys, block.counts)):
+                    yield _ask(number, level, keys, counts.astype("<i4"), ranges)
 
     counted = cut_lineage(
-        spark.createDataFrame(texts.mapPartitionsWithIndex(tidy(count)), _ASKED, verifySchema=False)
+        stored.mapInPandas(tidy(count), _ASKED)
         .groupBy("level", "place")
         .applyInPandas(_total_counts, f"{_ANSWERS}, tokens long, types long, seen array<long>")
     )
@@ -254,41 +256,45 @@ def score(docs: DataFrame, learn: Column, order: int = 2) -> DataFrame:
         F.array(*(F.sum(F.col("seen")[i]) for i in range(RELIABLE + 1))).alias("seen"),
     )
     model = Model(totals.collect())
-    answers = counted.select("asker", "block", "level", "place", "answer")
+    own = stored.select("block", F.lit(0).alias("level"), F.lit(_TEXTS).alias("place"), F.col("texts").alias("answer"))
+    answered = own.unionByName(counted.select("block", "level", "place", "answer"))
 
-    for level in range(1, order):
+    def weigh(level: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def asked_weights(group: pd.DataFrame) -> pd.DataFrame:
+            rows, answers = _opened(group)
+            block = block_of(rows)
+            lower, counts = _probabilities(block, model, answers, level)
+            histories, at = block.history[level - 1]
+            first = np.flatnonzero((counts[level] & 1 == 1) & (counts[level] > 1))
+            example = np.zeros(len(block.keys[level]), dtype=np.int64)
+            example[block.at[level]] = np.arange(len(at))
+            token = example[first]
+            seen = counts[level][first] >> 1
+            values = (seen, model.reduced(level, seen), 10.0 ** lower[-1][token])
+            sums = [np.bincount(at[token], weights=v, minlength=len(histories)) for v in values]
+            asked = _ask(int(group["block"].iloc[0]), -level, histories, np.stack(sums, axis=1).astype("<f4"), ranges)
+            release_memory()
+            return asked
+
+        return asked_weights
 
-        def weigh(asker: int, pairs: Iterator, level: int = level) -> Iterator[tuple]:
-            for number, rows, got in _answered_blocks(pairs):
-                block = block_of(rows)
-                lower, counts = _probabilities(block, model, got, level)
-                histories, at = block.history[level - 1]
-                own = np.flatnonzero((counts[level] & 1 == 1) & (counts[level] > 1))
-                example = np.zeros(len(block.keys[level]), dtype=np.int64)
-                example[block.at[level]] = np.arange(len(at))
-                token = example[own]
-                seen = counts[level][own] >> 1
-                values = (seen, model.reduced(level, seen), 10.0 ** lower[-1][token])
-                sums = [np.bincount(at[token], weights=v, minlength=len(histories)) for v in values]
-                yield from _ask(asker, number, -level, histories, np.stack(sums, axis=1).astype("<f4"), ranges)
-
-        sent = _with_answers(texts, answers).mapPartitionsWithIndex(tidy(weigh))
-        weights = (
-            spark.createDataFrame(sent, _ASKED, verifySchema=False)
-            .groupBy("place")
-            .applyInPandas(_history_weights, _ANSWERS)
+    for level in range(1, order):
+        asked = answered.groupBy("block").applyInPandas(weigh(level), _ASKED)
+        weights = asked.groupBy("place").applyInPandas(_history_weights, _ANSWERS)
+        answered = answered.unionByName(cut_lineage(weights))
+
+    def finish(group: pd.DataFrame) -> pd.DataFrame:
+        rows, answers = _opened(group)
+        block = block_of(rows)
+        found, counts = _probabilities(block, model, answers, order)
+        single = (counts[0] >> 1)[block.at[0]]
+        base = np.log10((single + 1) / (model.tokens + model.types + 1))
+        known, plain, full = (np.add.reduceat(v, block.first) for v in ((single > 0).astype(np.int64), base, found[-1]))
+        ids = pd.array([r[0] for r in rows], dtype="Int64")
+        release_memory()
+        return pd.DataFrame(
+            {"doc_id": ids, "n_tokens": block.sizes, "n_known": known, "train_tokens": model.tokens, "base_score": plain, "score": full}
         )
-        answers = answers.unionByName(cut_lineage(weights))
-
-    def finish(pairs: Iterator) -> Iterator[tuple]:
-        for _, rows, got in _answered_blocks(pairs):
-            block = block_of(rows)
-            found, counts = _probabilities(block, model, got, order)
-            single = (counts[0] >> 1)[block.at[0]]
-            base = np.log10((single + 1) / (model.tokens + model.types + 1))
-            sums = [np.add.reduceat(v, block.first).tolist() for v in ((single > 0).astype(np.int64), base, found[-1])]
-            for row, size, known, plain, full in zip(rows, block.sizes.tolist(), *sums):
-                yield row[0], size, known, model.tokens, plain, full
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return spark.createDataFrame(_with_answers(texts, answers).mapPartitions(tidy(finish)), schema, verifySchema=False)
+    return answered.groupBy("block").applyInPandas(finish, schema)
