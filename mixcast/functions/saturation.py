@@ -20,10 +20,14 @@ def hill(x: Column, k: Column, s: Column) -> Column:
 
 
 def hill_unit(z: Column, s: Column | float = 2.0) -> Column:
-    """Hill curve with half-saturation 1: ``z^S / (1 + z^S)``."""
+    """Hill curve with half-saturation 1: ``z^S / (1 + z^S)``.
+
+    1 where a finite z is too large for ``z^S``; NaN for an infinite z, which is no spend.
+    """
     s = s if isinstance(s, Column) else F.lit(float(s))
     zs = F.pow(z, s)
-    return zs / (zs + 1.0)
+    infinite = F.lit(float("inf"))
+    return F.when((zs == infinite) & (z < infinite), F.lit(1.0)).otherwise(zs / (zs + 1.0))
 
 
 def logistic(u: Column, top: Column, k: Column, x0: Column) -> Column:

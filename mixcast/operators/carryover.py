@@ -1,29 +1,27 @@
 """Carryover ("adstock") of weekly spend as ordered window passes.
 
 Geometric carryover is the recurrence ``a[t] = x[t] + d * a[t-1]`` with
-unlimited memory, i.e. ``a[t] = sum_j d^j x[t-j]``. It is computed exactly by
-doubling: starting from ``a = x``, each pass adds ``d^k * a[t-k]`` for
-k = 1, 2, 4, ..., so after L passes every row holds its first 2^L terms. With
-2^L at least the series length that is the full sum. Each pass is one ``lag``
-over the same partitioning and order, so the plan has one shuffle and one sort
-for any number of passes and channels, and cost grows as N log T rather than
-the N T of a per-row fold.
+unlimited memory, i.e. ``a[t] = sum_j d^j x[t-j]``. A series is cut into blocks
+of ``BLOCK`` rows. Within a block the sum is built by doubling: starting from
+``a = x``, each pass adds ``d^k * a[t-k]`` for k = 1, 2, 4, ... as far as row
+t-k lies in the same block. What earlier blocks leave behind is then carried
+forward from their last rows. Every step is a window over the same partitioning
+and order, so the plan has one shuffle and one sort for any number of channels,
+and a series may have any length.
 
 A NULL spend propagates to its row and every later row of the series, as the
-recurrence does. ``lag`` returns its default (0) only before the series start,
-so NULLs are never masked.
+recurrence does.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Longest series (rows) carried exactly; longer series fail the job.
-DEFAULT_HORIZON = 1024
+# Rows of a series that are carried by doubling; a power of two.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -48,7 +46,6 @@ def geometric(
     keys: list[str],
     order: str,
     terms: list[CarryTerm],
-    horizon: int = DEFAULT_HORIZON,
 ) -> DataFrame:
     """Add one geometric carryover column per term, per series ``keys`` ordered by ``order``.
 
@@ -67,28 +64,31 @@ def geometric(
             decays.append(_quote(name))
         else:
             decays.append(repr(float(t.decay)) + "D")
-    helpers = [f"__carry_decay_{i}" for i, t in enumerate(terms) if isinstance(t.decay, Column)]
-    cur = df.select(*keep, *(t.value.cast("double").alias(t.out) for t in terms), *extra)
-    lag_spec = f"OVER (PARTITION BY {', '.join(_quote(k) for k in keys)} ORDER BY {_quote(order)})"
-    carried_cols = [*keep, *helpers]
-    passes = max(1, math.ceil(math.log2(max(horizon, 2))))
+    over = f"OVER (PARTITION BY {', '.join(_quote(k) for k in keys)} ORDER BY {_quote(order)}"
+    number = F.expr(f"row_number() {over})").alias("__carry_row")
+    cur = df.select(*keep, *(t.value.cast("double").alias(t.out) for t in terms), *extra, number)
+    carried_cols = [*keep, *(f"__carry_decay_{i}" for i, t in enumerate(terms) if isinstance(t.decay, Column)), "__carry_row"]
+    place = f"((__carry_row - 1) % {BLOCK} + 1)"
     k = 1
-    for _ in range(passes):
+    while k < BLOCK:
         cur = cur.selectExpr(
             *(_quote(c) for c in carried_cols),
             *(
-                f"{_quote(t.out)} + power({d}, {float(k)}D) * lag({_quote(t.out)}, {k}, 0D) {lag_spec} AS {_quote(t.out)}"
+                f"{_quote(t.out)} + CASE WHEN {place} > {k} THEN power({d}, {float(k)}D) * lag({_quote(t.out)}, {k}) {over})"
+                f" ELSE 0D END AS {_quote(t.out)}"
                 for t, d in zip(terms, decays)
             ),
         )
         k *= 2
-    too_long = f"row_number() {lag_spec} > {int(horizon)}"
-    message = f"carryover series longer than {horizon} rows; raise the horizon"
+    last = ", ".join(f"'v{i}', {_quote(t.out)}" for i, t in enumerate(terms))
+    ends = f"collect_list(CASE WHEN {place} = {BLOCK} THEN named_struct({last}) END)"
+    cur = cur.selectExpr("*", f"{ends} {over} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS __carry_ends")
     return cur.selectExpr(
         *(_quote(c) for c in keep),
         *(
-            f"CASE WHEN {too_long} THEN raise_error('{message}') ELSE {_quote(t.out)} END AS {_quote(t.out)}"
-            for t in terms
+            f"CASE WHEN __carry_row <= {BLOCK} THEN {_quote(t.out)} ELSE {_quote(t.out)} + power({d}, {place})"
+            f" * aggregate(__carry_ends, 0D, (sum, e) -> sum * power({d}, {float(BLOCK)}D) + e.v{i}) END AS {_quote(t.out)}"
+            for i, (t, d) in enumerate(zip(terms, decays))
         ),
     )
 

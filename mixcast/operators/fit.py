@@ -4,9 +4,9 @@ Features are built in Spark: carryover over the whole series, medians (scales)
 over the rows being fitted. The data enter the fit only through the sufficient
 statistics ``n, X'X, X'y``, which a grouped aggregate computes JVM-side with
 map-side partial sums. Only those 55 numbers per series cross to Python, where
-a batched pseudo-inverse solves every series of an Arrow batch at once. The
-pseudo-inverse gives the minimum-norm solution when a design is rank-deficient
-(for example a fold without any event week).
+batched linear algebra solves every series of an Arrow batch at once, with the
+minimum-norm solution when a design is rank-deficient (for example a fold
+without any event week). Series with infinite spend get no coefficients.
 """
 
 from __future__ import annotations
@@ -96,18 +96,35 @@ def sufficient_stats(features: DataFrame, keys: list[str]) -> DataFrame:
     return centred.groupBy(*keys).agg(*aggs)
 
 
-def gram_solve(g: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Minimum-norm solutions of stacked normal equations ``g beta = b``.
+def least_squares(g: np.ndarray, b: np.ndarray, means: np.ndarray, y_mean: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Least-squares coefficients, intercept first, from stacked centred sums.
 
-    Columns are first scaled to a unit diagonal, which removes the spread of
-    regressor magnitudes from the condition number; an all-zero column keeps
-    scale 1 and gets coefficient 0, as a minimum-norm solve gives it.
+    ``g`` and ``b`` are the centred ``X'X`` and ``X'y`` over ``n`` rows. Columns
+    are scaled to a unit diagonal, which removes the spread of regressor
+    magnitudes from the condition number. Where the design, intercept included,
+    is rank-deficient, the part of the solution along directions that leave
+    every prediction unchanged is taken out, which gives the smallest solution.
+    Systems with values that are not finite get NaN.
     """
-    d = np.sqrt(np.einsum("gii->gi", g))
-    d = np.where(d > 0, 1.0 / np.where(d > 0, d, 1.0), 1.0)
-    gs = g * d[:, :, None] * d[:, None, :]
-    inv = np.linalg.pinv(gs, rcond=1e-12, hermitian=True)
-    return d * np.einsum("gij,gj->gi", inv, b * d)
+    good = np.isfinite(g).all(axis=(1, 2)) & np.isfinite(b).all(axis=1) & np.isfinite(means).all(axis=1) & np.isfinite(y_mean)
+    g, b, means = (np.where(good.reshape(-1, *[1] * (a.ndim - 1)), a, 0.0) for a in (g, b, means))
+    spread = np.einsum("gii->gi", g)
+    # A constant column's deviations are rounding errors of its mean.
+    varies = spread > 1e-26 * n[:, None] * means**2
+    d = np.where(varies, 1.0 / np.sqrt(np.where(varies, spread, 1.0)), 0.0)
+    size, vectors = np.linalg.eigh(g * d[:, :, None] * d[:, None, :])
+    used = size > 1e-12 * np.maximum(size[:, -1:], 1e-300)
+    part = np.where(used, np.einsum("gij,gi->gj", vectors, b * d) / np.where(used, size, 1.0), 0.0)
+    slopes = d * np.einsum("gij,gj->gi", vectors, part)
+    beta = np.concatenate([(y_mean - np.einsum("gi,gi->g", means, slopes))[:, None], slopes], axis=1)
+    short = np.flatnonzero(~used.all(axis=1) & good)
+    if short.size:
+        free = np.where(varies, d, 1.0)[short][:, :, None] * vectors[short] * ~used[short][:, None, :]
+        idle = np.concatenate([-np.einsum("gi,gij->gj", means[short], free)[:, None, :], free], axis=1)
+        idle /= np.maximum(np.linalg.norm(idle, axis=1, keepdims=True), 1e-300)
+        beta[short] -= np.einsum("gij,gjk,gk->gi", idle, np.linalg.pinv(idle), beta[short])
+    beta[~good] = np.nan
+    return beta
 
 
 def solve_batch(stats: pd.DataFrame, keys: list[str], clamp: bool, min_rows: int) -> pd.DataFrame:
@@ -130,9 +147,9 @@ def solve_batch(stats: pd.DataFrame, keys: list[str], clamp: bool, min_rows: int
         g[:, j, i] = v
     b = np.stack([stats[f"b_{i}"].to_numpy(dtype=float) for i in range(p)], axis=1)
     means = np.stack([stats[f"m_{i}"].to_numpy(dtype=float) for i in range(p + 1)], axis=1)
-    slopes = gram_solve(g, b)
-    intercept = means[:, p] - np.einsum("gi,gi->g", means[:, :p], slopes)
-    beta = np.concatenate([intercept[:, None], slopes], axis=1)
+    beta = least_squares(g, b, means[:, :p], means[:, p], stats["n"].to_numpy(dtype=float))
+    solved = np.isfinite(beta).all(axis=1)
+    stats, beta = stats[solved], beta[solved]
     if clamp:
         for name in NON_NEGATIVE:
             i = COEFFICIENTS.index(name)
@@ -172,5 +189,5 @@ def wide_coefficients(long: DataFrame, keys: list[str], params=(*COEFFICIENTS, *
 
 
 def fit_ols(features: DataFrame, keys: list[str], clamp: bool = True) -> DataFrame:
-    """Coefficients and scales per key, long; keys with fewer than 9 usable rows give none."""
+    """Coefficients and scales per key, long; keys with fewer than 9 usable rows, or with infinite values, give none."""
     return solve(sufficient_stats(features, keys), keys, clamp)

@@ -314,9 +314,9 @@ def quality_report(spark: SparkSession, landed: DataFrame, panel: DataFrame, mar
 
 
 def gate(report: DataFrame) -> None:
-    """Raise when any error-level check failed; the count is the only action."""
+    """Raise, naming the checks, when any error-level check failed."""
     failed = report.where((F.col("level") == "error") & ~F.col("passed")).select("check").distinct()
-    names = [r[0] for r in failed.limit(100).collect()]
+    names = [r[0] for r in failed.collect()]
     if names:
         raise RuntimeError(f"data-quality gate failed: {sorted(names)}")
 

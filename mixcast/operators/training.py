@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcast.functions.numeric import clean_spend, div_or_null
-from mixcast.operators import carryover, fit, metrics, splits
+from mixcast.operators import carryover, fit, metrics, quality, splits
 from mixcast.operators.roi import channel_rank
 from mixcast.operators.scoring import linear_predictor
 from mixcast.schema import CHANNELS, COEFFICIENTS, CONTROLS
@@ -29,12 +29,18 @@ def _predicted(feats: DataFrame, coefs_long: DataFrame, keys: list[str]) -> Data
     return joined.withColumn("y_pred", linear_predictor() * F.col("scale_revenue"))
 
 
-def train_report(panel: DataFrame, decays: dict[str, float], test_ratio: float = 0.2, fitter=None) -> DataFrame:
+def train_report(
+    panel: DataFrame, decays: dict[str, float], test_ratio: float = 0.2, fitter=None, checks: DataFrame | None = None
+) -> DataFrame:
     """Per geo: fit on the training weeks, score the held-out weeks, pick the best channel.
 
     ``fitter(features, keys)`` returns long coefficients and scales; least
     squares (``fit.fit_ols``) by default, or ``bayes.posterior_mean_fit``.
+    With ``checks``, a quality report (``quality.report``), a failed error-level
+    check stops the run before anything is fitted.
     """
+    if checks is not None:
+        quality.gate(checks)
     fitter = fitter or fit.fit_ols
     split = splits.temporal_split(panel, test_ratio)
     feats = fit.fit_features(fit.carried(split, decays), [GEO])
@@ -58,7 +64,7 @@ def train_report(panel: DataFrame, decays: dict[str, float], test_ratio: float =
     geos = panel.groupBy(GEO).agg(F.max("market").alias("market"))
     fitted = coefs.select(GEO).distinct().withColumn("fitted", F.lit(True))
     out = geos.join(fitted, GEO, "left").join(acc, GEO, "left").join(best, GEO, "left")
-    ok = F.col("fitted").isNotNull() & F.coalesce(F.col("n") > 0, F.lit(False))
+    ok = F.col("fitted").isNotNull() & F.coalesce((F.col("n") > 0) & ~F.isnan("rmse"), F.lit(False))
 
     def when_ok(c: Column) -> Column:
         return F.when(ok, c)
@@ -185,7 +191,7 @@ def grid_solver(grid: pd.DataFrame, pairs: list[tuple[str, float]], min_rows: in
             for s in np.unique(shapes):
                 pick = np.nonzero(shapes == s)[0]
                 zs = np.power(z, s)
-                h = zs / (1.0 + zs)
+                h = np.where(np.isinf(zs) & np.isfinite(z), 1.0, zs / (1.0 + zs))
                 x = np.stack([np.concatenate([h[:, cols[c]], ctrl], axis=1) for c in pick])
                 xt = x[:, train, :]
                 mx = xt.mean(axis=1)
@@ -193,14 +199,12 @@ def grid_solver(grid: pd.DataFrame, pairs: list[tuple[str, float]], min_rows: in
                 xc = xt - mx[:, None, :]
                 g = np.einsum("cti,ctj->cij", xc, xc)
                 b = np.einsum("cti,t->ci", xc, y[train] - my)
-                slopes = fit.gram_solve(g, b)
-                intercept = my - np.einsum("ci,ci->c", mx, slopes)
-                beta = np.concatenate([intercept[:, None], slopes], axis=1)
+                beta = fit.least_squares(g, b, mx, np.full(len(pick), my), np.full(len(pick), float(train.sum())))
                 beta[:, : 1 + len(CHANNELS)] = np.maximum(beta[:, : 1 + len(CHANNELS)], 0.0)
                 pred = (beta[:, :1] + np.einsum("cti,ci->ct", x[:, test, :], beta[:, 1:])) * scale
                 m = _metrics_np(rev[test], pred)
                 r2[pick], mape[pick], nrmse[pick] = m["r2"], m["mape"], m["nrmse"]
-                status[pick] = "ok"
+                status[pick] = np.where(np.isfinite(beta).all(axis=1), "ok", "error")
         out = pd.DataFrame(
             {GEO: pdf[GEO].iloc[0], "config_id": ids, "status": status, "r2": r2, "mape": mape, "nrmse": nrmse}
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from mixcast.operators import bayes, posterior
 from mixcast.operators.fit import REGRESSORS, _pairs
@@ -99,3 +100,26 @@ def test_posterior_mean_fit_recovers_coefficients(spark):
         for name, true in zip(COEFFICIENTS, TRUE):
             if name.startswith("beta_") or name in ("gamma_seasonality", "gamma_events"):
                 assert abs(coefs[name] - true) < 0.05, (geo, name, coefs[name], true)
+
+
+@pytest.mark.parametrize("weeks", [1, 2])
+def test_few_weeks_match_weighted_prior_draws(weeks):
+    """A short series has a posterior: the prior's draws, weighted by the likelihood.
+
+    With more weeks few prior draws get any weight, and the comparison turns noisy.
+    """
+    stats = _stats(1, weeks=weeks)
+    draws = bayes.sample(stats, "geo_id", chains=8, tune=500, draws=5000, seed=1)
+    have = draws.groupby("param")["value"].mean()
+
+    rng = np.random.default_rng(0)
+    size = 2_000_000
+    beta = rng.normal(bayes.PRIOR_MEAN, bayes.PRIOR_SD, (size, len(COEFFICIENTS)))
+    beta[:, : bayes.N_POSITIVE] = np.abs(beta[:, : bayes.N_POSITIVE])
+    sigma = np.abs(rng.normal(0, bayes.SIGMA_SCALE, size))
+    xx, xy, yy, n = (a[0] for a in bayes._gram(stats))
+    errors = yy - 2 * beta @ xy + np.einsum("si,ij,sj->s", beta, xx, beta, optimize=True)
+    weight = -n * np.log(sigma) - errors / (2 * sigma**2)
+    weight = np.exp(weight - weight.max())
+    want = weight @ np.column_stack([beta, sigma]) / weight.sum()
+    assert np.allclose(have[[*COEFFICIENTS, "sigma"]], want, atol=0.06)

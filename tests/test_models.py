@@ -52,6 +52,15 @@ def test_geometric_carryover_matches_recurrence(spark, decay):
                 assert math.isclose(w, h, rel_tol=1e-12, abs_tol=1e-9)
 
 
+@pytest.mark.parametrize("decay", [0.7, 0.999, 1.0])
+def test_carryover_has_no_length_limit(spark, decay):
+    rng = np.random.default_rng(5)
+    xs = rng.uniform(0, 100, 3000)
+    df = spark.createDataFrame([(1, w, float(x)) for w, x in enumerate(xs)], "geo_id long, week int, x double")
+    got = carryover.geometric(df, ["geo_id"], "week", [carryover.CarryTerm("a", F.col("x"), decay)]).toPandas()
+    assert np.allclose(got.sort_values("week")["a"], _brute_geometric(xs, decay), rtol=1e-10)
+
+
 def test_delayed_carryover_matches_sum(spark):
     decay, peak = 0.6, 2
     df = _series_table(spark).where("x IS NOT NULL")
@@ -101,6 +110,15 @@ def test_ols_matches_lstsq(spark, events):
             assert math.isclose(have[name], w, rel_tol=1e-6, abs_tol=1e-8), (name, have[name], w)
 
 
+def test_ols_takes_smallest_solution(spark):
+    """A constant control and two proportional channels leave the coefficients open."""
+    feats = _features(spark).withColumn("seasonality", F.lit(0.1)).withColumn("h_search", F.col("h_tv") * 0.3)
+    got = fit.fit_ols(feats, ["geo_id"], clamp=False).toPandas()
+    for geo, g in feats.toPandas().groupby("geo_id"):
+        have = got[got.geo_id == geo].set_index("param").value
+        assert np.allclose(have[list(COEFFICIENTS)], _lstsq(g), rtol=1e-6, atol=1e-8)
+
+
 def test_ols_clamps_negative_base_and_media_only(spark):
     feats = _features(spark, n_geos=1)
     raw = fit.fit_ols(feats, ["geo_id"], clamp=False).toPandas().set_index("param").value

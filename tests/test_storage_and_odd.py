@@ -10,8 +10,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from mixcast.operators import budget, quality, scoring, training
+from mixcast.operators import bayes, budget, scoring, training
 from mixcast.plans import jobs
+from mixcast.schema import CHANNELS
 from mixcast.sources import panel as panel_src
 from mixcast.sources.dims import channel_config
 from mixcast.sources.tables import read_table
@@ -72,16 +73,27 @@ def test_run_report_is_stamped(spark, small_tables, out):
     assert back.count() == 2 * report.count()
 
 
-def test_quality_gate_stops_on_error(spark, odd):
-    report = jobs.dq_report(spark, odd)
-    failing = report.where((F.col("level") == "error") & ~F.col("passed")).count()
-    if failing:
-        with pytest.raises(RuntimeError):
-            quality.gate(report)
-    else:
-        quality.gate(report)
-    clean = report.where(F.col("level") != "error")
-    quality.gate(clean)
+def test_training_stops_on_failed_error_checks(spark, small_tables):
+    panel = panel_src.current_panel(read_table(spark, small_tables, "geo_weeks"))
+    decays = {ch: 0.5 for ch in CHANNELS}
+    columns = "check string, level string, passed boolean"
+    failed = spark.createDataFrame([("no_nulls", "error", False), ("revenue_varies", "warning", False)], columns)
+    with pytest.raises(RuntimeError, match="no_nulls"):
+        training.train_report(panel, decays, checks=failed)
+    assert training.train_report(panel, decays, checks=failed.where("level = 'warning'")).count() > 0
+
+
+def test_infinite_spend_fails_one_geo_only(spark, small_tables):
+    panel = panel_src.current_panel(read_table(spark, small_tables, "geo_weeks"))
+    decays = {ch: 0.5 for ch in CHANNELS}
+    before = {r["geo_id"]: r["status"] for r in training.train_report(panel, decays).collect()}
+    geo = min(g for g, status in before.items() if status == "ok")
+    for week, fitter in ((60, None), (60, bayes.posterior_mean_fit), (205, None)):
+        spend = F.when((F.col("geo_id") == geo) & (F.col("week") >= week), float("inf")).otherwise(F.col("tv_spend"))
+        report = training.train_report(panel.withColumn("tv_spend", spend), decays, fitter=fitter)
+        after = {r["geo_id"]: r["status"] for r in report.collect()}
+        assert after[geo] == "error"
+        assert all(after[g] == "ok" for g, status in before.items() if status == "ok" and g != geo)
 
 
 def test_intake_accepts_each_request_once(spark, odd, out):
