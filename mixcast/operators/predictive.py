@@ -81,63 +81,90 @@ def replicates(draws: DataFrame, panel: DataFrame, models: DataFrame, seed: int
 # ------------------------------------------------------------------ PSIS-LOO
 
 
-def gpd_fit(x: np.ndarray) -> tuple[float, float]:
-    """Generalized Pareto shape and scale of sorted exceedances (Zhang and Stephens, 2009)."""
-    n = len(x)
-    m = 30 + int(math.sqrt(n))
-    b = 1 - np.sqrt(m / (np.arange(1, m + 1) - 0.5))
-    b = b / (3 * x[int(n / 4 + 0.5) - 1]) + 1 / x[-1]
-    k = np.log1p(-b[:, None] * x).mean(axis=1)
-    log_lik = n * (np.log(-(b / k)) - k - 1)
-    weights = 1 / np.exp(log_lik - log_lik[:, None]).sum(axis=1)
-    b_post = np.sum(b * weights) / weights.sum()
-    k_post = np.log1p(-b_post * x).mean()
-    sigma = -k_post / b_post
-    k_post = (n * k_post + 10 * 0.5) / (n + 10)
-    return float(k_post), float(sigma)
-
-
-def _gpd_quantile(p: np.ndarray, k: float, sigma: float) -> np.ndarray:
-    if k == 0:
-        return -sigma * np.log1p(-p)
-    return sigma * np.expm1(-k * np.log1p(-p)) / k
-
-
-def psis_log_weights(log_ratios: np.ndarray) -> tuple[np.ndarray, float]:
-    """Pareto-smoothed, normalised log importance weights and the tail shape k."""
-    s = len(log_ratios)
-    x = log_ratios - log_ratios.max()
-    tail = int(math.ceil(min(0.2 * s, 3 * math.sqrt(s))))
-    order = np.argsort(x)
-    cutoff = max(x[order[-tail - 1]], math.log(np.finfo(float).tiny))
-    above = np.nonzero(x > cutoff)[0]
-    k = math.inf
-    if len(above) > 4:
-        idx = above[np.argsort(x[above])]
-        ex = np.exp(x[idx]) - math.exp(cutoff)
-        k, sigma = gpd_fit(ex)
-        if math.isfinite(k):
-            probs = (np.arange(len(idx)) + 0.5) / len(idx)
-            x[idx] = np.log(_gpd_quantile(probs, k, sigma) + math.exp(cutoff))
-            x[x > 0] = 0.0
-    x = x - np.logaddexp.reduce(x)
-    return x, k
-
-
-def _pointwise(pdf: pd.DataFrame) -> pd.DataFrame:
-    ll = pdf["ll"].to_numpy(dtype=float)
-    lw, k = psis_log_weights(-ll)
-    elpd = float(np.logaddexp.reduce(lw + ll))
-    lppd = float(np.logaddexp.reduce(ll) - math.log(len(ll)))
-    return pd.DataFrame({GEO: [pdf[GEO].iloc[0]], "week": [pdf["week"].iloc[0]], "elpd": [elpd], "lppd": [lppd], "k": [k]})
+def pareto_tails(excess: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shape k and scale of generalised Pareto tails, one per row of ascending excesses.
+
+    The estimate of Zhang and Stephens (2009): the mean of theta = -k / scale
+    over a grid of candidates weighted by their profile likelihood. The shape is
+    then drawn towards 0.5 with the weight of ten observations (Vehtari et al.,
+    2024). A tail that underflows has an infinite shape.
+    """
+    n = excess.shape[1]
+    largest, quartile = excess[:, -1:], excess[:, [int(n / 4 + 0.5) - 1]]
+    fits = quartile[:, 0] > 0
+    largest, quartile = np.where(fits[:, None], largest, 1.0), np.where(fits[:, None], quartile, 1.0)
+    candidates = 30 + int(math.sqrt(n))
+    spread = 1 - np.sqrt(candidates / (np.arange(candidates) + 0.5))
+    theta = 1 / largest + spread / (3 * quartile)
+
+    def shape(t: np.ndarray) -> np.ndarray:
+        return np.log1p(-t[:, :, None] * excess[:, None, :]).mean(axis=2)
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        k = shape(theta)
+        likelihood = n * (np.log(-theta / k) - k - 1)
+        weight = np.exp(likelihood - np.nanmax(likelihood, axis=1, keepdims=True))
+        best = np.nansum(theta * weight, axis=1) / np.nansum(weight, axis=1)
+        k = shape(best[:, None])[:, 0]
+        scale = -k / best
+    fits &= np.isfinite(k) & np.isfinite(scale)
+    return np.where(fits, (n * k + 5) / (n + 10), np.inf), np.where(fits, scale, np.nan)
+
+
+def smoothed_log_weights(log_ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Normalised log importance weights of every row and the shape k of its tail.
+
+    The largest ratios of a row are replaced by the expected order statistics
+    of the Pareto tail fitted to them, and none exceeds the largest raw ratio.
+    Rows of equal ratios need no smoothing and have the shape 0; rows whose tail
+    can't be fitted keep their raw weights and have an infinite shape.
+    """
+    draws = log_ratios.shape[1]
+    logs = log_ratios - log_ratios.max(axis=1, keepdims=True)
+    tail = math.ceil(min(0.2 * draws, 3 * math.sqrt(draws)))
+    k = np.where(np.ptp(logs, axis=1) == 0, 0.0, np.inf)
+    if tail > 4:
+        order = np.argsort(logs, axis=1)
+        top = order[:, -tail:]
+        floor = np.exp(np.take_along_axis(logs, order[:, [-tail - 1]], axis=1))
+        varied = np.flatnonzero(k)
+        excess = np.exp(np.take_along_axis(logs, top, axis=1)) - floor
+        k[varied], scale = pareto_tails(excess[varied])
+        fitted = np.isfinite(k[varied])
+        rows, scale = varied[fitted], scale[fitted, None]
+        shape = np.where(k[rows] == 0, 1e-12, k[rows])[:, None]
+        above = -np.log1p(-(np.arange(tail) + 0.5) / tail)
+        expected = floor[rows] + scale * np.expm1(shape * above) / shape
+        logs[rows[:, None], top[rows]] = np.minimum(np.log(expected), 0.0)
+    return logs - np.logaddexp.reduce(logs, axis=1, keepdims=True), k
+
+
+def pointwise(likelihoods: np.ndarray) -> pd.DataFrame:
+    """Leave-one-out and plain log predictive density of every week of a (week, draw) array."""
+    weights, k = smoothed_log_weights(-likelihoods)
+    return pd.DataFrame(
+        {
+            "elpd": np.logaddexp.reduce(weights + likelihoods, axis=1),
+            "lppd": np.logaddexp.reduce(likelihoods, axis=1) - math.log(likelihoods.shape[1]),
+            "k": k,
+        }
+    )
+
+
+def _pointwise_of_geo(cells: pd.DataFrame) -> pd.DataFrame:
+    """All weeks of one geo at once; weeks that miss some draws go apart."""
+    cells = cells.sort_values("week", kind="stable")
+    size = cells.groupby("week")["ll"].transform("size")
+    parts = [pointwise(part["ll"].to_numpy().reshape(-1, n)) for n, part in cells.groupby(size)]
+    return pd.concat(parts).assign(geo_id=cells[GEO].iloc[0])
 
 
 def loo(draws: DataFrame, panel: DataFrame, models: DataFrame, bad_k: float = 0.7) -> DataFrame:
     """PSIS leave-one-out per geo: elpd_loo, p_loo, its standard error and Pareto-k counts.
 
     The pointwise log-likelihood is on the scaled model (revenue / scale_revenue).
-    Each (geo, week) is smoothed over its draws in a grouped step; sums per geo
-    are Spark aggregates.
+    The weeks of a geo are smoothed over its draws in one grouped step; sums
+    per geo are Spark aggregates.
     """
     wide = draws_wide(draws)
     weeks = weekly_features(panel, models, wide.select(GEO).distinct()).where(F.col("y").isNotNull())
@@ -147,9 +174,7 @@ def loo(draws: DataFrame, panel: DataFrame, models: DataFrame, bad_k: float = 0.
     ll = -0.5 * F.log(2 * math.pi * sig * sig) - resid * resid / (2 * sig * sig)
     cells = pairs.select(GEO, "week", ll.alias("ll")).where(F.col("ll").isNotNull())
     ship_package(draws.sparkSession)
-    point = cells.groupBy(GEO, "week").applyInPandas(
-        _pointwise, "geo_id long, week int, elpd double, lppd double, k double"
-    )
+    point = cells.groupBy(GEO).applyInPandas(_pointwise_of_geo, "geo_id long, elpd double, lppd double, k double")
     return point.groupBy(GEO).agg(
         F.count(F.lit(1)).alias("n_weeks"),
         F.sum("elpd").alias("elpd_loo"),

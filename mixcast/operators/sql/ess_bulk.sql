@@ -51,23 +51,14 @@ WITH d AS (
   SELECT mg.geo_id, mg.param, mg.t, CASE WHEN mg.t = 0 THEN 1.0 ELSE 1 - (v.mean_var - mg.g) / v.var_plus END AS rho, v.n, v.m
   FROM mg JOIN v USING (geo_id, param)
 ), pairs AS (
-  SELECT geo_id, param, t // 2 AS k, sum(rho) AS pk, max(rho) FILTER (WHERE t % 2 = 0) AS even, max(n) AS n, max(m) AS m
+  SELECT geo_id, param, t // 2 AS k, sum(rho) AS pk, max(n) AS n, max(m) AS m
   FROM rho GROUP BY geo_id, param, t // 2 HAVING count(*) = 2
-), firsts AS (
-  SELECT geo_id, param, max(n) AS n, max(m) AS m, coalesce(min(k) FILTER (WHERE pk <= 0), 1000000000) AS f FROM pairs GROUP BY geo_id, param
-), loopk AS (
-  SELECT geo_id, param, n, m,
-    (SELECT count(*) FROM range(1, 100000) r(k) WHERE r.k <= fi.f AND 2 * r.k - 1 < fi.n - 3) AS big_k
-  FROM firsts fi
-), mono AS (
-  SELECT p.geo_id, p.param, p.k, p.pk, p.even, l.big_k, l.n, l.m,
-    min(p.pk) OVER (PARTITION BY p.geo_id, p.param ORDER BY p.k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running
-  FROM pairs p JOIN loopk l USING (geo_id, param)
+), falling AS (
+  SELECT *, min(pk) OVER (PARTITION BY geo_id, param ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS least
+  FROM pairs
 ), tau AS (
-  SELECT geo_id, param, max(n) AS n, max(m) AS m,
-    -1 + 2 * coalesce(sum(CASE WHEN k = 0 THEN pk WHEN k < big_k THEN running END) FILTER (WHERE k < big_k), 0)
-      + coalesce(max(CASE WHEN k = big_k AND (even > 0 OR pk >= 0) THEN even END), 0) AS tau
-  FROM mono GROUP BY geo_id, param
+  SELECT geo_id, param, max(n) AS n, max(m) AS m, 2 * sum(greatest(least, 0)) - 1 AS tau
+  FROM falling GROUP BY geo_id, param
 )
 SELECT geo_id, param, m * n / greatest(tau, 1 / log10(m * n)) AS ess,
   m * n / greatest(tau, 1 / log10(m * n)) < 400 AS flagged

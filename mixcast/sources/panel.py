@@ -36,19 +36,20 @@ def current_panel(landed: DataFrame) -> DataFrame:
     Markets are trimmed and upper-cased, dates parsed from the three accepted
     layouts (else NULL), NaN in doubles turned into NULL. No row is dropped for a
     bad value; rows with equal (geo_id, week, loaded_at) are copies, so the
-    choice is deterministic.
+    choice is deterministic. Each column is picked on its own, so a query that
+    uses few of them reads and shuffles only those.
     """
-    payload = [c for c in PANEL_COLUMNS if c not in ("geo_id", "week")]
     latest = landed.groupBy("geo_id", "week").agg(
-        F.max_by(F.struct(*payload), F.col("loaded_at")).alias("r")
+        *(F.max_by(c, "loaded_at").alias(c) for c in ("market", "date", *PANEL_DOUBLES)),
+        F.max("loaded_at").alias("loaded_at"),
     )
     return latest.select(
         "geo_id",
-        normalise_code(F.col("r.market")).alias("market"),
+        normalise_code(F.col("market")).alias("market"),
         "week",
-        parse_landed_date(F.col("r.date")).alias("date"),
-        *(nan_to_null(F.col(f"r.{c}")).alias(c) for c in PANEL_DOUBLES),
-        F.col("r.loaded_at").alias("loaded_at"),
+        parse_landed_date(F.col("date")).alias("date"),
+        *(nan_to_null(F.col(c)).alias(c) for c in PANEL_DOUBLES),
+        "loaded_at",
     )
 
 

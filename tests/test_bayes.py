@@ -56,7 +56,7 @@ def test_chains_mix():
     out = bayes.sample(_stats(1), "geo_id", chains=4, tune=200, draws=300, seed=1)
     for name in ("beta_tv", "gamma_seasonality", "sigma"):
         chains = np.stack([g.sort_values("draw").value.to_numpy() for _, g in out[out.param == name].groupby("chain")])
-        assert posterior.ess_from_chains(chains) > 300, name
+        assert posterior.effective_sizes(chains[None])[0] > 300, name
 
 
 def test_draws_do_not_depend_on_batch():

@@ -136,26 +136,30 @@ def test_psis_loo_matches_exact_leave_one_out():
     """Normal data with known unit variance and a flat prior on the mean: the
     posterior is N(ybar, 1/n) and each exact leave-one-out predictive density is
     N(y_i; mean of the others, 1 + 1/(n - 1))."""
-    import pandas as pd
-
-    from mixcast.operators.predictive import _pointwise, psis_log_weights
+    from mixcast.operators.predictive import pointwise, smoothed_log_weights
 
     rng = np.random.default_rng(5)
     n, draws = 40, 4000
     y = rng.normal(0.3, 1.0, n)
     mu = rng.normal(y.mean(), 1 / math.sqrt(n), draws)
-    total_psis, total_exact = 0.0, 0.0
-    for i in range(n):
-        ll = -0.5 * math.log(2 * math.pi) - 0.5 * (y[i] - mu) ** 2
-        point = _pointwise(pd.DataFrame({"geo_id": 1, "week": i, "ll": ll}))
-        total_psis += point.elpd.iloc[0]
-        others = np.delete(y, i)
-        var = 1 + 1 / (n - 1)
-        total_exact += -0.5 * math.log(2 * math.pi * var) - (y[i] - others.mean()) ** 2 / (2 * var)
-        assert point.k.iloc[0] < 0.7
-    assert abs(total_psis - total_exact) < 0.1
-    lw, k = psis_log_weights(rng.normal(0, 1, 1000))
-    assert math.isclose(np.exp(lw).sum(), 1.0, rel_tol=1e-9) and k < 0.7
+    points = pointwise(-0.5 * math.log(2 * math.pi) - 0.5 * (y[:, None] - mu) ** 2)
+    var = 1 + 1 / (n - 1)
+    others = (y.sum() - y) / (n - 1)
+    exact = -0.5 * math.log(2 * math.pi * var) - (y - others) ** 2 / (2 * var)
+    assert (points.k < 0.7).all() and abs(points.elpd.sum() - exact.sum()) < 0.1
+    ratios = np.vstack([rng.normal(0, 1, 1000), np.zeros(1000), np.linspace(0, 1e6, 1000)])
+    weights, k = smoothed_log_weights(ratios)
+    assert np.allclose(np.exp(weights).sum(axis=1), 1.0)
+    assert k[0] < 0.7 and k[1] == 0 and k[2] == math.inf
+
+
+def test_pareto_tail_recovers_its_shape():
+    from mixcast.operators.predictive import pareto_tails
+
+    u = (np.arange(4000) + 0.5) / 4000
+    shapes = np.array([0.2, 0.5, 0.9])
+    k, scale = pareto_tails(2.0 * np.expm1(-shapes[:, None] * np.log1p(-u)) / shapes[:, None])
+    assert np.allclose(k, shapes, atol=0.03) and np.allclose(scale, 2.0, rtol=0.05)
 
 
 def test_tuning_by_lowest_mape(spark, small_tables):
