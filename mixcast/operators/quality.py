@@ -75,6 +75,34 @@ def counts_by_market(panel: DataFrame, full_weeks: int = FULL_SERIES_WEEKS) -> D
     return agg.withColumn("passed", F.col("full_geos") == F.col("geos"))
 
 
+def row_counts(landed: DataFrame, markets: DataFrame, full_weeks: int = FULL_SERIES_WEEKS) -> DataFrame:
+    """Landed rows, markets and weeks per market against the numbers expected of a full panel.
+
+    Rows are counted as landed, repeats included. A market's weeks are counted
+    from its distinct (market, week) pairs, so a large market is spread over its
+    weeks.
+    """
+    totals = landed.agg(F.count(F.lit(1)).alias("observed"), (full_weeks * F.count_distinct("geo_id")).alias("expected"))
+    weeks = landed.select(normalise_code(F.col("market")).alias("market"), "week").distinct()
+    seen = weeks.groupBy("market").agg(F.count(F.lit(1)).alias("observed"))
+    known = markets.select(normalise_code(F.col("market")).alias("market"), F.lit(1).alias("listed")).distinct()
+    per_market = seen.join(known, "market", "full")
+    number = per_market.agg(F.count("observed").alias("observed"), F.count("listed").alias("expected"))
+    none = F.lit(None).cast("string").alias("market")
+    parts = [
+        totals.select(F.lit("rows").alias("check_name"), none, "observed", "expected"),
+        number.select(F.lit("markets").alias("check_name"), none, "observed", "expected"),
+        per_market.select(
+            F.lit("weeks_per_market").alias("check_name"),
+            "market",
+            F.coalesce("observed", F.lit(0)).alias("observed"),
+            F.lit(full_weeks).cast("bigint").alias("expected"),
+        ),
+    ]
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rows.withColumn("passed", F.col("observed") == F.col("expected"))
+
+
 def null_counts(landed: DataFrame) -> DataFrame:
     doubles = {f.name for f in landed.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
     aggs = [F.count(F.lit(1)).alias("rows")]

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixcast.functions.dates import week_monday
 from mixcast.functions.numeric import clean_spend, div_or_null
 from mixcast.functions.saturation import hill_unit
 from mixcast.operators import carryover
-from mixcast.schema import CHANNELS, CONTROLS, MODEL_PARAMS
+from mixcast.schema import CHANNELS, CONTROLS, MODEL_PARAMS, WEEKS_PER_YEAR
 from mixcast.sources.dims import join_per_series
 
 GEO = "geo_id"
@@ -123,6 +124,45 @@ def predict_stored(panel: DataFrame, model_params: DataFrame) -> DataFrame:
     return feats.select(GEO, "week", "revenue", (linear_predictor() * F.col("scale_revenue")).alias("y_pred"))
 
 
+def forecast(panel: DataFrame, model_params: DataFrame) -> DataFrame:
+    """Each modelled geo's revenue over the 52 weeks after its last, if last year's spending is repeated.
+
+    A week takes spend, seasonality and events from the same week a year
+    earlier; the trend keeps compounding. Carryover runs on from the panel. A
+    week without a year-ago row has no spend and no forecast.
+    """
+    models = stored_models(model_params)
+    ends = panel.groupBy(GEO).agg(F.max("week").alias("last"), F.max_by("trend", "week").alias("last_trend"))
+    weeks = F.sequence(F.col("last") + 1, F.col("last") + WEEKS_PER_YEAR)
+    coming = ends.join(models.select(GEO), GEO, "left_semi").select("*", F.explode(weeks).alias("week"))
+    spends = [f"{ch}_spend" for ch in CHANNELS]
+    year_ago = panel.select(
+        GEO,
+        (F.col("week") + WEEKS_PER_YEAR).alias("week"),
+        *spends,
+        "seasonality",
+        "events",
+        F.col("revenue").alias("revenue_year_ago"),
+        F.lit(True).alias("known"),
+    )
+    growth = F.when(F.col("last_trend") >= 0, F.pow("last_trend", F.col("week") / F.col("last")))
+    planned = coming.join(year_ago, [GEO, "week"], "left").select(
+        GEO, "week", *spends, "seasonality", "events", growth.alias("trend"), "revenue_year_ago", "known",
+        F.lit(True).alias("coming"),
+    )
+    past = panel.select(GEO, "week", *spends, *CONTROLS)
+    scored = scored_panel(past.unionByName(planned, allowMissingColumns=True), models).where("coming")
+    total = sum((F.col(f"x_{ch}") for ch in CHANNELS), F.lit(0.0))
+    return scored.select(
+        GEO,
+        "week",
+        week_monday(F.col("week")).alias("date"),
+        F.when(F.col("known"), total).alias("planned_spend"),
+        F.when(F.col("known"), linear_predictor() * F.col("scale_revenue")).alias("forecast"),
+        "revenue_year_ago",
+    )
+
+
 def contributions_long(feats: DataFrame, ids: list[str]) -> DataFrame:
     comps = component_values()
     return feats.select(

@@ -298,6 +298,28 @@ def tune(panel: DataFrame, results: DataFrame, min_r2: float = 0.70, metric: str
     )
 
 
+def tuning_report(results: DataFrame, grid: DataFrame, places: int = 3) -> DataFrame:
+    """Every candidate's held-out accuracy per geo beside its settings, the geo's best ones numbered.
+
+    ``place`` counts from 1 by highest r2 over the ok candidates, ties to the
+    lowest config_id, and is null beyond ``places``.
+    """
+    settings = grid.groupBy("config_id").agg(
+        *(F.max(F.when(F.col("channel") == ch, F.col("decay"))).alias(f"decay_{ch}") for ch in CHANNELS),
+        F.max("hill_s").alias("hill_s"),
+    )
+    ranked = (F.col("status") == "ok") & F.col("r2").isNotNull()
+    best_first = Window.partitionBy(GEO).orderBy(F.when(ranked, F.col("r2")).desc_nulls_last(), "config_id")
+    place = F.row_number().over(best_first)
+    return (
+        results.withColumn("place", F.when(ranked & (place <= places), place))
+        .join(settings, "config_id")
+        .select(
+            GEO, "config_id", "status", "r2", "mape", "nrmse", *(f"decay_{ch}" for ch in CHANNELS), "hill_s", "place"
+        )
+    )
+
+
 def write_tuning(results: DataFrame, path: str) -> None:
     """Store the tuning winners per geo; a rerun replaces the table."""
     results.write.mode("overwrite").parquet(path)

@@ -177,10 +177,13 @@ def contribution_residual(spark: SparkSession, d: str) -> DataFrame:
     return scoring.contribution_residual(_panel(spark, d), read_table(spark, d, "model_params"))
 
 
-def coef_to_currency(spark: SparkSession, d: str) -> DataFrame:
-    return scoring.coef_to_currency(read_table(spark, d, "model_params"))
+def revenue_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Weekly revenue per geo over the coming year if last year's spending is repeated."""
+    return scoring.forecast(_panel(spark, d), read_table(spark, d, "model_params"))
 
 
+def coef_to_currency(spark: SparkSession, d: str) -> DataFrame:
+    return scoring.coef_to_currency(read_table(spark, d, "model_params"))
 
 
 # --------------------------------------------------------------------- ROI
@@ -285,6 +288,11 @@ def dq_counts_by_market(spark: SparkSession, d: str) -> DataFrame:
     return quality.counts_by_market(_panel(spark, d))
 
 
+def dq_row_counts(spark: SparkSession, d: str) -> DataFrame:
+    """The landed table's rows, markets and weeks per market against a full panel's."""
+    return quality.row_counts(_landed(spark, d), read_table(spark, d, "markets"))
+
+
 def dq_null_counts(spark: SparkSession, d: str) -> DataFrame:
     return quality.null_counts(_landed(spark, d))
 
@@ -410,6 +418,12 @@ def budget_uplift(spark: SparkSession, d: str) -> DataFrame:
     return budget.uplift(alloc, accepted, _panel(spark, d))
 
 
+def budget_optimum(spark: SparkSession, d: str) -> DataFrame:
+    """The channel split of each accepted request that earns most under the stored models."""
+    models = scoring.stored_models(read_table(spark, d, "model_params"))
+    return budget.optimum(_accepted(spark, d), _panel(spark, d), models)
+
+
 # ---------------------------------------------------------------- posterior
 
 
@@ -517,6 +531,11 @@ def grid_search(spark: SparkSession, d: str) -> DataFrame:
     return training.grid_search(_panel(spark, d), read_table(spark, d, "search_grid"))
 
 
+def tune_report(spark: SparkSession, d: str) -> DataFrame:
+    """All candidates' accuracy per geo with their settings and the geo's three best."""
+    return training.tuning_report(grid_search(spark, d), read_table(spark, d, "search_grid"))
+
+
 def tune_all_geos(spark: SparkSession, d: str) -> DataFrame:
     panel = _panel(spark, d)
     fast = read_table(spark, d, "search_grid").where("fast")
@@ -546,6 +565,14 @@ def fit_bayes(spark: SparkSession, d: str) -> DataFrame:
     return bayes.fit_bayes(fit.sufficient_stats(feats, ["geo_id"]))
 
 
+def fit_bayes_diagnostics(spark: SparkSession, d: str) -> DataFrame:
+    """Posterior summary and convergence of every geo's own Bayesian fit (4 chains x 1000 draws)."""
+    from mixcast.operators import bayes
+
+    feats = training_features(_panel(spark, d), _config(spark, d))
+    return bayes.fit_diagnostics(fit.sufficient_stats(feats, ["geo_id"]))
+
+
 def posterior_predictive(spark: SparkSession, d: str) -> DataFrame:
     """Replicated weekly revenue per geo, draw and week from the imported draws."""
     from mixcast.operators import predictive
