@@ -158,6 +158,21 @@ def value_rules(panel: DataFrame) -> DataFrame:
     ).withColumn("passed", F.col("failures") == 0)
 
 
+def broken_rules(panel: DataFrame) -> DataFrame:
+    """Per geo: its market and the sorted names of the rules that forbid fitting it.
+
+    Those are the value rules, except on spend, which the fit reads as 0 where
+    it is bad, and ``revenue_varies``.
+    """
+    rules = {n: c for n, c in value_rule_conditions().items() if not n.startswith("spend_")}
+    broken = [F.when(F.bool_or(F.coalesce(c, F.lit(False))), F.lit(n)) for n, c in rules.items()]
+    varies = (F.count("revenue") >= 2) & (F.var_samp("revenue") > 0)
+    broken.append(F.when(~F.coalesce(varies, F.lit(False)), F.lit("revenue_varies")))
+    return panel.groupBy("geo_id").agg(
+        F.max("market").alias("market"), F.array_sort(F.array_compact(F.array(*broken))).alias("reasons")
+    )
+
+
 def unique_key(landed: DataFrame) -> DataFrame:
     """Per market: rows, distinct keys, rows after the first of a key, exact repeats.
 
@@ -341,6 +356,15 @@ def quality_report(spark: SparkSession, landed: DataFrame, panel: DataFrame, mar
     return report
 
 
+def require_columns(schema: T.StructType) -> None:
+    """Raise, naming the columns, when one is missing or a spend column holds no numbers."""
+    types = {f.name: f.dataType for f in schema.fields}
+    missing = [c for c in REQUIRED_COLUMNS if c not in types]
+    text = [c for c in SPEND_COLUMNS if c in types and not isinstance(types[c], T.NumericType)]
+    if missing or text:
+        raise RuntimeError(f"panel can't be trained on: missing columns {missing}, spend without numbers {text}")
+
+
 def gate(report: DataFrame) -> None:
     """Raise, naming the checks, when any error-level check failed."""
     failed = report.where((F.col("level") == "error") & ~F.col("passed")).select("check").distinct()

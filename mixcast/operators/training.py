@@ -418,6 +418,57 @@ def next_versions(fitted: DataFrame, model_params: DataFrame) -> DataFrame:
     )
 
 
+def with_decays(coefs: DataFrame, decays: dict[str, float]) -> DataFrame:
+    """Fitted parameters with the decays they were fitted under, as scoring needs them."""
+    each = F.array(*(F.struct(F.lit(f"decay_{ch}").alias("param"), F.lit(float(d)).alias("value")) for ch, d in decays.items()))
+    return coefs.unionByName(coefs.select(GEO).distinct().select(GEO, F.inline(each)))
+
+
+def retrain(
+    panel: DataFrame, decays: dict[str, float], model_params: DataFrame, store: str, test_ratio: float = 0.2
+) -> DataFrame:
+    """Refit every geo whose data pass their checks and publish the fits as new model versions.
+
+    The checks are stored before anything is fitted. Geos that fail them are
+    ``blocked``, geos without a fit or a testable week ``failed``; all others
+    are ``published``: appended to the model store at ``store`` as the geo's next
+    version. ``nrmse`` is the new fit's on the held-out weeks, ``stored_nrmse``
+    that of the model it replaces on the same weeks.
+    """
+    from mixcast.operators import scoring
+
+    checked = cut_lineage(quality.broken_rules(panel))
+    sound = join_per_series(panel, checked.where(F.size("reasons") == 0).select(GEO), GEO, "left_semi")
+    split = splits.temporal_split(sound, test_ratio)
+    feats = fit.fit_features(fit.carried(split, decays), [GEO])
+    coefs = cut_lineage(fit.fit_ols(feats, [GEO]))
+    test = _predicted(feats, coefs, [GEO]).where(F.col("split") == "test").select(GEO, "week", "revenue", "y_pred")
+    new = metrics.accuracy(test, [GEO]).where(~F.isnan("rmse"))
+    before = scoring.predict_stored(sound, model_params).select(GEO, "week", F.col("y_pred").alias("y_before"))
+    old = metrics.accuracy(test.join(before, [GEO, "week"]), [GEO], p="y_before")
+    versions = next_versions(new, model_params)
+    published = cut_lineage(
+        new.select(GEO, "nrmse")
+        .join(old.select(GEO, F.col("nrmse").alias("stored_nrmse")), GEO, "left")
+        .join(versions.withColumnRenamed("model_version", "new_version"), GEO)
+    )
+    rows = join_per_series(with_decays(coefs, decays), published.select(GEO, "new_version"), GEO)
+    scoring.write_models(scoring.model_versions(rows, "ols", F.col("new_version")), store)
+    newest = model_params.groupBy(GEO).agg(F.max("model_version").alias("newest"))
+    status = (
+        F.when(F.size("reasons") > 0, F.lit("blocked")).when(F.col("new_version").isNull(), F.lit("failed"))
+    ).otherwise(F.lit("published"))
+    return checked.join(published, GEO, "left").join(newest, GEO, "left").select(
+        GEO,
+        "market",
+        status.alias("status"),
+        "reasons",
+        F.coalesce("new_version", "newest").alias("model_version"),
+        "nrmse",
+        "stored_nrmse",
+    )
+
+
 def store_roundtrip(
     panel: DataFrame, model_params: DataFrame, decays: dict[str, float], store: str, test_ratio: float = 0.2
 ) -> DataFrame:
@@ -434,11 +485,7 @@ def store_roundtrip(
     split = splits.temporal_split(panel, test_ratio)
     feats = fit.fit_features(fit.carried(split, decays), [GEO])
     coefs = cut_lineage(fit.fit_ols(feats, [GEO]))
-    decay_rows = coefs.select(GEO).distinct().select(
-        GEO,
-        F.inline(F.array(*(F.struct(F.lit(f"decay_{ch}").alias("param"), F.lit(float(d)).alias("value")) for ch, d in decays.items()))),
-    )
-    params = coefs.unionByName(decay_rows)
+    params = with_decays(coefs, decays)
     versions = next_versions(coefs, model_params)
     rows = scoring.model_versions(join_per_series(params, versions, GEO), "ols", F.col("model_version"))
     model_params.dropDuplicates().write.mode("overwrite").parquet(store)

@@ -527,6 +527,26 @@ def model_store_roundtrip(spark: SparkSession, d: str, store: str | None = None)
     return training.store_roundtrip(_panel(spark, d), read_table(spark, d, "model_params"), _decays(spark, d), target)
 
 
+def weekly_retrain(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Check, refit and publish every geo's model; return the run's report.
+
+    New model versions go to ``out_dir/models``, the report, stamped with a run
+    id, to ``out_dir/runs``; by default a fresh folder under the session's
+    checkpoint folder.
+    """
+    import uuid
+
+    from mixcast.session import scratch_path
+
+    quality.require_columns(spark.read.parquet(table_path(d, "geo_weeks")).schema)
+    target = out_dir or scratch_path(spark, f"retrain-{uuid.uuid4().hex}")
+    models = read_table(spark, d, "model_params")
+    report = training.retrain(_panel(spark, d), _decays(spark, d), models, os.path.join(target, "models"))
+    run, runs = training.run_stamp(), os.path.join(target, "runs")
+    training.write_run_report(report, runs, run)
+    return spark.read.schema(report.schema).parquet(os.path.join(runs, f"run_id={run}"))
+
+
 def grid_search(spark: SparkSession, d: str) -> DataFrame:
     return training.grid_search(_panel(spark, d), read_table(spark, d, "search_grid"))
 
