@@ -3,8 +3,8 @@
 Three patterns find assignments to names such as ``password``, access keys with
 a known prefix, and long hexadecimal strings. Secrets without such marks are
 found by two first-order Markov models over characters, one of random strings
-and one of ordinary identifiers: a long unbroken string is reported if random
-strings explain it better, by the log-likelihood ratio.
+and one of ordinary identifiers: of a long unbroken string, those parts are
+reported that random strings explain better, by the log-likelihood ratio.
 
 Null texts count as empty and have no spans.
 """
@@ -36,7 +36,9 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: Unbroken strings long enough to judge.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-#: Log-likelihood ratio, in nats, from which a string counts as random.
+# What still belongs to a key beside a place in it: the rest of the word, and joined pieces too short to judge.
+BESIDE = re.compile(r"[A-Za-z0-9]*(?:[+/_-][A-Za-z0-9]{0,3}(?![A-Za-z0-9]))*")
+#: Log-likelihood ratio, in nats, from which a part of a string counts as random.
 THRESHOLD = 12.0
 #: Documents from which training strings are taken.
 SAMPLE = 5_000
@@ -44,6 +46,8 @@ SAMPLE = 5_000
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 _CODE = np.zeros(128, dtype=np.int64)
 _CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
+# Pairs of two letters or digits. The other characters join words as well as parts of keys, so they speak for neither.
+_INNER = np.outer(*[[c.isalnum() for c in ALPHABET]] * 2).ravel()
 
 
 def transitions(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -122,29 +126,76 @@ def marked_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def stretches(steps: list[float], threshold: float) -> list[tuple[int, int]]:
+    """Disjoint stretches (start, end) of ``steps`` whose sums exceed ``threshold`` each by the most in total."""
+    found, total, least, at = [], 0.0, 0.0, 0
+    most = end = None
+    for i, step in enumerate(steps, 1):
+        total += step
+        if most is None:
+            if total <= least:
+                least, at = total, i
+            elif total - least >= threshold:
+                most, end = total, i
+        elif total > most:
+            most, end = total, i
+        elif most - total >= threshold:
+            found.append((at, end))
+            most, least, at = None, total, i
+    return found if most is None else [*found, (at, end)]
+
+
 def random_spans(texts: list[str], ratios: np.ndarray, threshold: float) -> list[list[tuple[int, int, int]]]:
-    """Per text, the unbroken strings that random strings explain better than identifiers do."""
+    """Per text, the parts of unbroken strings that random strings explain better than identifiers do.
+
+    A part is the stretch with the highest sum of ratios, so ordinary words
+    that are joined to a key don't count against it. It is widened to whole
+    words, as a key's first and last characters can look ordinary by chance.
+    """
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    found = [(i, m.start(), m.end(), m.group()) for i, t in enumerate(texts) for m in CANDIDATE.finditer(t)]
+    found = [(i, m.start(), m.group()) for i, t in enumerate(texts) for m in CANDIDATE.finditer(t)]
     if found:
-        both, owner = transitions([f[3] for f in found])
-        total = np.bincount(owner, weights=ratios[both], minlength=len(found))
-        for k in np.flatnonzero(total >= threshold):
-            i, start, end, _ = found[k]
-            out[i].append((start, 3, end))
+        both, owner = transitions([f[2] for f in found])
+        steps = np.where(_INNER[both], ratios[both], 0.0)
+        cuts = np.searchsorted(owner, np.arange(len(found) + 1))
+        # No stretch sums to more than all positive steps do.
+        gain = np.bincount(owner, weights=np.maximum(steps, 0), minlength=len(found))
+        for k in np.flatnonzero(gain >= threshold):
+            i, offset, run = found[k]
+            last = 0
+            for a, b in stretches(steps[cuts[k] : cuts[k + 1]].tolist(), threshold):
+                if b < last:
+                    continue
+                start = max(last, a - BESIDE.match(run[last:a][::-1]).end())
+                last = BESIDE.match(run, b + 1).end()
+                while run[last : last + 1] == "=":  # padding
+                    last += 1
+                out[i].append((offset + start, 3, offset + last))
     return out
 
 
+def outside(span: tuple[int, int, int], marked: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The parts of ``span`` that lie in none of the ``marked`` spans, which are in order."""
+    start, kind, end = span
+    parts = []
+    for a, _, b in marked:
+        if a < end and start < b:
+            if start < a:
+                parts.append((start, kind, a))
+            start = b
+    return [*parts, (start, kind, end)] if start < end else parts
+
+
 def find(texts: list[str], ratios: np.ndarray, threshold: float = THRESHOLD) -> list[list[tuple[int, int, int]]]:
     """Spans (start, kind number, end) in each text, in order.
 
-    Strings that only look random are left out where they overlap a span that
-    a pattern found.
+    Of strings that only look random, the parts outside the spans that a
+    pattern found are reported.
     """
     found = []
     for text, extra in zip(texts, random_spans(texts, ratios, threshold)):
         marked = marked_spans(text)
-        found.append(sorted(marked + [e for e in extra if not any(m[0] < e[2] and e[0] < m[2] for m in marked)]))
+        found.append(sorted(marked + [part for e in extra for part in outside(e, marked)]))
     return found
 
 
