@@ -6,11 +6,16 @@ those before grants, names last. A detection inside a longer one is dropped; of
 two that overlap in part, the one of the earlier rule stays. So "licensed under
 the GNU Lesser General Public License" gives one detection, not three.
 
+A notice may run over several lines, each with a comment mark: a space in a rule
+stands for any white space and comment marks between two words.
+
 Everything runs as DataFrame expressions. Null texts count as empty.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +23,11 @@ from pyspark.sql import functions as F
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+#: Words that mark a comment at the start of a line.
+MARK_WORD = r"(?m)^(?:dnl|rem)(?=[ \t])"
+#: A character of white space other than a space, or of a comment mark at the start of a line or the end of a comment.
+MARK = r"""(?m)(?:^|\G)[\s/*#;%!>|.:"'\\-]|[\t-\r]|\*(?=\*|/|\s)|(?<=\*)/"""
+
 #: Phrases that are always reported, with every place where they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -110,7 +120,23 @@ def rules() -> list[tuple[str, str, str, float]]:
     texts = [(*s, 0.9) for s in SENTENCES]
     grants = [(label, key, rf"{GRANT}{name}{VERSION}", 0.9) for label, key, name, _, _ in LICENSES]
     names = [(label, key, rf"(?<!\w){name}{VERSION}", 0.6) for label, key, name, _, _ in LICENSES]
-    return tags + links + texts + grants + names
+    return [(label, key, _any_spaces(pattern), sure) for label, key, pattern, sure in tags + links + texts + grants + names]
+
+
+def _any_spaces(pattern: str) -> str:
+    """``pattern`` with any number of spaces where it has one."""
+
+    def widen(m: re.Match) -> str:
+        if m[0][0] == "[":
+            return m[0] + "+" if " " in m[0] and m[0][-1] == "]" else m[0]
+        return " *" if m[0] == " ?" else " +"
+
+    return re.sub(r"\[[^]]*\][+*?{]?| \??", widen, pattern)
+
+
+def spaced(low: Column) -> Column:
+    """Lower-cased text with a space for every character of white space and comment marks, so places stay the same."""
+    return F.regexp_replace(F.regexp_replace(low, MARK_WORD, "   "), MARK, " ")
 
 
 def _places(low: Column, pattern: Column) -> Column:
@@ -132,8 +158,11 @@ def _places(low: Column, pattern: Column) -> Column:
     return F.aggregate(steps, start, step, lambda done: done["out"])
 
 
-def detections(low: Column) -> Column:
-    """Detections in lower-cased text: array of (start, end, rank, label, certainty), none inside another."""
+def detections(low: Column, short: Column) -> Column:
+    """Detections in text from ``spaced``: array of (start, end, rank, label, certainty), none inside another.
+
+    ``short`` is the same text with single spaces, in which keywords are looked up.
+    """
     table = F.array(
         *(
             F.struct(F.lit(i).alias("rank"), *(F.lit(v).alias(n) for n, v in zip(("label", "keyword", "pattern", "certainty"), rule)))
@@ -150,7 +179,7 @@ def detections(low: Column) -> Column:
 
         return F.transform(_places(low, rule["pattern"]), describe)
 
-    found = F.array_sort(F.flatten(F.transform(F.filter(table, lambda r: F.contains(low, r["keyword"])), apply)))
+    found = F.array_sort(F.flatten(F.transform(F.filter(table, lambda r: F.contains(short, r["keyword"])), apply)))
     kind = "array<struct<start:int,longest:int,rank:int,end:int,label:string,certainty:double>>"
 
     def settle(kept: Column, new: Column) -> Column:
@@ -163,7 +192,7 @@ def detections(low: Column) -> Column:
             .otherwise(kept)
         )
 
-    return F.when(low.rlike(HINTS), F.aggregate(found, F.array().cast(kind), settle)).otherwise(F.array().cast(kind))
+    return F.when(short.rlike(HINTS), F.aggregate(found, F.array().cast(kind), settle)).otherwise(F.array().cast(kind))
 
 
 def phrase_places(words: str) -> Column:
@@ -195,4 +224,6 @@ def scan(docs: DataFrame) -> DataFrame:
     words = F.filter(F.split("low", GAP), lambda w: w != "")
     likely = F.col("low").contains("license")
     split = low.withColumn("words", F.when(likely, words).otherwise(F.array().cast("array<string>")))
-    return split.select("doc_id", "n_words", F.array_sort(phrase_places("words")).alias("phrases"), detections(F.col("low")).alias("found"))
+    notices = split.withColumn("spaced", spaced(F.col("low"))).withColumn("short", F.regexp_replace("spaced", " {2,}", " "))
+    found = detections(F.col("spaced"), F.col("short"))
+    return notices.select("doc_id", "n_words", F.array_sort(phrase_places("words")).alias("phrases"), found.alias("found"))
