@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
         docs.select(F.struct(*docs.columns).alias("doc"), simhash.fingerprint(F.col("text"), docs, words=3).alias("print"))
     )
     classed = simhash.classes(stored.select("doc.doc_id", "print"), radius=3)
-    first = classed.groupBy("component_id").agg(F.min(F.struct("doc_id", "print")).alias("first"))
+    first = classed.groupBy("root").agg(F.min(F.struct("doc_id", "print")).alias("first"))
     kept = first.select(F.col("first.doc_id").alias("id"), F.col("first.print").alias("of"))
     same = F.col("doc.doc_id").eqNullSafe(F.col("id")) & (F.col("print") == F.col("of"))
     return stored.join(kept, same).dropDuplicates(["id", "of"]).select("doc.*")

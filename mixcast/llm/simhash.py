@@ -180,10 +180,13 @@ def near_links(prints: DataFrame, radius: int = 3) -> DataFrame:
 
 
 def classes(rows: DataFrame, radius: int = 3) -> DataFrame:
-    """Add ``component_id`` to rows with ``doc_id`` and ``print``: the smallest id reachable over links.
+    """Add the class of near copies to rows with ``doc_id`` and ``print``.
 
-    Rows with a null ``print`` are linked to none and keep their own id.
-    An existing ``component_id`` is replaced.
+    ``root`` is the class's smallest fingerprint and differs between classes.
+    ``component_id`` is the smallest id reachable over links; classes share it
+    where ids are null or repeat. Rows with a null ``print`` are linked to none:
+    their ``root`` is null and they keep their own id. Existing columns of these
+    names are replaced.
     """
     firsts = cut_lineage(rows.where("print is not null").groupBy("print").agg(F.min("doc_id").alias("first")))
     roots = connected(near_links(firsts.select("print"), radius))
@@ -191,8 +194,8 @@ def classes(rows: DataFrame, radius: int = 3) -> DataFrame:
         "root", F.coalesce("root", "print")
     )
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    of_print = cut_lineage(rooted.join(smallest, "root").select(F.col("print").alias("of"), "component_id"))
-    kept = rows.drop("component_id")
+    of_print = cut_lineage(rooted.join(smallest, "root").select(F.col("print").alias("of"), "root", "component_id"))
+    kept = rows.drop("root", "component_id")
     return kept.join(of_print, F.col("print") == F.col("of"), "left").select(
-        *(kept[c] for c in kept.columns), F.coalesce("component_id", "doc_id").alias("component_id")
+        *(kept[c] for c in kept.columns), "root", F.coalesce("component_id", "doc_id").alias("component_id")
     )
