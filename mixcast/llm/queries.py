@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.llm import exact_topk, katz, license_scan, mixing, order_minhash, packing, secret_scan, simhash, toxicity, url_filter
+from mixcast.llm import exact_topk, katz, license_scan, mixing, order_minhash, packing, secret_scan, simhash, site_names, toxicity, url_filter
 from mixcast.session import cut_lineage
 from mixcast.sources.tables import read_table
 
@@ -98,7 +98,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to keep by their addresses."""
     rules = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-    return url_filter.judge(read_table(spark, tables_dir, "pages"), rules)
+    return url_filter.judge(read_table(spark, tables_dir, "pages"), rules, site_names.labelled_names(spark))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

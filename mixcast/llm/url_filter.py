@@ -28,35 +28,17 @@ from mixcast.session import cut_lineage
 #: Longest word that a name is split into.
 LONGEST = 20
 
-# Names of sites that a corpus leaves out, and of sites that it keeps.
-BLOCKED_NAMES = """
-adult video, adult chat, adult toys, xxx movies, porn tube, sex cams, live cams, escort service, dating hookup, nude photos
-casino win, online casino, free bets, sports betting, poker bonus, slots jackpot, lottery winner, roulette spins, bingo cash, gambling tips
-cheap pills, buy viagra, cialis online, diet pills, weight loss miracle, pharmacy discount, steroids shop, hair loss cure, male enhancement, cheap meds
-spam farm, link farm, ads track, ad server, click tracker, popup ads, banner ads, traffic exchange, seo backlinks, buy followers
-fast loans, payday loan, easy money, get rich quick, crypto doubler, free gift cards, free prizes, win iphone, forex signals, cheap credit
-warez download, crack keygen, serial keys, torrent movies, pirated software, free hacks, malware host, phishing login, fake watches, replica bags
-"""
-ALLOWED_NAMES = """
-daily news, world news, local news, weather report, science journal, nature magazine, history archive, public library, art museum, city council
-state university, high school, open courses, math notes, physics forum, chemistry lab, medical center, health advice, law review, government data
-travel guide, food recipes, garden tips, book reviews, film critic, music theory, photo gallery, sports results, chess club, running club
-developer docs, code examples, software manual, open source, linux wiki, python tutorial, data tables, research papers, project blog, help pages
-family stories, local shop, farm market, car repair, bike parts, house plans, wood working, bird watching, star maps, language lessons
-company site, team page, annual report, press release, job board, event calendar, tech talk, online encyclopedia, free software, water works
-"""
-
 
-def names_of(text: str) -> list[list[str]]:
-    return [name.split() for name in re.split(r"[,\n]+", text) if name.strip()]
+def naive_bayes(names: DataFrame) -> DataFrame:
+    """Log-odds of being blocked (``word``, ``odds``) for every word of the labelled names, with add-one smoothing.
 
-
-def naive_bayes(blocked: list[list[str]], allowed: list[list[str]]) -> dict[str, float]:
-    """Log-odds of being blocked for every word of the labelled names, with add-one smoothing."""
-    counts = [Counter(w for name in names for w in name) for names in (blocked, allowed)]
-    words = counts[0].keys() | counts[1].keys()
-    totals = [c.total() + len(words) for c in counts]
-    return {w: math.log((counts[0][w] + 1) / totals[0]) - math.log((counts[1][w] + 1) / totals[1]) for w in words}
+    ``names`` has ``name``, its words separated by spaces, and ``blocked``.
+    """
+    words = names.select(F.explode(F.regexp_extract_all(F.lower("name"), F.lit("[a-z]+"), F.lit(0))).alias("word"), "blocked")
+    counts = cut_lineage(words.groupBy("word").agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")))
+    n, bad, good = counts.agg(F.count("*"), F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
+    odds = F.log((F.col("bad") + 1) / F.lit(float(bad + n))) - F.log((F.col("good") + 1) / F.lit(float(good + n)))
+    return counts.select("word", odds.alias("odds"))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -115,7 +97,7 @@ def best_split(name: str, words: dict[tuple[int, int], float], total: float) ->
     return parts[::-1]
 
 
-def name_scores(names: DataFrame, counts: DataFrame, odds: dict[str, float]) -> DataFrame:
+def name_scores(names: DataFrame, counts: DataFrame, odds: DataFrame) -> DataFrame:
     """Log-odds of every distinct ``name``: its words' sum. Names without any known word are left out.
 
     Only the parts that occur in a name are looked up, so the word counts are
@@ -124,30 +106,31 @@ def name_scores(names: DataFrame, counts: DataFrame, odds: dict[str, float]) ->
     """
     total = counts.agg(F.sum("n")).first()[0] or 0
     common = max(1, total // 10_000)
-    known = counts.sparkSession.createDataFrame([(w, common) for w in sorted(odds)], "word string, n long")
-    counts = counts.unionByName(known).groupBy("word").agg(F.sum("n").alias("n"))
-    total += common * len(odds)
+    known = odds.select("word", F.lit(common).cast("long").alias("n"), "odds")
+    counts = counts.withColumn("odds", F.lit(0.0)).unionByName(known).groupBy("word").agg(F.sum("n").alias("n"), F.sum("odds").alias("odds"))
+    total += common * odds.count()
     starts = F.sequence(F.lit(1), F.length("name"))
     sizes = F.sequence(F.lit(1), F.least(F.lit(LONGEST), F.length("name") - F.col("start") + 1))
     parts = names.distinct().select("name", F.explode(starts).alias("start")).select("name", "start", F.explode(sizes).alias("size"))
     found = parts.withColumn("word", F.substring("name", F.col("start"), F.col("size"))).join(counts, "word")
-    listed = found.groupBy("name").agg(F.collect_list(F.struct("start", "size", "n")).alias("parts"))
+    listed = found.groupBy("name").agg(F.collect_list(F.struct("start", "size", "n", "odds")).alias("parts"))
 
     @F.pandas_udf("double")
     def weigh(column: pd.Series, parts: pd.Series) -> pd.Series:
         out = []
         for name, known in zip(column, parts):
             words = {(p["start"] - 1, p["size"]): p["n"] for p in known}
-            out.append(sum(odds.get(w, 0.0) for w in best_split(name, words, total)))
+            weights = {name[p["start"] - 1 : p["start"] - 1 + p["size"]]: p["odds"] for p in known}
+            out.append(sum(weights.get(w, 0.0) for w in best_split(name, words, total)))
         return pd.Series(out, dtype=float)
 
     return listed.select("name", weigh("name", "parts").alias("odds")).where("odds != 0")
 
 
-def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
+def judge(pages: DataFrame, rules: dict[str, str], labelled: DataFrame) -> DataFrame:
     """Verdict for rows with ``page_id``, ``url`` and ``html``.
 
-    Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``. An
+    ``labelled`` has names of sites to learn from, see ``naive_bayes``. Returns ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``. An
     address that no rule fits is blocked if its words speak for it; one without
     known words, an empty or a null one is allowed.
     """
@@ -155,8 +138,8 @@ def judge(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     rule, decided = matching_rule(F.col("host"), F.col("path"), rules)
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     names = F.regexp_extract_all(F.concat_ws("/", "host", F.lower("path")), F.lit("[a-z]+"), F.lit(0))
-    odds = naive_bayes(names_of(BLOCKED_NAMES), names_of(ALLOWED_NAMES))
     prepare(pages.sparkSession)
+    odds = cut_lineage(naive_bayes(labelled))
     counts = cut_lineage(word_counts(pages.select(F.col("html").cast("string").alias("text"))))
     addresses = urls.select("host", "path").distinct().withColumn("names", F.array_distinct(names))
     exploded = addresses.select("host", "path", F.explode("names").alias("name"))
