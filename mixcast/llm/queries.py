@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.llm import exact_topk, katz, license_scan, mixing, order_minhash, packing, secret_scan, simhash, site_names, toxicity, url_filter
+from mixcast.llm import exact_topk, hard_negatives, katz, labelled_pages, license_scan, main_text, mixing, order_minhash, packing, secret_scan, simhash, site_names, toxicity, url_filter
 from mixcast.session import cut_lineage
 from mixcast.sources.tables import read_table
 
@@ -107,3 +107,19 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = katz.score(docs, ~held_out, order=2)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages")
+    tree = main_text.fit(labelled_pages.labelled_pages(spark))
+    found = pages.select("page_id", "url", main_text.extract(F.col("html"), pages, tree).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def training_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; a seventh of the labels is moved on by one to blur the classes."""
+    table = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table.select("vec_id", label.alias("label"), exact_topk.scaled(F.col("embedding"), 256).alias("vector"))
+    return hard_negatives.mine(vectors, vectors.where("vec_id % 100 = 0"), positives=5, negatives=10, window=(30, 90))
