@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.llm import exact_topk, hard_negatives, katz, labelled_pages, license_scan, main_text, mixing, order_minhash, packing, secret_scan, simhash, site_names, toxicity, url_filter
+from mixcast.llm import collocations, exact_topk, hard_negatives, katz, labelled_pages, license_scan, main_text, mixing, order_minhash, packing, secret_scan, simhash, site_names, toxicity, url_filter
 from mixcast.session import cut_lineage
 from mixcast.sources.tables import read_table
 
@@ -123,3 +123,8 @@ def training_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = table.select("vec_id", label.alias("label"), exact_topk.scaled(F.col("embedding"), 256).alias("vector"))
     return hard_negatives.mine(vectors, vectors.where("vec_id % 100 = 0"), positives=5, negatives=10, window=(30, 90))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in every language."""
+    return collocations.mine(read_table(spark, tables_dir, "documents"), longest=4, least=30, subsumed=80, top=2000)

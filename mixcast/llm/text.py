@@ -91,19 +91,22 @@ def chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield held
 
 
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the byte strings between ``start`` and ``end``."""
+    up, down = _POWERS(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 def word_hashes(texts: list[bytes], separator: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and how many words each text has."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
-    inside = ~separator[data]
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    edges = np.flatnonzero(np.diff(~separator[data], prepend=False))
     start, end = edges[::2], edges[1::2]
-    up, down = _POWERS(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * down[start])
     ends = np.cumsum([len(t) + 1 for t in texts])
     counts = np.diff(np.searchsorted(start, ends), prepend=0)
-    return hashes, counts
+    return hash_spans(data, start, end), counts
 
 
 def prepare(spark: SparkSession) -> None:
