@@ -15,6 +15,7 @@ Everything runs as DataFrame expressions. Null texts count as empty.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,6 +140,21 @@ def spaced(low: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(low, MARK_WORD, "   "), MARK, " ")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array: each pass adds what lies twice as far back as the one before."""
+    steps = F.array(*(F.lit(1 << i) for i in range(30)))
+
+    def add(done: Column, step: Column) -> Column:
+        return F.transform(done, lambda x, i: F.when(i >= step, combine(x, F.get(done, i - step))).otherwise(x))
+
+    return let(values, lambda v: F.aggregate(F.filter(steps, lambda s: s < F.size(v)), v, add))
+
+
 def _places(low: Column, pattern: Column) -> Column:
     """(start, end) of every match, from the lengths of the matches and of what lies before each."""
     found = F.regexp_extract_all(low, pattern, F.lit(0))
@@ -147,15 +163,12 @@ def _places(low: Column, pattern: Column) -> Column:
         found,
         lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size")),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("out"))
 
-    def step(done: Column, s: Column) -> Column:
-        begin = done["at"] + s["gap"]
-        end = begin + s["size"]
-        place = F.struct(begin.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(place)).alias("out"))
+    def placed(steps: Column) -> Column:
+        ends = running(F.transform(steps, lambda s: s["gap"] + s["size"]), lambda a, b: a + b)
+        return F.zip_with(ends, steps, lambda end, s: F.struct((end - s["size"]).alias("start"), end.alias("end")))
 
-    return F.aggregate(steps, start, step, lambda done: done["out"])
+    return let(steps, placed)
 
 
 def detections(low: Column, short: Column) -> Column:
@@ -192,7 +205,25 @@ def detections(low: Column, short: Column) -> Column:
             .otherwise(kept)
         )
 
-    return F.when(short.rlike(HINTS), F.aggregate(found, F.array().cast(kind), settle)).otherwise(F.array().cast(kind))
+    def settled(found: Column) -> Column:
+        """Settle each group of detections that overlap; between groups nothing does."""
+        size = F.size(found)
+
+        def firsts(reach: Column) -> Column:
+            new = lambda i: (i == 0) | (i == size) | (F.get(found, i)["start"] >= F.get(reach, i - 1))
+            return F.filter(F.sequence(F.lit(0), size), new)
+
+        def groups(firsts: Column) -> Column:
+            def group(first: Column, n: Column) -> Column:
+                own = F.sequence(first, F.get(firsts, n + 1) - 1)
+                return F.aggregate(own, F.array().cast(kind), lambda kept, i: settle(kept, F.get(found, i)))
+
+            return F.flatten(F.transform(F.slice(firsts, F.lit(1), F.size(firsts) - 1), group))
+
+        reach = running(F.transform(found, lambda d: d["end"]), F.greatest)
+        return F.when(size > 0, let(let(reach, firsts), groups)).otherwise(found)
+
+    return F.when(short.rlike(HINTS), let(found, settled)).otherwise(F.array().cast(kind))
 
 
 def phrase_places(words: str) -> Column:
