@@ -7,7 +7,7 @@ only where both phrases it is made of, without its last and without its first
 word, are frequent themselves. The merged counts give all that the score needs:
 how often a phrase, its parts and its extensions occur.
 
-Frequent phrases of the length before are recognised by a bit table of fixed
+Frequent phrases of the length before are recognised by a bit table of bounded
 size. Phrases that meet in it by chance are counted in vain, never missed, and
 dropped when their real count is known, so that the result doesn't depend on it.
 """
@@ -29,8 +29,9 @@ from mixcast.session import cut_lineage
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Text whose stripes are made at once; bounds the memory of a task.
 PORTION = 6_000_000
-#: Size of the table of frequent phrases: 16 MB.
-TABLE_BITS = 1 << 27
+#: Bits for each frequent phrase in the table that recognises them, and the largest table: 32 MB.
+TABLE_SHARE = 64
+TABLE_BITS = 1 << 28
 #: Prefixes with more than one in this many of all words are spread over ``SHARDS`` keys.
 COMMON = 1000
 SHARDS = 64
@@ -53,6 +54,17 @@ def _portions(raw: bytes) -> Iterator[bytes]:
     yield raw[at:]
 
 
+class Table:
+    """A set of hashes as bits; holds all that are put in and a few others by chance."""
+
+    def __init__(self, cells: np.ndarray) -> None:
+        self.cells = cells
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes % np.uint64(64 * len(self.cells))
+        return (self.cells[place // np.uint64(64)] >> (place % np.uint64(64)) & np.uint64(1)).astype(bool)
+
+
 class Words:
     """The words of a text, as places in its bytes and as hashes."""
 
@@ -86,13 +98,13 @@ class Words:
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(to[:: 2 * k - 1].astype(np.int32)), pa.py_buffer(taken))
 
 
-def stripes(raw: bytes, lang: str, k: int, table: np.ndarray | None, common: np.ndarray) -> pa.RecordBatch:
+def stripes(raw: bytes, lang: str, k: int, table: Table | None, common: np.ndarray) -> pa.RecordBatch:
     """The stripes of all phrases of k words in a text: k - 1 words and the counts of those that follow."""
     words = Words(raw)
     possible = words.runs(k)
     prefix = words.grams(k - 1) if k > 1 else np.zeros(len(words.start) + 1, dtype=np.uint64)
     if table is not None:
-        known = table[prefix % np.uint64(TABLE_BITS)]
+        known = table.has(prefix)
         possible &= known[: len(possible)] & known[1 : len(possible) + 1]
     at = np.flatnonzero(possible)
     last = at + k - 1
@@ -118,8 +130,8 @@ def stripes(raw: bytes, lang: str, k: int, table: np.ndarray | None, common: np.
     )
 
 
-def _count(docs: DataFrame, k: int, table: np.ndarray | None, common: np.ndarray) -> DataFrame:
-    """Merge the stripes of all texts: ``lang``, ``phrase`` of k words, ``n``."""
+def _count(docs: DataFrame, k: int, least: int, table: Table | None, common: np.ndarray) -> DataFrame:
+    """Merge the stripes of all texts: a stored table of ``lang``, ``phrase`` of k words and ``n``, from ``least`` on."""
     sent = docs.sparkSession.sparkContext.broadcast((table, common))
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,30 +158,33 @@ def _count(docs: DataFrame, k: int, table: np.ndarray | None, common: np.ndarray
     entries = made.select("lang", "prefix", "shard", F.explode(F.arrays_zip("next", "n")).alias("entry"))
     merged = entries.groupBy("lang", "prefix", "shard", F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n"))
     phrase = F.col("next") if k == 1 else F.concat_ws(" ", "prefix", "next")
-    return merged.select("lang", phrase.alias("phrase"), "n")
+    counted = cut_lineage(merged.where(F.col("n") >= least).select("lang", phrase.alias("phrase"), "n"))
+    sent.destroy()
+    return counted
 
 
-def _known(frequent: DataFrame, k: int, total: int) -> tuple[np.ndarray, np.ndarray]:
+def _known(frequent: DataFrame, k: int, total: int) -> tuple[Table, np.ndarray]:
     """The table of frequent phrases of k words, and the hashes of the most common ones.
 
-    Both are bounded: the table has a fixed size, and fewer than ``COMMON``
-    phrases can each start at one in ``COMMON`` words.
+    Both are bounded: the table by ``TABLE_BITS``, beyond which it only knows
+    less, and fewer than ``COMMON`` phrases can each start at one in ``COMMON`` words.
     """
+    size = 1 << int(np.clip(frequent.count() * TABLE_SHARE, 1 << 12, TABLE_BITS)).bit_length() - 1
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Words("\n".join(batch["phrase"].to_pylist()).encode())
             hashes = words.grams(k)[::k]
-            place = hashes % np.uint64(TABLE_BITS)
+            place = hashes % np.uint64(size)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(place.astype(np.int64)), batch["n"]], names=["hash", "place", "n"])
 
     hashed = frequent.select("phrase", "n").mapInArrow(places, "hash long, place long, n long")
     bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
     filled = hashed.groupBy(F.expr("place div 64").alias("cell")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    cells = np.zeros(TABLE_BITS // 64, dtype=np.int64)
+    cells = np.zeros(size // 64, dtype=np.int64)
     cells[filled["cell"].to_numpy(np.int64)] = filled["bits"].to_numpy(np.int64)
     common = hashed.where(F.col("n") * COMMON > total).select("hash").toPandas()["hash"].to_numpy(np.int64)
-    return np.unpackbits(cells.view(np.uint8), bitorder="little").view(bool), common.view(np.uint64)
+    return Table(cells.view(np.uint64)), common.view(np.uint64)
 
 
 def mine(docs: DataFrame, longest: int, least: int, subsumed: int, top: int) -> DataFrame:
@@ -193,13 +208,12 @@ def mine(docs: DataFrame, longest: int, least: int, subsumed: int, top: int) ->
     """
     prepare(docs.sparkSession)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    words = cut_lineage(_count(texts, 1, None, np.zeros(0, dtype=np.uint64)))
+    words = _count(texts, 1, 1, None, np.zeros(0, dtype=np.uint64))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     total = totals.agg(F.sum("n")).first()[0] or 0
     levels = [words.where(F.col("n") >= least)]
     for k in range(2, longest + 1):
-        known = _known(levels[-1], k - 1, total)
-        levels.append(cut_lineage(_count(texts, k, *known).where(F.col("n") >= least)))
+        levels.append(_count(texts, k, least, *_known(levels[-1], k - 1, total)))
     frequent = functools.reduce(DataFrame.unionByName, (f.withColumn("words", F.lit(k)) for k, f in enumerate(levels, start=1)))
     return _strongest(frequent, totals, subsumed, top)
 
