@@ -7,9 +7,8 @@ lengths of both it gives an upper bound of their inner product. Candidates are
 evaluated in the order of that bound until no remaining one can reach the
 query's k-th best score, so nothing is missed.
 
-Queries are taken in blocks of bounded size. A block goes to every task, meets
-all vectors in one pass and leaves each task's best candidates, which are then
-merged.
+Blocks of queries meet slices of the vectors in tasks of bounded size, each of
+which leaves its best candidates; these are then merged.
 """
 
 from __future__ import annotations
@@ -18,15 +17,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcast.llm.sampling import bounded_sample
-from mixcast.llm.text import prepare, tidy
-from mixcast.session import cut_lineage
+from mixcast.llm.vector_blocks import matrix, search_blocks
+from mixcast.session import cut_lineage, ship_package
 
 PIVOTS = 32
-BLOCK = 20_000
 # Candidates evaluated before the bound is looked at again.
 STEP = 256
 
@@ -81,46 +80,47 @@ def search(best: Best, query: np.ndarray, own: int, ids: np.ndarray, rows: np.nd
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest inner products of every query with all rows of other ids.
 
-    Both tables have ``vec_id`` (long) and ``vector`` (array of long). Rows
-    with a null are left out, shorter vectors are filled with zeros, and of
-    queries with the same id one is taken. Returns ``query_id``, ``rank``,
-    ``vec_id``, ``score``; equal scores are ranked by id.
+    Both tables have ``vec_id`` (long) and ``vector`` (array of long); other
+    columns are ignored. Rows with a null are left out, shorter vectors are
+    filled with zeros, and of queries with the same id one is taken. Empty
+    tables give no rows. Returns ``query_id``, ``rank``, ``vec_id``, ``score``;
+    equal scores are ranked by id.
     """
-    spark = vectors.sparkSession
-    prepare(spark)
-    rows = vectors.where("vec_id is not null and vector is not null")
-    asked = queries.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    ship_package(vectors.sparkSession)
+    rows = vectors.select("vec_id", "vector").dropna()
     width = rows.agg(F.max(F.size("vector"))).first()[0] or 0
     sample = rows.join(F.broadcast(bounded_sample(rows, "vec_id", PIVOTS)), "vec_id").groupBy("vec_id").agg(F.min("vector").alias("v"))
     pivots = _matrix(sample.toPandas()["v"], width)
-    asked = cut_lineage(asked)
-    blocks = asked.count() // BLOCK + 1
-
-    def pass_over(block: int) -> DataFrame:
-        own = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()
-        wanted = _matrix(own["vector"], width)
-        sent = spark.sparkContext.broadcast((own["vec_id"].to_numpy(np.int64), wanted, _distances(wanted, pivots)))
-
-        def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            query_ids, wanted, to_pivots = sent.value
-            best = [Best(k) for _ in query_ids]
-            lengths = (wanted.astype(float) ** 2).sum(1)
-            for batch in batches:
-                ids, held = batch["vec_id"].to_numpy(np.int64), _matrix(batch["vector"], width)
-                own_lengths, own_distances = (held.astype(float) ** 2).sum(1), _distances(held, pivots)
-                for i, query in enumerate(wanted):
-                    least = np.abs(own_distances - to_pivots[i]).max(1)
-                    bound = (lengths[i] + own_lengths - least**2) / 2
-                    bound += 1e-6 * (lengths[i] + own_lengths) + 1  # rounding must not hide a candidate
-                    search(best[i], query, query_ids[i], ids, held, bound)
-            for query_id, b in zip(query_ids, best):
-                if len(b.ids):
-                    yield pd.DataFrame({"query_id": query_id, "vec_id": b.ids, "score": b.scores})
-
-        return rows.select("vec_id", "vector").mapInPandas(tidy(scan), "query_id long, vec_id long, score long")
-
-    found = pass_over(0)
-    for block in range(1, blocks):
-        found = found.unionByName(pass_over(block))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            measured = _distances(matrix(batch["vector"], width), pivots)
+            starts = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * len(pivots))
+            yield batch.append_column("distances", pa.ListArray.from_arrays(starts, pa.array(measured.ravel())))
+
+    # The pivot table: every vector with its distances to the pivots.
+    table = cut_lineage(rows.mapInArrow(measure, "vec_id long, vector array<long>, distances array<double>"))
+    first = queries.select("vec_id", "vector").dropna().groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    asked = cut_lineage(first.mapInArrow(measure, table.schema))
+
+    def opened(part: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        held = matrix(part["vector"], width)
+        distances = part["distances"].combine_chunks() if isinstance(part, pa.Table) else part["distances"]
+        return part["vec_id"].to_numpy(), held, (held.astype(float) ** 2).sum(1), distances.flatten().to_numpy().reshape(len(held), -1)
+
+    def find(held: pa.Table, seen: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, wanted, lengths, to_pivots = opened(held)
+        best = [Best(k) for _ in query_ids]
+        for batch in seen:
+            ids, candidates, own_lengths, own_distances = opened(batch)
+            for i, query in enumerate(wanted):
+                least = np.abs(own_distances - to_pivots[i]).max(1)
+                bound = (lengths[i] + own_lengths - least**2) / 2
+                bound += 1e-6 * (lengths[i] + own_lengths) + 1  # rounding must not hide a candidate
+                search(best[i], query, query_ids[i], ids, candidates, bound)
+        found = [np.repeat(query_ids, [len(b.ids) for b in best]), *(np.concatenate(x) for x in zip(*((b.ids, b.scores) for b in best)))]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names=["query_id", "vec_id", "score"])
+
+    found = search_blocks(table, asked, find, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
