@@ -56,7 +56,8 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
         self.known: dict[str, bytes] = {}
         self.ranked = None
         ranks = os.path.splitext(path)[0] + ".tiktoken"
@@ -88,11 +89,17 @@ class Encoder:
         split = []
         for text in texts:
             first, *rest = _BREAK.split(text)
-            split.append([first, *map(" ".__add__, rest)])
+            split.append([first, *map(" ".__add__, rest)] if not self.added.search(text) else [])
         if len(self.known) > _CACHED:
             self.known.clear()
         self._learn(list(set().union(*split).difference(self.known)))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return [
+            b"".join(map(self.known.__getitem__, words)) if words else self._whole(text) for words, text in zip(split, texts)
+        ]
+
+    def _whole(self, text: str) -> bytes:
+        """Ids of a text that may hold one of the tokenizer's added tokens, such as an end mark."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
 def pieces(docs: DataFrame, tokenizer: str, length: int, end: int = 0) -> DataFrame:
