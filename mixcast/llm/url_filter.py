@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from mixcast.llm.text import prepare, tidy
 from mixcast.session import cut_lineage
 
-#: Longest word that a name is split into.
-LONGEST = 20
 
 
 def naive_bayes(names: DataFrame) -> DataFrame:
@@ -68,7 +66,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
             found: Counter[bytes] = Counter()
             for text in batch["text"].dropna():
                 found.update(letters.findall(tag.sub(b" ", text.encode("utf-8", "replace").lower())))
-            kept = [(w.decode(), n) for w, n in found.items() if len(w) <= LONGEST]
+            kept = [(w.decode(), n) for w, n in found.items()]
             if kept:
                 yield pd.DataFrame(kept, columns=["word", "n"])
 
@@ -83,12 +81,13 @@ def best_split(name: str, words: dict[tuple[int, int], float], total: float) ->
     ten times rarer than the rarest.
     """
     unknown = -math.log(10 * total)
+    ending: dict[int, list[tuple[int, int]]] = {}
+    for (start, size), n in words.items():
+        ending.setdefault(start + size, []).append((start, n))
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = [(best[end - 1][0] + unknown, end - 1)]
-        for size in range(1, min(LONGEST, end) + 1):
-            if n := words.get((end - size, size)):
-                options.append((best[end - size][0] + math.log(n / total), end - size))
+        options += [(best[start][0] + math.log(n / total), start) for start, n in ending.get(end, ())]
         best.append(max(options))
     parts, end = [], len(name)
     while end:
@@ -110,7 +109,7 @@ def name_scores(names: DataFrame, counts: DataFrame, odds: DataFrame) -> DataFra
     counts = counts.withColumn("odds", F.lit(0.0)).unionByName(known).groupBy("word").agg(F.sum("n").alias("n"), F.sum("odds").alias("odds"))
     total += common * odds.count()
     starts = F.sequence(F.lit(1), F.length("name"))
-    sizes = F.sequence(F.lit(1), F.least(F.lit(LONGEST), F.length("name") - F.col("start") + 1))
+    sizes = F.sequence(F.lit(1), F.length("name") - F.col("start") + 1)
     parts = names.distinct().select("name", F.explode(starts).alias("start")).select("name", "start", F.explode(sizes).alias("size"))
     found = parts.withColumn("word", F.substring("name", F.col("start"), F.col("size"))).join(counts, "word")
     listed = found.groupBy("name").agg(F.collect_list(F.struct("start", "size", "n", "odds")).alias("parts"))
