@@ -36,7 +36,7 @@ TABLE_BITS = 1 << 28
 COMMON = 1000
 SHARDS = 64
 
-STRIPES = "lang string, prefix string, shard int, next array<string>, n array<long>"
+STRIPES = "lang string, prefix string, shard int, next string, n array<int>"
 
 _ENDS = np.isin(np.arange(256), list(PIECE_ENDS))
 _APART = _ENDS | np.isin(np.arange(256), list(b" \t"))
@@ -97,6 +97,14 @@ class Words:
         taken = self.data[np.arange(to[-1]) + np.repeat(start.ravel() - to[:-1], length)]
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(to[:: 2 * k - 1].astype(np.int32)), pa.py_buffer(taken))
 
+    def lists(self, at: np.ndarray, heads: np.ndarray) -> pa.StringArray:
+        """The words at these places, each followed by a space; a new list begins at each of ``heads``."""
+        space = np.full(len(at), len(self.data) - 1)
+        start, end = np.stack([self.start[at], space], axis=1).ravel(), np.stack([self.end[at], space + 1], axis=1).ravel()
+        to = np.concatenate([[0], np.cumsum(end - start)])
+        taken = self.data[np.arange(to[-1]) + np.repeat(start - to[:-1], end - start)]
+        return pa.StringArray.from_buffers(len(heads), pa.py_buffer(np.append(to[::2][heads], to[-1]).astype(np.int32)), pa.py_buffer(taken))
+
 
 def stripes(raw: bytes, lang: str, k: int, table: Table | None, common: np.ndarray) -> pa.RecordBatch:
     """The stripes of all phrases of k words in a text: k - 1 words and the counts of those that follow."""
@@ -123,8 +131,8 @@ def stripes(raw: bytes, lang: str, k: int, table: Table | None, common: np.ndarr
             pa.array([lang] * len(heads), pa.string()),
             words.phrases(at[heads], k - 1),
             pa.array(shard[heads]),
-            pa.ListArray.from_arrays(offsets, words.phrases(last, 1)),
-            pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int64))),
+            words.lists(last, heads),
+            pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int32))),
         ],
         names=["lang", "prefix", "shard", "next", "n"],
     )
@@ -155,7 +163,7 @@ def _count(docs: DataFrame, k: int, least: int, table: Table | None, common: np.
         yield from all_held()
 
     made = docs.mapInArrow(tidy(make), STRIPES).repartition("lang", "prefix", "shard")
-    entries = made.select("lang", "prefix", "shard", F.explode(F.arrays_zip("next", "n")).alias("entry"))
+    entries = made.select("lang", "prefix", "shard", F.explode(F.arrays_zip(F.split(F.rtrim("next"), " ").alias("next"), "n")).alias("entry"))
     merged = entries.groupBy("lang", "prefix", "shard", F.col("entry.next").alias("next")).agg(F.sum("entry.n").alias("n"))
     phrase = F.col("next") if k == 1 else F.concat_ws(" ", "prefix", "next")
     counted = cut_lineage(merged.where(F.col("n") >= least).select("lang", phrase.alias("phrase"), "n"))
