@@ -62,20 +62,20 @@ def channel_roi(totals: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def channel_summary(roi: DataFrame, totals: DataFrame) -> DataFrame:
+def channel_summary(totals: DataFrame) -> DataFrame:
     """Share of media contribution per channel and the best channel by ROI, per geo."""
     w = Window.partitionBy(GEO)
-    weeks = totals.select(GEO, "n_weeks").distinct()
+    roi = channel_roi(totals, [GEO, "n_weeks"])
     best = F.max_by(F.col("channel"), F.struct(F.col("roi"), -channel_rank(F.col("channel")))).over(w)
-    ranked = roi.select(
+    return roi.select(
         GEO,
         "channel",
         F.round(100 * div_or_null(F.col("total_contribution"), F.sum("total_contribution").over(w)), 1).alias(
             "share_pct"
         ),
+        F.col("n_weeks").cast("bigint").alias("n_weeks"),
         (F.col("roi").isNotNull() & (F.col("channel") == best)).alias("is_best"),
     )
-    return ranked.join(weeks, GEO).select(GEO, "channel", "share_pct", F.col("n_weeks").cast("bigint").alias("n_weeks"), "is_best")
 
 
 def contribution_mix(contribs: DataFrame) -> DataFrame:

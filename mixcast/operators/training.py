@@ -6,17 +6,21 @@ candidates are extra key columns, never driver loops.
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixcast.functions.numeric import clean_spend, div_or_null
-from mixcast.operators import carryover, fit, metrics, quality, splits
+from mixcast.operators import fit, metrics, quality, splits
 from mixcast.operators.roi import channel_rank
 from mixcast.operators.scoring import linear_predictor
-from mixcast.schema import CHANNELS, COEFFICIENTS, CONTROLS
+from mixcast.schema import CHANNELS, COEFFICIENTS, CONTROLS, MODEL_PARAMS_TABLE
 from mixcast.session import cut_lineage, ship_package
+from mixcast.sources import versions
 from mixcast.sources.dims import join_per_series
 
 GEO = "geo_id"
@@ -103,13 +107,6 @@ def run_summary(report: DataFrame) -> DataFrame:
     )
 
 
-def run_stamp() -> str:
-    """A run id from the current UTC time, ``%Y-%m-%d_%H-%M``."""
-    import datetime as dt
-
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d_%H-%M")
-
-
 def write_run_report(report: DataFrame, path: str, run_id: str) -> None:
     """Append a training report stamped with ``run_id``, one folder per run."""
     report.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(path)
@@ -161,113 +158,106 @@ def _metrics_np(y: np.ndarray, p: np.ndarray) -> dict[str, np.ndarray]:
     return {"r2": r2, "mape": mape, "nrmse": nrmse}
 
 
-def grid_solver(grid: pd.DataFrame, pairs: list[tuple[str, float]], min_rows: int):
-    """Build the grouped function scoring every candidate of one geo.
-
-    ``grid`` has one row per candidate with ``decay_<ch>`` and ``hill_s``;
-    ``pairs`` lists the (channel, decay) carryover columns ``z_<i>`` in order.
-    """
-    index = {p: i for i, p in enumerate(pairs)}
-    cand = grid.sort_values("config_id").reset_index(drop=True)
-    cols = np.array([[index[(ch, d)] for ch, d in zip(CHANNELS, row)] for row in cand[[f"decay_{c}" for c in CHANNELS]].itertuples(index=False)])
-    shapes = cand["hill_s"].to_numpy(dtype=float)
-    ids = cand["config_id"].to_numpy()
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("week")
-        z = pdf[[f"z_{i}" for i in range(len(pairs))]].to_numpy(dtype=float)
-        ctrl = pdf[list(CONTROLS)].to_numpy(dtype=float)
-        rev = pdf["revenue"].to_numpy(dtype=float)
-        scale = float(pdf["scale_revenue"].iloc[0])
-        y = rev / scale
-        usable = ~np.isnan(y) & ~np.isnan(ctrl).any(axis=1)
-        train = (pdf["split"].to_numpy() == "train") & usable
-        test = (pdf["split"].to_numpy() == "test") & usable
-        r2 = np.full(len(ids), np.nan)
-        mape = np.full(len(ids), np.nan)
-        nrmse = np.full(len(ids), np.nan)
-        status = np.full(len(ids), "error", dtype=object)
-        if train.sum() >= min_rows:
-            for s in np.unique(shapes):
-                pick = np.nonzero(shapes == s)[0]
-                zs = np.power(z, s)
-                h = np.where(np.isinf(zs) & np.isfinite(z), 1.0, zs / (1.0 + zs))
-                x = np.stack([np.concatenate([h[:, cols[c]], ctrl], axis=1) for c in pick])
-                xt = x[:, train, :]
-                mx = xt.mean(axis=1)
-                my = y[train].mean()
-                xc = xt - mx[:, None, :]
-                g = np.einsum("cti,ctj->cij", xc, xc)
-                b = np.einsum("cti,t->ci", xc, y[train] - my)
-                beta = fit.least_squares(g, b, mx, np.full(len(pick), my), np.full(len(pick), float(train.sum())))
-                beta[:, : 1 + len(CHANNELS)] = np.maximum(beta[:, : 1 + len(CHANNELS)], 0.0)
-                pred = (beta[:, :1] + np.einsum("cti,ci->ct", x[:, test, :], beta[:, 1:])) * scale
-                m = _metrics_np(rev[test], pred)
-                r2[pick], mape[pick], nrmse[pick] = m["r2"], m["mape"], m["nrmse"]
-                status[pick] = np.where(np.isfinite(beta).all(axis=1), "ok", "error")
-        out = pd.DataFrame(
-            {GEO: pdf[GEO].iloc[0], "config_id": ids, "status": status, "r2": r2, "mape": mape, "nrmse": nrmse}
-        )
-        return out.astype({"r2": float, "mape": float, "nrmse": float})
+#: Candidates solved at once for a geo, and such solves per task.
+BLOCK_CANDIDATES = 1000
+BLOCKS_PER_TASK = 100
 
-    return solve
 
+def carry(spend: np.ndarray, decay: np.ndarray) -> np.ndarray:
+    """Geometric carryover down the rows of ``spend``, each column with its own decay."""
+    out = spend.copy()
+    for t in range(1, len(out)):
+        out[t] += decay * out[t - 1]
+    return out
 
-def candidate_table(grid_rows: list) -> tuple[pd.DataFrame, list[tuple[str, float]]]:
-    """Wide candidates (one row per config) and the distinct (channel, decay) pairs."""
-    long = pd.DataFrame([r.asDict() for r in grid_rows])
-    wide = long.pivot_table(index="config_id", columns="channel", values="decay", aggfunc="first")
-    wide.columns = [f"decay_{c}" for c in wide.columns]
-    shapes = long.groupby("config_id")["hill_s"].first()
-    cand = wide.join(shapes).reset_index()
-    pairs = sorted({(r["channel"], float(r["decay"])) for r in long.to_dict("records")}, key=lambda t: (CHANNELS.index(t[0]), t[1]))
-    return cand, pairs
 
+def solve_candidates(series: dict[str, np.ndarray], cand: pd.DataFrame, min_rows: int) -> pd.DataFrame:
+    """Held-out accuracy of candidates (``config_id``, ``decay_<ch>``, ``hill_s``) for one geo.
 
-GRID_ROW_LIMIT = 100_000
+    ``series`` holds the geo's weeks in order: ``train`` flags, ``revenue``, the
+    controls and clean spend ``x_<ch>``, with NaN for what is missing.
+    """
+    ctrl = np.stack([series[c] for c in CONTROLS], axis=1)
+    rev, marked = series["revenue"], series["train"].astype(bool)
+    scale = np.median(rev[marked & ~np.isnan(rev)]) if (marked & ~np.isnan(rev)).any() else 1.0
+    scale = scale if scale != 0 else 1.0
+    y = rev / scale
+    usable = ~np.isnan(y) & ~np.isnan(ctrl).any(axis=1)
+    train, test = marked & usable, ~marked & usable
+    out = pd.DataFrame({"config_id": cand["config_id"], "status": "error", "r2": np.nan, "mape": np.nan, "nrmse": np.nan})
+    if train.sum() < min_rows:
+        return out
+    # Candidates share most of their decays: each is carried over once per channel.
+    scaled, cols = [], []
+    for ch in CHANNELS:
+        decays, at = np.unique(cand[f"decay_{ch}"].to_numpy(dtype=float), return_inverse=True)
+        carried = carry(np.repeat(series[f"x_{ch}"][:, None], len(decays), axis=1), decays)
+        cols.append(at + sum(z.shape[1] for z in scaled))
+        middle = [np.median(a[marked & (a > 0)]) if (marked & (a > 0)).any() else 1.0 for a in carried.T]
+        scaled.append(carried / np.array(middle))
+    z, cols = np.concatenate(scaled, axis=1), np.stack(cols, axis=1)
+    shapes = cand["hill_s"].to_numpy(dtype=float)
+    for s in np.unique(shapes):
+        pick = np.flatnonzero(shapes == s)
+        zs = np.power(z, s)
+        h = np.where(np.isinf(zs) & np.isfinite(z), 1.0, zs / (1.0 + zs))
+        x = np.concatenate([h.T[cols[pick]].transpose(0, 2, 1), np.broadcast_to(ctrl, (len(pick), *ctrl.shape))], axis=2)
+        xt = x[:, train, :]
+        mx, my = xt.mean(axis=1), y[train].mean()
+        xc = xt - mx[:, None, :]
+        g = xc.transpose(0, 2, 1) @ xc
+        b = np.einsum("cti,t->ci", xc, y[train] - my)
+        beta = fit.least_squares(g, b, mx, np.full(len(pick), my), np.full(len(pick), float(train.sum())))
+        beta[:, : 1 + len(CHANNELS)] = np.maximum(beta[:, : 1 + len(CHANNELS)], 0.0)
+        found = _metrics_np(rev[test], (beta[:, :1] + np.einsum("cti,ci->ct", x[:, test, :], beta[:, 1:])) * scale)
+        out.loc[pick, ["r2", "mape", "nrmse"]] = np.stack([found[m] for m in ("r2", "mape", "nrmse")], axis=1)
+        out.loc[pick, "status"] = np.where(np.isfinite(beta).all(axis=1), "ok", "error")
+    return out
 
 
 def grid_search(panel: DataFrame, grid: DataFrame, test_ratio: float = 0.2, min_rows: int | None = None) -> DataFrame:
     """Held-out accuracy of every candidate for every geo.
 
-    Carryover is computed once per distinct (channel, decay) of the grid and
-    scaled by its train-row median in Spark; the grouped step per geo only
-    applies the shapes and solves all candidates with batched linear algebra.
+    Candidates are gathered in blocks of bounded size, geos as one row with
+    their weeks. Each geo meets each block in a row of its own and is solved for
+    all its candidates with batched linear algebra, so neither the length of
+    the grid nor the number of geos is limited.
     """
-    rows = grid.select("config_id", "channel", "decay", "hill_s").limit(GRID_ROW_LIMIT + 1).collect()
-    if len(rows) > GRID_ROW_LIMIT:
-        raise ValueError("search grid too large to be a parameter table")
-    cand, pairs = candidate_table(rows)
-    split = splits.temporal_split(panel, test_ratio)
-    base = split.select(*split.columns, *(clean_spend(F.col(f"{ch}_spend")).alias(f"x_{ch}") for ch in CHANNELS))
-    terms = [carryover.CarryTerm(f"a_{i}", F.col(f"x_{ch}"), d) for i, (ch, d) in enumerate(pairs)]
-    carried = carryover.geometric(base, [GEO], "week", terms)
-    w = Window.partitionBy(GEO)
-    train = F.col("split") == "train"
-    m_rev = F.median(F.when(train, F.col("revenue"))).over(w)
-    scaled = carried.select(
-        GEO,
+    spark = panel.sparkSession
+    ship_package(spark)
+    decay = {ch: F.coalesce(F.max(F.when(F.col("channel") == ch, F.col("decay"))), F.lit(0.0)) for ch in CHANNELS}
+    candidates = cut_lineage(grid.groupBy("config_id").agg(*(d.alias(f"decay_{ch}") for ch, d in decay.items()), F.max("hill_s").alias("hill_s")))
+    blocks = candidates.count() // BLOCK_CANDIDATES + 1
+    block = F.pmod(F.xxhash64("config_id"), F.lit(blocks)).cast("int").alias("block")
+    gathered = candidates.groupBy(block).agg(F.array_sort(F.collect_list(F.struct(*candidates.columns))).alias("candidates"))
+
+    missing = F.lit(float("nan"))
+    week = F.struct(
         "week",
-        "split",
-        "revenue",
-        *CONTROLS,
-        F.when(m_rev.isNull() | (m_rev == 0), F.lit(1.0)).otherwise(m_rev).alias("scale_revenue"),
-        *(
-            (F.col(f"a_{i}") / F.coalesce(F.median(F.when(train & (F.col(f"a_{i}") > 0), F.col(f"a_{i}"))).over(w), F.lit(1.0))).alias(f"z_{i}")
-            for i in range(len(pairs))
-        ),
+        (F.col("split") == "train").alias("train"),
+        *(F.coalesce(F.col(c), missing).alias(c) for c in ("revenue", *CONTROLS)),
+        *(clean_spend(F.col(f"{ch}_spend")).alias(f"x_{ch}") for ch in CHANNELS),
     )
+    series = splits.temporal_split(panel, test_ratio).groupBy(GEO).agg(F.array_sort(F.collect_list(week)).alias("weeks"))
+    names = ["train", "revenue", *CONTROLS, *(f"x_{ch}" for ch in CHANNELS)]
+    stored = cut_lineage(series.select(GEO, *(F.col(f"weeks.{c}").alias(c) for c in names)))
+    pairs = stored.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).join(gathered, "block")
+    tasks = stored.count() * blocks // BLOCKS_PER_TASK + 1
     need = 1 + len(CHANNELS) + len(CONTROLS) if min_rows is None else min_rows
-    schema = "geo_id long, config_id int, status string, r2 double, mape double, nrmse double"
-    ship_package(panel.sparkSession)
-    scored = scaled.groupBy(GEO).applyInPandas(grid_solver(cand, pairs, need), schema)
-    # A geo without a usable test week has no accuracy: null, not NaN, which would sort above every number.
-    return scored.select(
-        GEO,
-        "config_id",
-        "status",
-        *(F.when(~F.isnan(m), F.col(m)).alias(m) for m in ("r2", "mape", "nrmse")),
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                cand = pd.DataFrame({c: row[c] for c in candidates_columns})
+                yield solve_candidates({c: np.asarray(row[c]) for c in names}, cand, need).assign(**{GEO: row[GEO]})
+
+    candidates_columns = candidates.columns
+    each = pairs.select(GEO, *names, *(F.col(f"candidates.{c}").alias(c) for c in candidates_columns))
+    scored = each.repartition(tasks, GEO, F.col("config_id")[0]).mapInPandas(
+        solve, f"config_id int, status string, r2 double, mape double, nrmse double, {GEO} long"
     )
+    # A geo without a usable test week has no accuracy: null, not NaN, which would sort above every number.
+    return scored.select(GEO, "config_id", "status", *(F.when(~F.isnan(m), F.col(m)).alias(m) for m in ("r2", "mape", "nrmse")))
 
 
 def tune(panel: DataFrame, results: DataFrame, min_r2: float = 0.70, metric: str = "r2") -> DataFrame:
@@ -353,20 +343,11 @@ def fitted_bundle(panel: DataFrame, decays: dict[str, float], test_ratio: float
     }
 
 
-def write_bundle(bundle: dict[str, DataFrame], path: str) -> None:
-    """Store every table of a bundle under ``path/<name>``; a rerun replaces them."""
-    import os
-
-    for name, df in bundle.items():
-        df.write.mode("overwrite").parquet(os.path.join(path, name))
-
-
 def stored_bundle_summary(spark, path: str) -> DataFrame:
-    """One row per geo from a stored bundle: train and test accuracy, best channel and row counts."""
-    import os
+    """One row per geo from the newest bundle published at ``path``: train and test accuracy, best channel and row counts."""
 
     def read(name: str) -> DataFrame:
-        return spark.read.parquet(os.path.join(path, name))
+        return versions.newest(spark, path, name)
 
     acc = read("metrics")
     wide = acc.groupBy(GEO).agg(
@@ -425,18 +406,26 @@ def with_decays(coefs: DataFrame, decays: dict[str, float]) -> DataFrame:
 
 
 def retrain(
-    panel: DataFrame, decays: dict[str, float], model_params: DataFrame, store: str, test_ratio: float = 0.2
+    panel: DataFrame, decays: dict[str, float], model_params: DataFrame, folder: str, test_ratio: float = 0.2, only_better: bool = False
 ) -> DataFrame:
     """Refit every geo whose data pass their checks and publish the fits as new model versions.
 
-    The checks are stored before anything is fitted. Geos that fail them are
-    ``blocked``, geos without a fit or a testable week ``failed``; all others
-    are ``published``: appended to the model store at ``store`` as the geo's next
-    version. ``nrmse`` is the new fit's on the held-out weeks, ``stored_nrmse``
-    that of the model it replaces on the same weeks.
+    The models so far are those of ``model_params`` and of the runs published in
+    ``folder``. The checks are stored before anything is fitted. Geos that fail
+    them are ``blocked``, geos without a fit or a testable week ``failed``; all
+    others are ``published`` as the geo's next version. ``nrmse`` is the new
+    fit's on the held-out weeks, ``stored_nrmse`` that of the model it replaces
+    on the same weeks. With ``only_better``, a fit that is worse than the model
+    it would replace is not published and the geo's status is ``kept``.
+
+    Models and report become visible together at the end of the run, as tables
+    ``models`` and ``report`` of ``folder`` (see ``versions``). A run that stops
+    before leaves the models as they were.
     """
     from mixcast.operators import scoring
 
+    models = model_params.unionByName(versions.all_runs(panel.sparkSession, folder, "models", MODEL_PARAMS_TABLE))
+    panel = cut_lineage(panel)
     checked = cut_lineage(quality.broken_rules(panel))
     sound = join_per_series(panel, checked.where(F.size("reasons") == 0).select(GEO), GEO, "left_semi")
     split = splits.temporal_split(sound, test_ratio)
@@ -444,29 +433,33 @@ def retrain(
     coefs = cut_lineage(fit.fit_ols(feats, [GEO]))
     test = _predicted(feats, coefs, [GEO]).where(F.col("split") == "test").select(GEO, "week", "revenue", "y_pred")
     new = metrics.accuracy(test, [GEO]).where(~F.isnan("rmse"))
-    before = scoring.predict_stored(sound, model_params).select(GEO, "week", F.col("y_pred").alias("y_before"))
+    before = scoring.predict_stored(sound, models).select(GEO, "week", F.col("y_pred").alias("y_before"))
     old = metrics.accuracy(test.join(before, [GEO, "week"]), [GEO], p="y_before")
-    versions = next_versions(new, model_params)
-    published = cut_lineage(
+    fitted = cut_lineage(
         new.select(GEO, "nrmse")
         .join(old.select(GEO, F.col("nrmse").alias("stored_nrmse")), GEO, "left")
-        .join(versions.withColumnRenamed("model_version", "new_version"), GEO)
+        .join(next_versions(new, models).withColumnRenamed("model_version", "new_version"), GEO)
     )
+    worse = F.coalesce(F.col("nrmse") > F.col("stored_nrmse"), F.lit(False)) if only_better else F.lit(False)
+    published = fitted.where(~worse)
     rows = join_per_series(with_decays(coefs, decays), published.select(GEO, "new_version"), GEO)
-    scoring.write_models(scoring.model_versions(rows, "ols", F.col("new_version")), store)
-    newest = model_params.groupBy(GEO).agg(F.max("model_version").alias("newest"))
+    newest = models.groupBy(GEO).agg(F.max("model_version").alias("newest"))
     status = (
-        F.when(F.size("reasons") > 0, F.lit("blocked")).when(F.col("new_version").isNull(), F.lit("failed"))
-    ).otherwise(F.lit("published"))
-    return checked.join(published, GEO, "left").join(newest, GEO, "left").select(
+        F.when(F.size("reasons") > 0, "blocked").when(F.col("new_version").isNull(), "failed").when(worse, "kept").otherwise("published")
+    )
+    report = checked.join(fitted, GEO, "left").join(newest, GEO, "left").select(
         GEO,
         "market",
         status.alias("status"),
         "reasons",
-        F.coalesce("new_version", "newest").alias("model_version"),
+        F.when(worse, F.col("newest")).otherwise(F.coalesce("new_version", "newest")).alias("model_version"),
         "nrmse",
         "stored_nrmse",
     )
+    run = versions.new_run()
+    stored = {"models": scoring.model_versions(rows, "ols", F.col("new_version")), "report": report.withColumn("run_id", F.lit(run))}
+    versions.publish(stored, folder, run)
+    return panel.sparkSession.read.parquet(os.path.join(folder, run, "report")).drop("run_id")
 
 
 def store_roundtrip(

@@ -1,7 +1,7 @@
 """Jobs over a directory of tables.
 
 Every job takes ``(spark, tables_dir)``, reads the tables it needs with their
-explicit schemas, and returns a lazy DataFrame; nothing is collected. The
+explicit schemas, and returns a DataFrame; some store stages on the way. The
 current panel is rebuilt from the landed rows in each job, so every result
 follows the latest restatements.
 """
@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from mixcast.operators import budget, calendar, describe, features, fit, metrics, posterior, quality, roi, scoring, splits, training
 from mixcast.schema import CHANNELS
+from mixcast.session import cut_lineage
 from mixcast.sources import panel as panel_src
+from mixcast.sources import versions
 from mixcast.sources.dims import channel_config
 from mixcast.sources.tables import read_table, table_path
 
@@ -208,8 +210,7 @@ def channel_roi(spark: SparkSession, d: str) -> DataFrame:
 
 
 def channel_summary(spark: SparkSession, d: str) -> DataFrame:
-    totals = _roi_totals(spark, d)
-    return roi.channel_summary(roi.channel_roi(totals, ["geo_id"]), totals)
+    return roi.channel_summary(_roi_totals(spark, d))
 
 
 def contribution_mix(spark: SparkSession, d: str) -> DataFrame:
@@ -267,9 +268,14 @@ def residual_profile(spark: SparkSession, d: str) -> DataFrame:
 
 
 def geo_consistency(spark: SparkSession, d: str) -> DataFrame:
-    panel = _panel(spark, d)
-    geo_market = panel.groupBy("geo_id").agg(F.max("market").alias("market"))
-    return metrics.geo_consistency(_metrics(spark, d), geo_market, _channel_roi(spark, d))
+    """Accuracy of each geo against its market's other geos; the panel is scored once for all parts."""
+    scored = _scored(spark, d).withColumn("y_pred", scoring.linear_predictor() * F.col("scale_revenue"))
+    needed = ["geo_id", "week", "market", "revenue", "y_pred", "scale_revenue"]
+    needed += [f"{part}{ch}{end}" for ch in CHANNELS for part, end in (("beta_", ""), ("h_", ""), ("", "_spend"))]
+    stored = cut_lineage(scored.select(needed))
+    geo_market = stored.groupBy("geo_id").agg(F.max("market").alias("market"))
+    accuracy = metrics.rounded(metrics.accuracy(stored, ["geo_id"]), ["geo_id"])
+    return metrics.geo_consistency(accuracy, geo_market, roi.channel_roi(roi.channel_totals(stored, ["geo_id"]), ["geo_id"]))
 
 
 # ------------------------------------------------------------------ quality
@@ -337,7 +343,8 @@ def dq_market_dispersion(spark: SparkSession, d: str) -> DataFrame:
 def dq_report(spark: SparkSession, d: str) -> DataFrame:
     """All quality checks as one report; ``quality.gate`` stops on an error row."""
     landed = _landed(spark, d)
-    return quality.quality_report(spark, landed, panel_src.current_panel(landed), read_table(spark, d, "markets"))
+    panel = cut_lineage(panel_src.current_panel(landed))
+    return quality.quality_report(spark, landed, panel, read_table(spark, d, "markets"))
 
 
 # --------------------------------------------------------------- describe
@@ -393,7 +400,7 @@ def _accepted(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _request_roi(spark: SparkSession, d: str, accepted: DataFrame) -> DataFrame:
-    totals = _roi_totals(spark, d)
+    totals = cut_lineage(_roi_totals(spark, d))
     return budget.request_roi(accepted, roi.channel_roi(totals, ["geo_id"]), roi.roi_by_market(totals))
 
 
@@ -530,9 +537,9 @@ def model_store_roundtrip(spark: SparkSession, d: str, store: str | None = None)
 def weekly_retrain(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
     """Check, refit and publish every geo's model; return the run's report.
 
-    New model versions go to ``out_dir/models``, the report, stamped with a run
-    id, to ``out_dir/runs``; by default a fresh folder under the session's
-    checkpoint folder.
+    Models and report are published in ``out_dir``, by default a fresh folder
+    under the session's checkpoint folder. Later runs into the same folder
+    continue from the versions it holds.
     """
     import uuid
 
@@ -540,11 +547,7 @@ def weekly_retrain(spark: SparkSession, d: str, out_dir: str | None = None) -> D
 
     quality.require_columns(spark.read.parquet(table_path(d, "geo_weeks")).schema)
     target = out_dir or scratch_path(spark, f"retrain-{uuid.uuid4().hex}")
-    models = read_table(spark, d, "model_params")
-    report = training.retrain(_panel(spark, d), _decays(spark, d), models, os.path.join(target, "models"))
-    run, runs = training.run_stamp(), os.path.join(target, "runs")
-    training.write_run_report(report, runs, run)
-    return spark.read.schema(report.schema).parquet(os.path.join(runs, f"run_id={run}"))
+    return training.retrain(_panel(spark, d), _decays(spark, d), read_table(spark, d, "model_params"), target)
 
 
 def grid_search(spark: SparkSession, d: str) -> DataFrame:
@@ -638,5 +641,5 @@ def precompute_results(spark: SparkSession, d: str, out_dir: str | None = None)
 
     target = out_dir or scratch_path(spark, f"precompute-{uuid.uuid4().hex}")
     bundle = training.fitted_bundle(_panel(spark, d), _decays(spark, d))
-    training.write_bundle(bundle, target)
+    versions.publish(bundle, target)
     return training.stored_bundle_summary(spark, target)

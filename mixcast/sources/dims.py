@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixcast.schema import CHANNELS
+
 # Largest dimension table that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -50,18 +52,12 @@ def channel_params(channels: DataFrame) -> DataFrame:
     )
 
 
-# Largest parameter table read into the plan as literals (one row per channel).
-PARAMETER_ROW_LIMIT = 1_000
-
-
 def channel_config(channels: DataFrame) -> dict[str, dict]:
     """Channel parameters as plan literals, keyed by channel name.
 
     The table holds one row per media channel; it sets lag offsets and curve
-    shapes of the plan, so it is read once when the plan is built. A table
-    larger than ``PARAMETER_ROW_LIMIT`` is refused rather than collected.
+    shapes of the plan, so it is read once when the plan is built. Only the
+    panel's channels are read, whatever else the table lists.
     """
-    rows = channel_params(channels).limit(PARAMETER_ROW_LIMIT + 1).collect()
-    if len(rows) > PARAMETER_ROW_LIMIT:
-        raise ValueError("channel table too large to be a parameter table")
-    return {r["channel"]: r.asDict() for r in rows}
+    known = channel_params(channels).where(F.col("channel").isin(*CHANNELS)).dropDuplicates(["channel"])
+    return {r["channel"]: r.asDict() for r in known.collect()}

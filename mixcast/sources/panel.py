@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mixcast.functions.dates import normalise_code, parse_landed_date, week_monday
 from mixcast.functions.numeric import nan_to_null
 from mixcast.schema import PANEL_DOUBLES, SPEND_COLUMNS
+from mixcast.sources import versions
 from mixcast.sources.dims import small_side
 
 PANEL_COLUMNS: tuple[str, ...] = (
@@ -63,6 +64,18 @@ def write_panel(panel: DataFrame, path: str) -> None:
     )
 
 
+def refresh_panel(landed: DataFrame, folder: str, force: bool = False) -> str:
+    """Build the stored panel if there is none or if forced; otherwise write nothing.
+
+    Returns ``built`` or ``kept``. A stored panel without rows counts as stored.
+    A new panel takes the place of the old one as a whole, see ``versions``.
+    """
+    if not force and versions.published(landed.sparkSession, folder):
+        return "kept"
+    versions.publish({"panel": current_panel(landed)}, folder)
+    return "built"
+
+
 QUARANTINE_RULES: tuple[str, ...] = (
     "bad_date",
     "unknown_market",

@@ -8,10 +8,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from mixcast.operators import budget, posterior, quality
+from mixcast.operators import budget, posterior, quality, scoring, training
 from mixcast.plans import jobs
-from mixcast.schema import CHANNELS, LANDED_PANEL
+from mixcast.schema import CHANNELS, LANDED_PANEL, MODEL_PARAMS_TABLE
+from mixcast.sources import versions
 from mixcast.sources.tables import read_table
 
 
@@ -131,7 +133,7 @@ def test_retraining_publishes_sound_geos_only(spark, small_tables, tmp_path):
     panel = jobs.panel_current(spark, small_tables).toPandas()
     assert set(report.index) == set(panel.geo_id)
     before = read_table(spark, small_tables, "model_params").toPandas().groupby("geo_id").model_version.max()
-    stored = spark.read.parquet(os.path.join(str(tmp_path), "models")).toPandas()
+    stored = versions.newest(spark, str(tmp_path), "models").toPandas()
     published = report[report.status == "published"]
     assert set(stored.geo_id) == set(published.index) and len(published)
     trained = jobs.train_all_geos(spark, small_tables).toPandas().set_index("geo_id")
@@ -148,6 +150,34 @@ def test_retraining_publishes_sound_geos_only(spark, small_tables, tmp_path):
         assert bad.any() or not series.revenue.var() > 0
 
 
+def test_a_second_retraining_gives_the_next_version(spark, small_tables, tmp_path):
+    store = str(tmp_path)
+    first = jobs.weekly_retrain(spark, small_tables, store).toPandas().set_index("geo_id")
+    # A run that stopped before it was published: its models don't count.
+    half = versions.newest(spark, store, "models").withColumn("model_version", F.lit(99))
+    half.write.parquet(os.path.join(store, versions.new_run(), "models"))
+    second = jobs.weekly_retrain(spark, small_tables, store).toPandas().set_index("geo_id")
+    assert len(versions.published(spark, store)) == 2
+    done = first.index[first.status == "published"]
+    assert (second.loc[done].model_version == first.loc[done].model_version + 1).all()
+    # The same weeks and the same fit: the model replaced is the one of the first run.
+    assert np.allclose(second.loc[done].stored_nrmse, first.loc[done].nrmse)
+    models = versions.all_runs(spark, store, "models", MODEL_PARAMS_TABLE)
+    assert models.count() == models.select("geo_id", "model_version", "param").distinct().count()
+    latest = scoring.latest_models(models).toPandas().set_index("geo_id")
+    assert (latest.loc[done].model_version == second.loc[done].model_version).all() and latest.complete.all()
+
+
+def test_retraining_can_keep_better_models(spark, small_tables, tmp_path):
+    panel, models = jobs.panel_current(spark, small_tables), read_table(spark, small_tables, "model_params")
+    report = training.retrain(panel, dict.fromkeys(CHANNELS, 0.5), models, str(tmp_path), only_better=True).toPandas()
+    stored = versions.newest(spark, str(tmp_path), "models").toPandas()
+    fitted = report[report.status.isin(["kept", "published"])]
+    worse = fitted.nrmse > fitted.stored_nrmse
+    assert ((fitted.status == "kept") == worse).all() and worse.any()
+    assert set(stored.geo_id) == set(fitted.geo_id[~worse])
+
+
 def test_training_stops_on_unusable_columns():
     quality.require_columns(LANDED_PANEL)
     with pytest.raises(RuntimeError, match="trend"):
