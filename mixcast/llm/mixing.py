@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixcast.llm.text import nested
 from mixcast.session import cut_lineage
 
 #: Key ranges per source, as a power of two.
@@ -107,12 +108,11 @@ def mix(rows: DataFrame, weights: list[int], share: float, most: float) -> DataF
         )
     )
     extra = (
-        F.when(place < F.col("end"), size)
-        .when(place == F.col("end"), F.round(size * F.col("fraction")))
+        F.when(F.col("place") < F.col("end"), F.col("size"))
+        .when(F.col("place") == F.col("end"), F.round(F.col("size") * F.col("fraction")))
         .otherwise(0)
     )
     added = ("source_size", "target", "taken")
-    kept = rows.drop(*added)
-    names = [kept[c] for c in kept.columns]
-    taken = (F.col("passes") * size + extra).cast("long").alias("taken")
-    return kept.join(cuts, same).select(*names, "source_size", "target", taken)
+    kept = rows.select(nested(rows, *added), "source", size.alias("size"), place.alias("place"))
+    taken = (F.col("passes") * F.col("size") + extra).cast("long").alias("taken")
+    return kept.join(cuts, same).select("row.*", "source_size", "target", taken)

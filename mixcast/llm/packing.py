@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixcast.llm.text import prepare, tidy
+from mixcast.llm.text import nested, prepare, tidy
 from mixcast.session import cut_lineage
 
 #: Pieces of equal length that are numbered in one go.
@@ -173,12 +173,12 @@ def pack(cut: DataFrame, capacity: int) -> DataFrame:
 
     parts = max(counts.values(), default=0) // NUMBERED + 1
     part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts))
-    parted = cut.drop("sequence_id", "offset").withColumn("_part", part)
-    sizes = parted.groupBy("length", "_part").count()
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("_part")) - F.col("count")
-    firsts = cut_lineage(sizes.select("length", "_part", before.alias("_before")))
-    within = F.row_number().over(Window.partitionBy("length", "_part").orderBy("doc_id", "start"))
-    numbered = parted.withColumn("_number", within - 1).join(firsts, ["length", "_part"])
+    parted = cut.select(nested(cut, "sequence_id", "offset"), "doc_id", "start", "length", part.alias("part"))
+    sizes = parted.groupBy("length", "part").count()
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
+    firsts = cut_lineage(sizes.select("length", "part", before.alias("before")))
+    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "start"))
+    numbered = parted.withColumn("number", within - 1).join(firsts, ["length", "part"])
 
     @F.pandas_udf("struct<sequence_id:long,offset:long>")
     def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
@@ -187,6 +187,5 @@ def pack(cut: DataFrame, capacity: int) -> DataFrame:
         return pd.DataFrame({"sequence_id": t[at, 2] + number.to_numpy() - t[at, 1], "offset": t[at, 3]})
 
     prepare(cut.sparkSession)
-    placed = numbered.withColumn("_at", place("length", F.col("_number") + F.col("_before")))
-    own = [c for c in cut.columns if c not in ("sequence_id", "offset")]
-    return placed.select(*own, "_at.sequence_id", "_at.offset")
+    placed = numbered.withColumn("at", place("length", F.col("number") + F.col("before")))
+    return placed.select("row.*", "at.sequence_id", "at.offset")

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixcast.llm.components import connected
-from mixcast.llm.text import chunks, prepare, tidy
+from mixcast.llm.text import chunks, nested, prepare, tidy
 from mixcast.session import cut_lineage
 
 BITS = 64
@@ -195,7 +195,7 @@ def classes(rows: DataFrame, radius: int = 3) -> DataFrame:
     )
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     of_print = cut_lineage(rooted.join(smallest, "root").select(F.col("print").alias("of"), "root", "component_id"))
-    kept = rows.drop("root", "component_id")
+    kept = rows.select(nested(rows, "root", "component_id"), "doc_id", "print")
     return kept.join(of_print, F.col("print") == F.col("of"), "left").select(
-        *(kept[c] for c in kept.columns), "root", F.coalesce("component_id", "doc_id").alias("component_id")
+        "row.*", "root", F.coalesce("component_id", "doc_id").alias("component_id")
     )

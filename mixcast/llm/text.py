@@ -11,7 +11,8 @@ import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mixcast.session import ship_package
 
@@ -109,6 +110,11 @@ def word_hashes(texts: list[bytes], separator: np.ndarray) -> tuple[np.ndarray,
     return hash_spans(data, start, end), counts
 
 
+def nested(rows: DataFrame, *drop: str) -> Column:
+    """All columns of ``rows`` but ``drop`` as one column ``row``, safe from clashes with names used on the way."""
+    return F.struct(*(rows[f"`{c}`"] for c in rows.columns if c not in drop)).alias("row")
+
+
 def prepare(spark: SparkSession) -> None:
     """Get a session ready for Python steps over texts, which are long: few of them per Arrow batch."""
     ship_package(spark)
