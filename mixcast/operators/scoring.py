@@ -27,11 +27,25 @@ COMPONENTS: tuple[str, ...] = ("base", *CHANNELS, *CONTROLS)
 # ------------------------------------------------------------ model store
 
 
+def wide_models(model_params: DataFrame) -> DataFrame:
+    """Every stored model version as one wide row, with a ``complete`` flag; exact repeats collapse."""
+    wide = model_params.groupBy(GEO, "model_version").agg(
+        F.max("trained_at").alias("trained_at"),
+        F.max("method").alias("method"),
+        *(F.max(F.when(F.col("param") == p, F.col("value"))).alias(p) for p in MODEL_PARAMS),
+    )
+    complete = F.lit(True)
+    for p in MODEL_PARAMS:
+        if p != "sigma":
+            complete = complete & F.col(p).isNotNull()
+    return wide.select(GEO, "model_version", "trained_at", "method", *MODEL_PARAMS, complete.alias("complete"))
+
+
 def latest_models(model_params: DataFrame) -> DataFrame:
     """Each geo's highest model version as one wide row, with a ``complete`` flag.
 
-    Exact repeats collapse in the grouped max. The latest version is chosen with
-    a window over the geo, whose partitioning the following aggregate reuses.
+    The latest version is chosen with a window over the geo, whose partitioning
+    the following aggregate reuses.
     """
     w = Window.partitionBy(GEO)
     latest = (
@@ -39,16 +53,7 @@ def latest_models(model_params: DataFrame) -> DataFrame:
         .where(F.col("model_version") == F.col("newest"))
         .drop("newest")
     )
-    wide = latest.groupBy(GEO, "model_version").agg(
-        F.max("trained_at").alias("trained_at"),
-        F.max("method").alias("method"),
-        *(F.max(F.when(F.col("param") == p, F.col("value"))).alias(p) for p in MODEL_PARAMS),
-    )
-    complete = F.lit(True)
-    for p in MODEL_PARAMS:
-        if p != "sigma":
-            complete = complete & F.col(p).isNotNull()
-    return wide.select(GEO, "model_version", "trained_at", "method", *MODEL_PARAMS, complete.alias("complete"))
+    return wide_models(latest)
 
 
 def stored_models(model_params: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.operators import budget, calendar, describe, features, fit, metrics, posterior, quality, roi, scoring, splits, training
+from mixcast.operators import budget, calendar, describe, features, fit, history, metrics, posterior, quality, roi, scoring, splits, training
 from mixcast.schema import CHANNELS
 from mixcast.session import cut_lineage
 from mixcast.sources import panel as panel_src
@@ -184,6 +184,16 @@ def revenue_forecast(spark: SparkSession, d: str) -> DataFrame:
     return scoring.forecast(_panel(spark, d), read_table(spark, d, "model_params"))
 
 
+def model_aging(spark: SparkSession, d: str) -> DataFrame:
+    """Accuracy of every stored model version as it ages, to decide how often to retrain."""
+    return history.model_aging(_panel(spark, d), read_table(spark, d, "model_params"))
+
+
+def revenue_change_drivers(spark: SparkSession, d: str) -> DataFrame:
+    """What drove each market's revenue change against the year before."""
+    return history.revenue_change(_panel(spark, d), read_table(spark, d, "model_params"))
+
+
 def coef_to_currency(spark: SparkSession, d: str) -> DataFrame:
     return scoring.coef_to_currency(read_table(spark, d, "model_params"))
 
