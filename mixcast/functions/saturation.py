@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 def hill(x: Column, k: Column, s: Column) -> Column:
     """Hill curve ``x^S / (K^S + x^S)`` with x floored at 0, clipped to [0, 1].
 
-    0 where the denominator is 0; NULL where x is NULL.
+    0 where the denominator is 0; NULL where x is NULL. A negative K counts as 0.
     """
     xs = F.pow(F.greatest(x, F.lit(0.0)), s)
-    den = F.pow(k, s) + xs
+    den = F.pow(F.when(k < 0, 0.0).otherwise(k), s) + xs
     value = F.when(den == 0, F.lit(0.0)).otherwise(xs / den)
     return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
         F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0))

@@ -11,5 +11,5 @@ SELECT geo_id, count(*) AS n_weeks,
   100 * avg(CASE WHEN p3 <= y AND y <= p97 THEN 1.0 ELSE 0.0 END) AS coverage_94,
   100 * avg(CASE WHEN p25 <= y AND y <= p75 THEN 1.0 ELSE 0.0 END) AS coverage_50,
   avg(abs(y - m)) AS mae,
-  100 * avg(abs(y - m) / abs(CASE WHEN y = 0 THEN 1 ELSE y END)) AS mape
+  100 * avg(abs(y - m) / (CASE WHEN y = 0 THEN 1 ELSE y END)) AS mape
 FROM j GROUP BY geo_id

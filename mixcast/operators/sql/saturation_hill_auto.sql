@@ -9,7 +9,7 @@ WITH l AS (
   SELECT geo_id, channel, coalesce(median(x) FILTER (WHERE x > 0), median(x)) AS k FROM l GROUP BY geo_id, channel
 ), v AS (
   SELECT l.geo_id, l.week, l.channel, l.x, k.k, c.hill_s AS s,
-    pow(k.k, c.hill_s) + pow(greatest(l.x, 0), c.hill_s) AS den
+    pow(greatest(k.k, 0), c.hill_s) + pow(greatest(l.x, 0), c.hill_s) AS den
   FROM l JOIN k ON k.geo_id = l.geo_id AND k.channel = l.channel JOIN channels c ON c.channel = l.channel
 )
 SELECT geo_id, week, channel, k AS half_point,
