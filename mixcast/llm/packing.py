@@ -33,7 +33,7 @@ NUMBERED = 500_000
 
 # White space before something else always begins a new token of its own, so
 # texts may be encoded piece by piece between these places.
-_BREAK = re.compile(r" (?=\S)")
+_BREAK = re.compile(r"(?= \S)")
 # Pieces of common letters and signs, which both encoders are known to split alike.
 _PLAIN = re.compile(r" [\x21-\x7E\u00A1-\u024F]+")
 _CACHED = 250_000
@@ -86,10 +86,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = []
-        for text in texts:
-            first, *rest = _BREAK.split(text)
-            split.append([first, *map(" ".__add__, rest)] if not self.added.search(text) else [])
+        split = [[] if self.added.search(text) else _BREAK.split(text) for text in texts]
         if len(self.known) > _CACHED:
             self.known.clear()
         self._learn(list(set().union(*split).difference(self.known)))
