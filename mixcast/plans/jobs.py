@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.operators import budget, calendar, describe, features, fit, history, metrics, posterior, quality, roi, scoring, splits, training
+from mixcast.operators import budget, calendar, describe, features, fit, history, metrics, posterior, quality, reallocation, roi, scoring, splits, training
 from mixcast.schema import CHANNELS
 from mixcast.session import cut_lineage
 from mixcast.sources import panel as panel_src
@@ -441,6 +441,12 @@ def budget_optimum(spark: SparkSession, d: str) -> DataFrame:
     return budget.optimum(_accepted(spark, d), _panel(spark, d), models)
 
 
+def budget_across_geos(spark: SparkSession, d: str) -> DataFrame:
+    """The whole weekly budget moved between geos and channels so that it earns most under the stored models."""
+    models = scoring.stored_models(read_table(spark, d, "model_params"))
+    return reallocation.reallocate(_panel(spark, d), models)
+
+
 # ---------------------------------------------------------------- posterior
 
 
