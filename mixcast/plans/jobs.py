@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixcast.operators import budget, calendar, describe, features, fit, history, metrics, posterior, quality, reallocation, roi, scoring, splits, training
+from mixcast.operators import budget, calendar, describe, features, fit, history, metrics, posterior, quality, reallocation, roi, scoring, shared, splits, training
 from mixcast.schema import CHANNELS
 from mixcast.session import cut_lineage
 from mixcast.sources import panel as panel_src
@@ -566,6 +566,20 @@ def weekly_retrain(spark: SparkSession, d: str, out_dir: str | None = None) -> D
     return training.retrain(_panel(spark, d), _decays(spark, d), read_table(spark, d, "model_params"), target)
 
 
+def fit_market_shared(spark: SparkSession, d: str, out_dir: str | None = None) -> DataFrame:
+    """Held-out error of one model per market, with shared effects, beside each geo's own fit.
+
+    The shared models are published in ``out_dir``, by default a fresh folder
+    under the session's checkpoint folder.
+    """
+    import uuid
+
+    from mixcast.session import scratch_path
+
+    target = out_dir or scratch_path(spark, f"shared-{uuid.uuid4().hex}")
+    return shared.compare(_panel(spark, d), _decays(spark, d), target)
+
+
 def grid_search(spark: SparkSession, d: str) -> DataFrame:
     return training.grid_search(_panel(spark, d), read_table(spark, d, "search_grid"))
 
