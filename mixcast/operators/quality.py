@@ -176,12 +176,12 @@ def broken_rules(panel: DataFrame) -> DataFrame:
 def unique_key(landed: DataFrame) -> DataFrame:
     """Per market: rows, distinct keys, rows after the first of a key, exact repeats.
 
-    Rows group first by (market, geo_id, week), which spreads a large market
-    over its keys; the per-key set of distinct rows is bounded by its versions.
+    Equal rows are counted first, then keys, so copies collapse before any
+    shuffle and no step holds the rows of a key.
     """
-    per_key = landed.groupBy(normalise_code(F.col("market")).alias("market"), "geo_id", "week").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.size(F.collect_set(F.struct(*landed.columns))).alias("distinct_rows"),
+    different = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = different.groupBy(normalise_code(F.col("market")).alias("market"), "geo_id", "week").agg(
+        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
     agg = per_key.groupBy("market").agg(
         F.sum("rows").alias("rows"),

@@ -2,11 +2,12 @@
 
 The ``percentile`` aggregate keeps every distinct value of a group in one
 buffer, which is fine for a geo's few hundred weeks but not for a market that
-may hold a large share of all rows. Here the values are sorted globally with
-range partitioning (which splits a heavy group over many tasks), each row's
-global position is its partition's offset plus its place in the partition, and
-only the two order statistics around each requested quantile are kept.
-Quantiles interpolate linearly between order statistics, as NumPy's default.
+may hold a large share of all rows. Here equal values are counted first, so a
+value that fills most of a column becomes a single row. The counted values are
+sorted globally with range partitioning, which splits a group of many values
+over many tasks; running counts then tell which ranks each value covers, and
+only the values around each requested quantile are kept. Quantiles interpolate
+linearly between order statistics, as NumPy's default.
 """
 
 from __future__ import annotations
@@ -16,43 +17,33 @@ from pyspark.sql import functions as F
 
 from mixcast.session import cut_lineage
 
-_LOCAL_BITS = 33
-
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, float]) -> DataFrame:
     """One row per group of ``keys`` with a column per ``qs`` name (non-null values only)."""
     vals = df.select(*keys, F.col(value).alias("v")).where(F.col("v").isNotNull())
-    ordered = vals.orderBy(*keys, "v").select(
-        *keys,
-        "v",
-        F.spark_partition_id().alias("pid"),
-        F.monotonically_increasing_id().alias("mid"),
-    )
-    indexed = cut_lineage(ordered)
-    local = F.col("mid") - F.shiftleft(F.col("pid").cast("long"), _LOCAL_BITS)
-    sizes = indexed.groupBy("pid").agg(F.count(F.lit(1)).alias("size"))
-    offsets = sizes.select(
-        "pid",
-        F.coalesce(
-            F.sum("size").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("offset"),
+    counted = vals.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("times"))
+    ordered = cut_lineage(counted.orderBy(*keys, "v").select("*", F.spark_partition_id().alias("pid")))
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ordered.groupBy(*keys, "pid").agg(F.sum("times").alias("size")).select(
+        *keys, "pid", F.sum("size").over(group).alias("n"), F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset")
     )
-    positioned = indexed.join(F.broadcast(offsets), "pid").select(*keys, "v", (F.col("offset") + local).alias("pos"))
-    starts = positioned.groupBy(*keys).agg(F.min("pos").alias("start"), F.count(F.lit(1)).alias("n"))
-    ranked = positioned.join(starts, keys).select(*keys, "v", "n", (F.col("pos") - F.col("start")).alias("rank"))
+    running = ordered.select("*", F.sum("times").over(Window.partitionBy(*keys, "pid").orderBy("v")).alias("upto"))
+    end = F.col("offset") + F.col("upto")
+    ranked = running.join(parts, [*keys, "pid"]).select(*keys, "v", "n", (end - F.col("times")).alias("first"), (end - 1).alias("last"))
     wanted = F.lit(False)
     picks = []
     for name, q in qs.items():
         at = F.lit(q) * (F.col("n") - 1)
         lo, hi = F.floor(at), F.ceil(at)
-        wanted = wanted | (F.col("rank") == lo) | (F.col("rank") == hi)
+        wanted = wanted | lo.between(F.col("first"), F.col("last")) | hi.between(F.col("first"), F.col("last"))
         picks.append((name, at, lo, hi))
     kept = ranked.where(wanted)
     aggs = []
     for name, at, lo, hi in picks:
         aggs += [
-            F.max(F.when(F.col("rank") == lo, F.col("v"))).alias(f"{name}_lo"),
-            F.max(F.when(F.col("rank") == hi, F.col("v"))).alias(f"{name}_hi"),
+            F.max(F.when(lo.between(F.col("first"), F.col("last")), F.col("v"))).alias(f"{name}_lo"),
+            F.max(F.when(hi.between(F.col("first"), F.col("last")), F.col("v"))).alias(f"{name}_hi"),
             F.max(at - lo).alias(f"{name}_frac"),
         ]
     agg = kept.groupBy(*keys).agg(*aggs)
