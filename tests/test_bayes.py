@@ -3,10 +3,13 @@ numbers for a series whatever batch it is sampled in."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from mixcast.functions.stats import ndtri_np, norm_cdf_np
 from mixcast.operators import bayes, posterior
 from mixcast.operators.fit import REGRESSORS, _pairs
 from mixcast.schema import COEFFICIENTS
@@ -123,3 +126,32 @@ def test_few_weeks_match_weighted_prior_draws(weeks):
     weight = np.exp(weight - weight.max())
     want = weight @ np.column_stack([beta, sigma]) / weight.sum()
     assert np.allclose(have[[*COEFFICIENTS, "sigma"]], want, atol=0.06)
+
+
+def test_distribution_function_holds_in_the_tail():
+    at = np.linspace(-36, 8, 2001)
+    exact = np.array([math.erfc(-x / math.sqrt(2)) / 2 for x in at])
+    assert np.allclose(norm_cdf_np(at), exact, rtol=1e-5, atol=0)
+
+
+def test_chain_blocks_do_not_change_draws(monkeypatch):
+    stats = _stats(3)
+    whole = bayes.sample_chains(stats, "geo_id", chains=2, tune=20, draws=30, seed=5)[2]
+    monkeypatch.setattr(bayes, "BLOCK_CHAINS", 4)
+    assert np.allclose(bayes.sample_chains(stats, "geo_id", chains=2, tune=20, draws=30, seed=5)[2], whole)
+
+
+def test_many_series_share_a_diagnostics_task(spark):
+    """Sampling pays per call, not per chain, so a task gets hundreds of series once every core has some."""
+    stats = _stats(1)
+    many = spark.createDataFrame(stats).crossJoin(spark.range(2000).withColumnRenamed("id", "copy")).drop("geo_id")
+    found = bayes.fit_diagnostics(many.withColumnRenamed("copy", "geo_id"))
+    assert found.rdd.getNumPartitions() <= max(4, spark.sparkContext.defaultParallelism)
+
+
+def test_equal_draws_share_their_mean_rank():
+    values = np.array([[[3.0, 1.0, 2.0, 2.0, 5.0, 4.0]]])
+    scores, ordered = posterior.normal_scores_of(values)
+    ranks = np.array([4, 1, 2.5, 2.5, 6, 5])
+    assert np.allclose(scores[0, 0], ndtri_np((ranks - 0.375) / 6.25))
+    assert (ordered == np.sort(values[0])).all()
