@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from mixcast.operators import fit
+from mixcast.operators import fit, training
+from mixcast.schema import CHANNELS, CONTROLS
 
 
 def _sums(x: np.ndarray, y: np.ndarray):
@@ -31,3 +33,42 @@ def test_sound_and_deficient_systems_together():
     parts = [np.concatenate(p) for p in zip(_sums(sound, y), _sums(twin, y))]
     for got, x in zip(fit.least_squares(*parts), (sound, twin)):
         assert np.allclose(got, np.linalg.lstsq(np.column_stack([np.ones(60), x]), y, rcond=None)[0])
+
+
+def test_constant_columns_share_the_level_with_the_intercept(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(2, 1, (60, 8))
+    x[:, 3], x[:, 6] = 0.0, 2.5
+    y = rng.normal(1, 1, 60)
+    want = np.linalg.lstsq(np.column_stack([np.ones(60), x]), y, rcond=None)[0]
+    monkeypatch.setattr(np.linalg, "eigh", lambda *_: pytest.fail("an eigendecomposition is not needed"))
+    assert np.allclose(fit.least_squares(*_sums(x, y))[0], want)
+
+
+def _panel(spark, weeks: dict[int, int]):
+    """Made-up weekly rows: so many weeks for each geo."""
+    rng = np.random.default_rng(6)
+    rows = [
+        (geo, week, *(float(v) for v in rng.gamma(3, 100, 1 + len(CHANNELS))), float(rng.random()), 1 + week / 500, float(week % 9 == 0))
+        for geo, n in weeks.items()
+        for week in range(1, n + 1)
+    ]
+    kinds = ", ".join(f"{c} double" for c in ("revenue", *(f"{ch}_spend" for ch in CHANNELS), *CONTROLS))
+    return spark.createDataFrame(rows, f"geo_id long, week int, {kinds}")
+
+
+def test_best_candidates_are_placed_where_they_are_found(spark, monkeypatch):
+    panel = _panel(spark, {1: 60, 2: 80, 3: 5})
+    ids = spark.range(1, 31).select(F.col("id").cast("int").alias("config_id"), (F.col("id") % 15 / 20).alias("decay"), F.lit(2.0).alias("hill_s"))
+    grid = ids.select("*", F.explode(F.array(*map(F.lit, CHANNELS))).alias("channel"))
+    report = training.tuning_report(training.grid_search(panel, grid, places=3), grid)
+    assert "Window" not in report._jdf.queryExecution().optimizedPlan().toString()
+    rows = {(r.geo_id, r.config_id): r for r in report.collect()}
+    assert len(rows) == 90
+    for geo in (1, 2):
+        best = sorted((r for r in rows.values() if r.geo_id == geo), key=lambda r: (-r.r2, r.config_id))
+        assert [r.place for r in best] == [1, 2, 3] + [None] * 27
+    assert {(r.status, r.r2, r.place) for r in rows.values() if r.geo_id == 3} == {("error", None, None)}
+    monkeypatch.setattr(training, "BLOCK_CANDIDATES", 10)
+    in_blocks = training.tuning_report(training.grid_search(panel, grid, places=3), grid).collect()
+    assert {(r.geo_id, r.config_id): r.place for r in in_blocks} == {k: r.place for k, r in rows.items()}
