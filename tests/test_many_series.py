@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mixcast.operators import fit, training
+from mixcast.operators import fit, metrics, splits, training
 from mixcast.schema import CHANNELS, CONTROLS
 
 
@@ -72,3 +72,20 @@ def test_best_candidates_are_placed_where_they_are_found(spark, monkeypatch):
     monkeypatch.setattr(training, "BLOCK_CANDIDATES", 10)
     in_blocks = training.tuning_report(training.grid_search(panel, grid, places=3), grid).collect()
     assert {(r.geo_id, r.config_id): r.place for r in in_blocks} == {k: r.place for k, r in rows.items()}
+
+
+def test_backtest_gathers_weeks_once_for_all_folds(spark):
+    panel = _panel(spark, {1: 150, 2: 131, 3: 104})
+    folds = training.backtest(panel, dict.fromkeys(CHANNELS, 0.3))
+    plan = folds._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Window" not in plan
+    found = {(r.geo_id, r.fold): r for r in folds.collect()}
+    assert {k: (r.n_train, r.n_test) for k, r in found.items()} == {
+        (geo, fold): (100 + (fold - 1) * step, step) for geo, step in ((1, 10), (2, 6)) for fold in range(1, 6)
+    }
+    # The fold's rows as a panel of their own, split by the general operators, give the same accuracy.
+    rows = splits.walk_forward_folds(fit.carried(panel, dict.fromkeys(CHANNELS, 0.3))).where("geo_id = 2 and fold = 4")
+    feats = fit.fit_features(rows, ["geo_id", "fold"])
+    scored = training._predicted(feats, fit.fit_ols(feats, ["geo_id", "fold"]), ["geo_id", "fold"]).where("split = 'test'")
+    want = metrics.accuracy(scored, ["geo_id", "fold"]).first()
+    assert all(abs(found[2, 4][m] - want[m]) < 1e-9 * max(1, abs(want[m])) for m in ("r2", "mape", "smape", "rmse", "nrmse"))
