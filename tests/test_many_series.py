@@ -89,3 +89,18 @@ def test_backtest_gathers_weeks_once_for_all_folds(spark):
     scored = training._predicted(feats, fit.fit_ols(feats, ["geo_id", "fold"]), ["geo_id", "fold"]).where("split = 'test'")
     want = metrics.accuracy(scored, ["geo_id", "fold"]).first()
     assert all(abs(found[2, 4][m] - want[m]) < 1e-9 * max(1, abs(want[m])) for m in ("r2", "mape", "smape", "rmse", "nrmse"))
+
+
+def test_training_sums_come_from_gathered_weeks(spark):
+    """The sums behind the Bayesian fit need no windows over the weeks, and equal those of the table of features."""
+    rows = _panel(spark, {1: 150, 2: 31, 3: 3})
+    missing = (F.col("geo_id") == 1) & (F.col("week") % 7 == 0)
+    panel = rows.withColumn("revenue", F.when(~missing, F.col("revenue"))).withColumn("trend", F.when(F.col("week") != 5, F.col("trend")))
+    decays = dict.fromkeys(CHANNELS, 0.3)
+    found = training.train_stats(panel, decays)
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
+    feats = fit.fit_features(fit.carried(splits.temporal_split(panel), decays), ["geo_id"])
+    want = fit.sufficient_stats(feats, ["geo_id"]).toPandas().set_index("geo_id").sort_index()
+    have = found.toPandas().set_index("geo_id").sort_index()
+    assert list(have.index) == list(want.index) == [1, 2, 3] and set(have) == set(want)
+    assert np.allclose(have[want.columns].to_numpy(float), want.to_numpy(float), rtol=1e-9, atol=1e-9)
