@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mixcast.operators import budget, posterior, quality, scoring, training
+from mixcast.operators import budget, metrics, posterior, quality, scoring, splits, training
 from mixcast.plans import jobs
 from mixcast.schema import CHANNELS, LANDED_PANEL, MODEL_PARAMS_TABLE
+from mixcast.session import cut_lineage
 from mixcast.sources import versions
 from mixcast.sources.tables import read_table
 
@@ -178,6 +179,30 @@ def test_retraining_can_keep_better_models(spark, small_tables, tmp_path):
     assert set(stored.geo_id) == set(fitted.geo_id[~worse])
 
 
+def test_retraining_scores_the_held_out_weeks_once(spark, small_tables, tmp_path, monkeypatch):
+    weeks = jobs.panel_current(spark, small_tables)
+    panel = weeks.unionByName(weeks.where("week = 3").withColumn("week", F.lit(None).cast("int")))
+    models = read_table(spark, small_tables, "model_params").where("geo_id % 2 = 0")
+    panels_read = []
+
+    def stored(table):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        panels_read.append(sum("Relation" in line and "competitor_price" in line for line in plan.splitlines()))
+        return cut_lineage(table)
+
+    monkeypatch.setattr(training, "cut_lineage", stored)
+    report = training.retrain(panel, dict.fromkeys(CHANNELS, 0.5), models, str(tmp_path)).toPandas().set_index("geo_id")
+    # One table holds the new and the stored model's predictions; what follows reads no panel.
+    assert panels_read[-2:] == [2, 0]
+    held_out = splits.temporal_split(panel).where("split = 'test'").select("geo_id", "week")
+    before = scoring.predict_stored(panel, models).join(held_out, ["geo_id", "week"])
+    want = {r.geo_id: r.nrmse for r in metrics.accuracy(before, ["geo_id"]).collect()}
+    published = report[report.status == "published"]
+    assert set(published.index % 2) == {0, 1}
+    for geo, row in published.iterrows():
+        assert np.isclose(row.stored_nrmse, want.get(geo, np.nan), rtol=1e-9, equal_nan=True)
+
+
 def test_training_stops_on_unusable_columns():
     quality.require_columns(LANDED_PANEL)
     with pytest.raises(RuntimeError, match="trend"):
