@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mixcast.operators import fit, metrics, splits, training
 from mixcast.schema import CHANNELS, CONTROLS
+from mixcast.session import cut_lineage
 
 
 def _sums(x: np.ndarray, y: np.ndarray):
@@ -104,3 +105,19 @@ def test_training_sums_come_from_gathered_weeks(spark):
     have = found.toPandas().set_index("geo_id").sort_index()
     assert list(have.index) == list(want.index) == [1, 2, 3] and set(have) == set(want)
     assert np.allclose(have[want.columns].to_numpy(float), want.to_numpy(float), rtol=1e-9, atol=1e-9)
+
+
+def test_training_builds_the_panel_once(spark, monkeypatch):
+    plans = []
+
+    def stored(table):
+        plans.append(table._jdf.queryExecution().optimizedPlan().toString())
+        return cut_lineage(table)
+
+    monkeypatch.setattr(training, "cut_lineage", stored)
+    weeks = _panel(spark, {1: 60, 2: 80, 3: 5}).withColumn("market", F.lit("AA"))
+    no_week = weeks.where("geo_id = 1 and week = 3").withColumn("week", F.lit(None).cast("int"))
+    report = training.train_report(weeks.unionByName(no_week), dict.fromkeys(CHANNELS, 0.5))
+    plans.append(report._jdf.queryExecution().optimizedPlan().toString())
+    assert ["Union" in plan for plan in plans] == [True, False, False]
+    assert {r.geo_id: r.status for r in report.collect()} == {1: "ok", 2: "ok", 3: "error"}
